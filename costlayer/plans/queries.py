@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from costlayer.operators import costing, quality, reports
 from costlayer.operators.structure import classify, structure
 from costlayer.operators.validation import route_errors, split_error_records
-from costlayer.plans import ingest
+from costlayer.plans import ingest, landed
 from costlayer.sources.envelope import load_envelopes, require_content, to_envelope, write_envelopes
 from costlayer.sources.layers import LayerStore
+from costlayer.sources import delimited, landing
 from costlayer.sources.tables import read_table
 from costlayer.specs import BASE_DATA, DATASETS, OPTIONS_DATA, VEHICLE_LINE_MAPPING, DatasetSpec
 from costlayer.functions.text import clean_text, flatten_newlines
@@ -397,3 +398,82 @@ def unparseable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = quality.unparseable_numbers(delivered(spark, data_dir, BASE_DATA), BASE_DATA)
     catalog = quality.unparseable_numbers(delivered(spark, data_dir, OPTIONS_DATA), OPTIONS_DATA)
     return sales.unionByName(catalog)
+
+
+# ---------------------------------------------------------------- landed files (table of file bodies)
+
+
+def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing folder's files as a table: ``file_id, file_name, arrived_at, body``."""
+    return read_table(spark, data_dir, "landed_files")
+
+
+def select_landing_files(spark: SparkSession, data_dir: str, pattern: str = "base_data*.csv") -> DataFrame:
+    """Landed files that a name pattern with at most one wildcard selects."""
+    return landing.select_files(landed_files(spark, data_dir), pattern)
+
+
+def dataset_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dataset, whether files have landed and when."""
+    return landing.readiness(landed_files(spark, data_dir))
+
+
+def landed_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed file's byte-order mark, line ending, delimiter and header names."""
+    return delimited.file_profile(landed_files(spark, data_dir))
+
+
+def detect_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed file's guessed dialect from its first 16,384 characters."""
+    return delimited.sniff_dialect(landed_files(spark, data_dir))
+
+
+# ---------------------------------------------------------------- landing folders
+
+
+def landed_to_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one raw table per dataset from every selected file of ``folder``; return their rows."""
+    raw_paths = landed.write_landed_raw(_store(spark), landed.landed_envelopes(spark, folder))
+    return landed.raw_rows(spark, raw_paths)
+
+
+def landed_ingest_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Take every selected file through raw, structured and error tables; report the rows of each."""
+    run = landed.ingest_landing(_store(spark), folder)
+    return ingest.layer_counts(spark, run)
+
+
+def landed_structure_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Structured sales lines from the landed sales files."""
+    return spark.read.parquet(landed.structure_landed(_store(spark), folder, BASE_DATA))
+
+
+def landed_structure_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Structured catalog rows from the landed catalog files."""
+    return spark.read.parquet(landed.structure_landed(_store(spark), folder, OPTIONS_DATA))
+
+
+def landed_structure_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    """Structured nameplate rows from the landed mapping files."""
+    return spark.read.parquet(landed.structure_landed(_store(spark), folder, VEHICLE_LINE_MAPPING))
+
+
+def landed_route_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Error rows of all three datasets from the landed files, with dataset and file."""
+    return landed.landed_errors(_store(spark), folder)
+
+
+def files_to_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole run from a landing folder; returns the profit table by vin."""
+    run = landed.files_to_profit(_store(spark), folder)
+    return spark.read.parquet(run.profit).orderBy("vin")
+
+
+def landed_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per selected file: records, short records, records with surplus fields, blank lines."""
+    return delimited.file_quality(delimited.read_landing(spark, folder))
+
+
+def landed_header_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per selected file: header names missing, extra, repeated or out of declared order."""
+    return delimited.header_drift(delimited.read_landing(spark, folder))
