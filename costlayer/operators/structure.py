@@ -2,8 +2,9 @@
 
 The envelope is parsed once per row with ``json_tuple``; the rule filter and
 the cleaning expressions then read the extracted strings. Rejected rows are
-filtered out before any cast runs, so junk in a rejected row never fails the
-job, while junk in a kept row does.
+filtered out before any number is checked, so junk in a rejected row never
+fails the job, while junk in a kept row always does, even when a later step
+reads no number column.
 """
 
 from __future__ import annotations
@@ -39,10 +40,39 @@ def structure(raw: DataFrame, spec: DatasetSpec, keep: Sequence[str] = ()) -> Da
     along in front of the structured columns.
     """
     parsed, values = parse_fields(raw, spec.header, keep)
-    kept = parsed.where(~spec.rejects(values))
+    kept = parsed.where(spec.keeps(values))
     return project_fields(kept, values, spec, keep)
 
 
+def delivered_fields(rows: DataFrame, spec: DatasetSpec) -> dict[str, Column]:
+    """The declared fields of a frame that still has them as columns."""
+    return {k: F.col(f"`{k}`") for k in spec.header}
+
+
+def structure_rows(rows: DataFrame, spec: DatasetSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`structure` for delivered rows that have not been enveloped.
+
+    An envelope holds the delivered strings unchanged, so applying the rules
+    to the columns directly gives the same rows without encoding and
+    parsing JSON; report jobs use this shortcut, layer jobs do not.
+    """
+    values = delivered_fields(rows, spec)
+    return project_fields(rows.where(spec.keeps(values)), values, spec, keep)
+
+
+def _flags(parsed: DataFrame, values: dict[str, Column], spec: DatasetSpec, keep: Sequence[str]) -> DataFrame:
+    return parsed.select(
+        *[F.col(c) for c in keep],
+        (~spec.rejects(values)).alias("structured"),
+        spec.reason(values).isNotNull().alias("reported"),
+    )
+
+
+def classify_rows(rows: DataFrame, spec: DatasetSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`classify` for delivered rows that have not been enveloped."""
+    return _flags(rows, delivered_fields(rows, spec), spec, keep)
+
+
 def classify(raw: DataFrame, spec: DatasetSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Each raw row with two flags: ``structured`` (kept) and ``reported`` (gives an error row)."""
     parsed, values = parse_fields(raw, spec.header, keep)

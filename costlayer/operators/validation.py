@@ -8,20 +8,27 @@ waits for the error tables.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlayer.functions.text import envelope_of, reason_of
-from costlayer.operators.structure import parse_fields
+from costlayer.operators.structure import delivered_fields, parse_fields
+from costlayer.sources.envelope import envelope_column
 from costlayer.specs import DatasetSpec
 
 
 def load_timestamp() -> Column:
-    """The run's load time, one value for every row of a query."""
+    """The load time of one query: one value for every row it writes."""
     return F.current_timestamp()
 
 
+def run_timestamp() -> Column:
+    """The load time of a run of several queries, fixed once on the driver."""
+    return F.lit(datetime.now(timezone.utc)).cast("timestamp")
+
+
 def route_errors(
     raw: DataFrame, spec: DatasetSpec, load_ts: Column | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -39,6 +46,21 @@ def route_errors(
     )
 
 
+def route_rows(rows: DataFrame, spec: DatasetSpec, load_ts: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`route_errors` for delivered rows that have not been enveloped.
+
+    The rules read the columns directly; only offending rows are enveloped.
+    """
+    values = delivered_fields(rows, spec)
+    reason = spec.reason(values)
+    record = F.concat(envelope_column(spec.header), F.lit("|"), reason)
+    return rows.where(reason.isNotNull()).select(
+        *[F.col(c) for c in keep],
+        record.alias("error_record_with_reason"),
+        (load_ts if load_ts is not None else load_timestamp()).alias("load_ts"),
+    )
+
+
 def split_error_records(errors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Stored error records back into ``content`` and ``reason`` (split at the last pipe)."""
     record = F.col("error_record_with_reason")

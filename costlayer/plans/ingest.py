@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from costlayer.operators.costing import production_cost_and_profit
 from costlayer.operators.structure import structure
-from costlayer.operators.validation import route_errors
+from costlayer.operators.validation import route_errors, run_timestamp
 from costlayer.sources.envelope import require_content, to_envelope
 from costlayer.sources.layers import LayerStore
 from costlayer.specs import BASE_DATA, DATASETS, OPTIONS_DATA, DatasetSpec
@@ -77,9 +77,10 @@ def ingest_all(
 ) -> RunTables:
     """Take every dataset through raw, structured and error tables."""
     run = RunTables()
+    load_ts = run_timestamp()
     raw_paths = {spec.name: land_raw(store, delivered[spec.name], spec) for spec in specs}
     for spec in specs:
-        run.paths[spec.name] = ingest_dataset(store, raw_paths[spec.name], spec)
+        run.paths[spec.name] = ingest_dataset(store, raw_paths[spec.name], spec, load_ts)
     return run
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from costlayer.operators.costing import production_cost_and_profit
 from costlayer.operators.structure import structure
-from costlayer.operators.validation import load_timestamp, route_errors
+from costlayer.operators.validation import route_errors, run_timestamp
 from costlayer.plans.ingest import _RUN_LOCK, LAYERS, PROFIT_TABLE, RunTables, layer_counts
 from costlayer.sources import delimited
 from costlayer.sources.envelope import require_content
@@ -46,7 +46,7 @@ def write_landed_raw(store: LayerStore, envelopes: DataFrame) -> dict[str, str]:
 def landed_layers(store: LayerStore, raw_paths: dict[str, str], load_ts=None) -> RunTables:
     """Structured, then error tables of every dataset, from the stored raw tables."""
     run = RunTables()
-    ts = load_ts if load_ts is not None else load_timestamp()
+    ts = load_ts if load_ts is not None else run_timestamp()
     for spec in DATASETS:
         raw = store.spark.read.parquet(raw_paths[spec.name])
         structured = store.write(structure(raw, spec), spec.structured_table)
@@ -86,7 +86,7 @@ def structure_landed(store: LayerStore, folder: str, spec: DatasetSpec) -> str:
 def landed_errors(store: LayerStore, folder: str) -> DataFrame:
     """Error tables of all three datasets from the folder, tagged with dataset and file."""
     raw_paths = write_landed_raw(store, landed_envelopes(store.spark, folder))
-    ts = load_timestamp()
+    ts = run_timestamp()
     parts = []
     for spec in DATASETS:
         raw = store.spark.read.parquet(raw_paths[spec.name])

@@ -34,6 +34,24 @@ def _exact_mean(x: str) -> str:
     )
 
 
+_INTEGER_RE = "[+-]?[0-9]+"
+_DECIMAL_RE = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)"
+
+
+def _junk(x: str, pattern: str) -> str:
+    return f"({_first(x)} IS NOT NULL AND NOT regexp_full_match({_first(x)}, '{pattern}'))"
+
+
+# A kept record with number text that is not a number fails the statement.
+_SALES_KEEP = f"""CASE
+    WHEN {_first('VIN')} IS NULL OR {_first('Sales_Price')} IS NULL THEN false
+    WHEN {_junk('Option_Quantities', _INTEGER_RE)} OR {_junk('Sales_Price', _DECIMAL_RE)}
+      THEN CAST(error('invalid number text in a kept sales line') AS BOOLEAN)
+    ELSE true END"""
+_CATALOG_KEEP = f"""CASE
+    WHEN {_junk('Material_Cost', _DECIMAL_RE)} THEN CAST(error('invalid number text in a catalog row') AS BOOLEAN)
+    ELSE true END"""
+
 SALES_CTE = f"""
 sales AS (
   SELECT
@@ -44,7 +62,7 @@ sales AS (
     {_text('Model_Text')} AS model_text,
     CAST({_first('Sales_Price')} AS DECIMAL(28,9)) AS sales_price
   FROM base_data
-  WHERE {_first('VIN')} IS NOT NULL AND {_first('Sales_Price')} IS NOT NULL
+  WHERE {_SALES_KEEP}
 )"""
 
 CATALOG_CTE = f"""
@@ -55,6 +73,7 @@ catalog AS (
     trim(replace(Option_Desc, chr(10), ' '), {WHITESPACE_SQL}) AS option_desc,
     CAST({_first('Material_Cost')} AS DECIMAL(28,9)) AS material_cost
   FROM options_data
+  WHERE {_CATALOG_KEEP}
 )"""
 
 MAPPING_CTE = f"""
@@ -208,8 +227,6 @@ FROM base_data
 GROUP BY VIN, Option_Quantities, Options_Code, Option_Desc, Model_Text, Sales_Price, source_file, landed_at
 HAVING count(*) >= 2"""
 
-_INTEGER_RE = "[+-]?[0-9]+"
-_DECIMAL_RE = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)"
 _SALES_KEPT = f"({_first('VIN')} IS NOT NULL AND {_first('Sales_Price')} IS NOT NULL)"
 
 UNPARSEABLE_NUMBERS_SQL = f"""
@@ -271,14 +288,20 @@ SELECT dataset, raw_rows, structured_rows, error_rows,
        ELSE structured_rows + error_rows = raw_rows END AS balanced
 FROM counted"""
 
-INGEST_ALL_DATASETS_SQL = f"""WITH {FLAGGED_CTE},
+# Structured counts come from the typed tables, so junk number text in a kept
+# row fails the statement exactly as it fails the structured job.
+INGEST_ALL_DATASETS_SQL = f"""WITH {SALES_CTE},{CATALOG_CTE},{MAPPING_CTE},{FLAGGED_CTE},
 counted AS (
-  SELECT dataset, count(*) AS raw_rows, count(*) FILTER (WHERE structured) AS structured_rows,
-    count(*) FILTER (WHERE reported) AS error_rows
+  SELECT dataset, count(*) AS raw_rows, count(*) FILTER (WHERE reported) AS error_rows
   FROM flagged GROUP BY dataset
+),
+structured AS (
+  SELECT 'base_data' AS dataset, count(*) AS structured_rows FROM sales
+  UNION ALL SELECT 'options_data', count(*) FROM catalog
+  UNION ALL SELECT 'vehicle_line_mapping', count(*) FROM mapping
 )
-SELECT dataset, 'raw' AS layer, raw_rows AS row_count FROM counted
-UNION ALL SELECT dataset, 'structured', structured_rows FROM counted
+SELECT c.dataset, 'raw' AS layer, raw_rows AS row_count FROM counted c
+UNION ALL SELECT dataset, 'structured', structured_rows FROM structured
 UNION ALL SELECT dataset, 'error', error_rows FROM counted"""
 
 _DATASET_OF_FILE = """CASE

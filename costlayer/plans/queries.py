@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlayer.operators import costing, quality, reports
-from costlayer.operators.structure import classify, structure
-from costlayer.operators.validation import route_errors, split_error_records
+from costlayer.operators.structure import classify_rows, structure_rows
+from costlayer.operators.validation import route_rows, split_error_records
 from costlayer.plans import ingest, landed
 from costlayer.sources.envelope import load_envelopes, require_content, to_envelope, write_envelopes
 from costlayer.sources.layers import LayerStore
@@ -41,12 +41,12 @@ def raw_envelopes(spark: SparkSession, data_dir: str, spec: DatasetSpec, keep: t
 
 def sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Structured sales lines (not stored)."""
-    return structure(raw_envelopes(spark, data_dir, BASE_DATA), BASE_DATA)
+    return structure_rows(delivered(spark, data_dir, BASE_DATA), BASE_DATA)
 
 
 def catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Structured catalog rows (not stored)."""
-    return structure(raw_envelopes(spark, data_dir, OPTIONS_DATA), OPTIONS_DATA)
+    return structure_rows(delivered(spark, data_dir, OPTIONS_DATA), OPTIONS_DATA)
 
 
 def profit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def production_cost_and_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, data_dir: str, spec: DatasetSpec, keep: tuple[str, ...]) -> DataFrame:
-    return classify(raw_envelopes(spark, data_dir, spec, keep), spec, keep)
+    return classify_rows(delivered(spark, data_dir, spec), spec, keep)
 
 
 def _per_dataset(spark: SparkSession, data_dir: str, keys, keep: tuple[str, ...]) -> DataFrame:
@@ -242,7 +242,7 @@ def utc_date(ts):
 
 def _errors(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [
-        route_errors(raw_envelopes(spark, data_dir, spec), spec).select(
+        route_rows(delivered(spark, data_dir, spec), spec).select(
             F.lit(spec.name).alias("dataset"), "error_record_with_reason"
         )
         for spec in DATASETS

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from costlayer.functions.numbers import MONEY, to_int, to_money
+from costlayer.functions.numbers import MONEY, is_valid_decimal, is_valid_integer
 from costlayer.functions.text import clean_text, first_line, flatten_newlines, has_newline
 
 # How a delivered field becomes a structured column.
@@ -35,12 +35,31 @@ class Field:
     clean: str = "text"
     kind: str = "string"  # string, bigint or money
 
+    @property
+    def numeric(self) -> bool:
+        return self.kind in ("bigint", "money")
+
+    def cleaned(self, raw: Column) -> Column:
+        return CLEANERS[self.clean](raw)
+
+    def invalid(self, raw: Column) -> Column:
+        """True when the cleaned text is present but not valid number text."""
+        text = self.cleaned(raw)
+        valid = is_valid_integer(text) if self.kind == "bigint" else is_valid_decimal(text)
+        return text.isNotNull() & ~valid
+
+    def failure(self, raw: Column) -> Column:
+        what = "integer" if self.kind == "bigint" else "decimal"
+        message = F.concat(F.lit(f"invalid {what} text in {self.source}: '"), self.cleaned(raw), F.lit("'"))
+        return F.raise_error(message)
+
     def expression(self, raw: Column) -> Column:
-        cleaned = CLEANERS[self.clean](raw)
+        """The typed column; number text is known to be valid once :meth:`DatasetSpec.keeps` held."""
+        cleaned = self.cleaned(raw)
         if self.kind == "bigint":
-            return to_int(cleaned, self.source)
+            return cleaned.cast("bigint")
         if self.kind == "money":
-            return to_money(cleaned, self.source)
+            return cleaned.cast(MONEY)
         return cleaned
 
 
@@ -113,6 +132,19 @@ class DatasetSpec:
             out = out | t
         return out
 
+    def keeps(self, values: Mapping[str, Column]) -> Column:
+        """True for a record of the structured table; fails the job on a kept record with junk numbers.
+
+        One ``CASE`` decides, so rejected records are never checked and the
+        check cannot be pruned away when a report reads no number column:
+        a dataset with junk in a kept record gives no structured rows at all.
+        """
+        out = F.when(self.rejects(values), F.lit(False))
+        for f in self.fields:
+            if f.numeric:
+                out = out.when(f.invalid(values[f.source]), f.failure(values[f.source]).cast("boolean"))
+        return out.otherwise(F.lit(True))
+
     def reason(self, values: Mapping[str, Column]) -> Column:
         """Reason of the first rule that fires, NULL when none does."""
         out = None
