@@ -27,9 +27,11 @@ def first_line(value: Column) -> Column:
     """First run of characters other than a line feed, NULL when there is none.
 
     An empty string, a string of only line feeds and NULL all give NULL, so
-    this is also the "field is present" test of the validation rules.
+    this is also the "field is present" test of the validation rules. Leading
+    line feeds are skipped, then the text is cut at the next one: the same
+    result as the regular expression ``[^\\n]+`` at a fraction of its cost.
     """
-    return F.regexp_substr(value, F.lit("[^\n]+"))
+    return F.nullif(F.substring_index(F.ltrim(value, F.lit("\n")), "\n", 1), F.lit(""))
 
 
 def trim_text(value: Column) -> Column:
