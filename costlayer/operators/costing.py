@@ -158,13 +158,24 @@ def cost_tiers(sales: DataFrame, catalog: DataFrame, fallback_ratio: Decimal = F
     )
 
 
+def order_by_vin(df: DataFrame) -> DataFrame:
+    """Sort by ``vin`` in code-point order; equal vins come in any order.
+
+    The range shuffle of a global sort sends equal keys to one task, so a
+    hash of the whole row breaks ties: the lines of one hot vin spread over
+    neighbouring partitions while the vin order is kept. The hash is
+    deterministic, so a retried task rebuilds the same partitions.
+    """
+    return df.orderBy(F.col("vin"), F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
 def production_cost_and_profit(sales: DataFrame, catalog: DataFrame, ordered: bool = True) -> DataFrame:
     """The profit table: the six sales columns, ``production_costs`` and ``profit``.
 
     With ``ordered`` the rows are sorted by ``vin`` (code-point order).
     """
     out = cost_tiers(sales, catalog).select(*PROFIT_COLUMNS)
-    return out.orderBy("vin") if ordered else out
+    return order_by_vin(out) if ordered else out
 
 
 def unpriced_reason() -> Column:

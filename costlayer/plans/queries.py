@@ -167,7 +167,7 @@ def production_cost_and_profit(spark: SparkSession, data_dir: str) -> DataFrame:
         raw_path = ingest.land_raw(store, delivered(spark, data_dir, spec), spec)
         run.paths[spec.name] = {"raw": raw_path, "structured": ingest.structure_raw(store, raw_path, spec)}
     path = ingest.write_profit(store, run)
-    return spark.read.parquet(path).orderBy("vin")
+    return costing.order_by_vin(spark.read.parquet(path))
 
 
 # ---------------------------------------------------------------- layer accounting
@@ -466,7 +466,7 @@ def landed_route_errors(spark: SparkSession, folder: str) -> DataFrame:
 def files_to_profit(spark: SparkSession, folder: str) -> DataFrame:
     """The whole run from a landing folder; returns the profit table by vin."""
     run = landed.files_to_profit(_store(spark), folder)
-    return spark.read.parquet(run.profit).orderBy("vin")
+    return costing.order_by_vin(spark.read.parquet(run.profit))
 
 
 def landed_file_quality(spark: SparkSession, folder: str) -> DataFrame:
