@@ -69,3 +69,56 @@ def unparseable_numbers(delivered: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 def sales_unparseable(delivered: DataFrame) -> DataFrame:
     return unparseable_numbers(delivered, BASE_DATA)
+
+
+# Date in a delivery file's name, as in base_data_20261108_005001.csv.
+NAME_DATE_PATTERN = r"_(\d{8})(?:_|\.)"
+
+
+def delivery_lateness(delivered: DataFrame, dataset: str) -> DataFrame:
+    """Per delivery file: the date in its name, when it landed, and how many days late.
+
+    ``days_late`` is the UTC landing date minus the date in the name (NULL
+    when the name carries no date); ``late`` marks files landed after it.
+    """
+    name_date = F.to_date(
+        F.try_to_timestamp(F.regexp_extract(F.col("source_file"), NAME_DATE_PATTERN, 1), F.lit("yyyyMMdd"))
+    )
+    landed_day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("landed_at")) / F.lit(86_400_000_000)).cast("int"))
+    per_file = delivered.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.min(landed_day).alias("landing_date"),
+    )
+    days = F.datediff(F.col("landing_date"), name_date)
+    return per_file.select(
+        F.lit(dataset).alias("dataset"),
+        "source_file",
+        name_date.alias("name_date"),
+        "landing_date",
+        "first_landed_at",
+        days.cast("int").alias("days_late"),
+        (days > 0).alias("late"),
+        "rows",
+    )
+
+
+def unknown_option_codes(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Sold option codes that the catalog lacks, with lines, vehicles and sales.
+
+    ``case_variant`` is a catalog code equal to the sold code when case is
+    ignored (the smallest, if several), a hint that the code was delivered in
+    the wrong case; NULL otherwise. NULL codes are not listed.
+    """
+    codes = catalog.where(F.col("option_code").isNotNull()).select("option_code").distinct()
+    unknown = sales.where(F.col("options_code").isNotNull()).join(
+        codes, sales["options_code"] == codes["option_code"], "left_anti"
+    )
+    per_code = unknown.groupBy("options_code").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.countDistinct("vin").alias("vehicles"),
+        F.sum("sales_price").cast("decimal(38,9)").alias("total_sales"),
+    )
+    variants = codes.groupBy(F.lower("option_code").alias("__folded")).agg(F.min("option_code").alias("case_variant"))
+    out = per_code.join(variants, F.lower(per_code["options_code"]) == variants["__folded"], "left")
+    return out.select("options_code", "lines", "vehicles", "total_sales", "case_variant")

@@ -319,3 +319,33 @@ FROM names n LEFT JOIN files f ON f.dataset = n.dataset GROUP BY n.dataset"""
 SELECT_LANDING_FILES_SQL = """SELECT file_name FROM landed_files
 WHERE starts_with(file_name, 'base_data') AND ends_with(file_name, '.csv')
   AND length(file_name) >= length('base_data') + length('.csv')"""
+
+DELIVERY_LATENESS_SQL = """WITH files AS (
+  SELECT 'base_data' AS dataset, source_file, landed_at FROM base_data
+  UNION ALL SELECT 'options_data', source_file, landed_at FROM options_data
+  UNION ALL SELECT 'vehicle_line_mapping', source_file, landed_at FROM vehicle_line_mapping
+),
+per_file AS (
+  SELECT dataset, source_file, count(*) AS rows, min(landed_at) AS first_landed_at,
+    min(CAST(timezone('UTC', landed_at) AS DATE)) AS landing_date
+  FROM files GROUP BY dataset, source_file
+),
+named AS (
+  SELECT *, CAST(try_strptime(nullif(regexp_extract(source_file, '_([0-9]{8})(_|[.])', 1), ''), '%Y%m%d') AS DATE) AS name_date
+  FROM per_file
+)
+SELECT dataset, source_file, name_date, landing_date, first_landed_at,
+  CAST(landing_date - name_date AS INTEGER) AS days_late, landing_date > name_date AS late, rows
+FROM named"""
+
+UNKNOWN_OPTION_CODES_SQL = f"""WITH {SALES_CTE},{CATALOG_CTE},
+codes AS (SELECT DISTINCT option_code FROM catalog WHERE option_code IS NOT NULL),
+unknown AS (
+  SELECT options_code, count(*) AS lines, count(DISTINCT vin) AS vehicles,
+    CAST(sum(sales_price) AS DECIMAL(38,9)) AS total_sales
+  FROM sales WHERE options_code IS NOT NULL AND options_code NOT IN (SELECT option_code FROM codes)
+  GROUP BY options_code
+),
+variants AS (SELECT lower(option_code) AS folded, min(option_code) AS case_variant FROM codes GROUP BY 1)
+SELECT u.options_code, u.lines, u.vehicles, u.total_sales, v.case_variant
+FROM unknown u LEFT JOIN variants v ON lower(u.options_code) = v.folded"""

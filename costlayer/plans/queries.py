@@ -477,3 +477,20 @@ def landed_file_quality(spark: SparkSession, folder: str) -> DataFrame:
 def landed_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per selected file: header names missing, extra, repeated or out of declared order."""
     return delimited.header_drift(delimited.read_landing(spark, folder))
+
+
+# ---------------------------------------------------------------- delivery monitoring
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery file of the three datasets: date in its name, landing date, days late."""
+    parts = [quality.delivery_lateness(delivered(spark, data_dir, spec), spec.name) for spec in DATASETS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def unknown_option_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold option codes absent from the catalog, with a case-insensitive catalog match if any."""
+    return quality.unknown_option_codes(sales_rows(spark, data_dir), catalog_rows(spark, data_dir))
