@@ -66,15 +66,22 @@ def average_cost(catalog: DataFrame) -> DataFrame:
     return distinct_rows(catalog).groupBy("option_code").agg(mean_money(F.col("material_cost")).alias("avg_cost"))
 
 
-def catalog_facts(catalog: DataFrame) -> tuple[Column, Column]:
-    """Two scalar columns: whether the catalog is empty and whether it holds a NULL code."""
+FACTS = "__catalog_facts"
+
+
+def with_catalog_facts(df: DataFrame, catalog: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """Attach the catalog-wide facts as one scalar subquery, computed once per query.
+
+    Returns the frame and two columns: whether the catalog is empty and
+    whether it holds a NULL code.
+    """
     facts = catalog.agg(
         F.struct(
             (F.count(F.lit(1)) == 0).alias("empty"),
             (F.count(F.lit(1)) > F.count("option_code")).alias("null_code"),
         )
     ).scalar()
-    return facts.getField("empty"), facts.getField("null_code")
+    return df.withColumn(FACTS, facts), F.col(f"{FACTS}.empty"), F.col(f"{FACTS}.null_code")
 
 
 def match_exact(sales: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -116,8 +123,7 @@ def attach_average(sales: DataFrame, catalog: DataFrame, how: str = "left") -> D
 
 def membership(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Three-valued ``in_catalog`` and ``not_in_catalog`` per sales line (SQL ``IN`` / ``NOT IN``)."""
-    empty, null_code = catalog_facts(catalog)
-    flagged = attach_average(sales, catalog)
+    flagged, empty, null_code = with_catalog_facts(attach_average(sales, catalog), catalog)
     code = F.col("options_code")
     in_catalog = (
         F.when(empty, F.lit(False))
@@ -125,7 +131,11 @@ def membership(sales: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(code.isNull() | null_code, F.lit(None).cast("boolean"))
         .otherwise(F.lit(False))
     )
-    return flagged.withColumn("in_catalog", in_catalog).withColumn("not_in_catalog", ~F.col("in_catalog"))
+    return (
+        flagged.withColumn("in_catalog", in_catalog)
+        .withColumn("not_in_catalog", ~F.col("in_catalog"))
+        .drop(FACTS)
+    )
 
 
 def cost_tiers(sales: DataFrame, catalog: DataFrame, fallback_ratio: Decimal = FALLBACK_RATIO) -> DataFrame:
@@ -134,8 +144,7 @@ def cost_tiers(sales: DataFrame, catalog: DataFrame, fallback_ratio: Decimal = F
     Also keeps ``matched``, ``material_cost``, ``known`` and ``avg_cost`` so
     reports can explain an unpriced line.
     """
-    empty, null_code = catalog_facts(catalog)
-    paired = attach_average(match_exact(sales, catalog), catalog)
+    paired, empty, null_code = with_catalog_facts(attach_average(match_exact(sales, catalog), catalog), catalog)
     price = F.col("sales_price")
     tier = (
         F.when(price <= 0, F.lit(1))
@@ -153,6 +162,7 @@ def cost_tiers(sales: DataFrame, catalog: DataFrame, fallback_ratio: Decimal = F
     )
     return (
         paired.withColumn("tier", tier)
+        .drop(FACTS)
         .withColumn("production_costs", cost)
         .withColumn("profit", (price - F.col("production_costs")).cast(MONEY))
     )

@@ -172,13 +172,17 @@ def fields(record: Column, delimiter: Column) -> Column:
 # ---------------------------------------------------------------- parsed files
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, delimiter: str | None = None) -> DataFrame:
     """Per file: its header names, delimiter, data records and blank-line count.
 
     Input columns ``dataset``, ``file_name``, ``body``; output adds
     ``delimiter``, ``header`` (array), ``rows`` (array of records after the
-    header) and ``blank_lines``.
+    header) and ``blank_lines``. The delimiter is detected from each file's
+    header unless ``delimiter`` names one of the candidates for all files.
     """
+    if delimiter is not None and delimiter not in DELIMITERS:
+        raise ValueError(f"delimiter must be one of {DELIMITERS!r}, not {delimiter!r}")
+    chosen = F.lit(delimiter) if delimiter is not None else header_delimiter(F.col("__head"))
     text = normalized(F.col("body"))
     recs = records(F.col("__text"))
     lines = F.split(F.regexp_replace(F.col("__text"), QUOTED, "Q"), "\n", -1)
@@ -191,7 +195,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         files.withColumn("__text", text)
         .withColumn("__records", recs)
         .withColumn("__head", F.try_element_at(F.col("__records"), F.lit(1)))
-        .withColumn("delimiter", header_delimiter(F.col("__head")))
+        .withColumn("delimiter", chosen)
         .withColumn("header", F.when(F.col("__head").isNotNull(), fields(F.col("__head"), F.col("delimiter"))))
         .withColumn("rows", F.slice(F.col("__records"), 2, F.greatest(F.size("__records") - 1, F.lit(0))))
         .withColumn("blank_lines", blank.cast(LongType()))
@@ -227,13 +231,14 @@ def envelope_of_fields(header: Column, values: Column) -> Column:
     return F.when(k > n, with_surplus).otherwise(body)
 
 
-def landed_records(files: DataFrame) -> DataFrame:
+def landed_records(files: DataFrame, delimiter: str | None = None) -> DataFrame:
     """One envelope per record of each file: ``dataset, file_name, record_no, content``.
 
     ``record_no`` counts a file's records from 1 (the header is not a record).
-    Works on batch and streaming frames alike.
+    Works on batch and streaming frames alike. ``delimiter`` fixes the
+    delimiter instead of detecting it per file.
     """
-    parsed = parse_files(files)
+    parsed = parse_files(files, delimiter)
     exploded = parsed.select(
         "dataset", "file_name", "delimiter", "header", F.posexplode("rows").alias("__pos", "__record")
     )

@@ -12,6 +12,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from costlayer.functions.json import json_field
 from costlayer.sources import delimited
 from costlayer.sources.landing import name_matches, readiness, select_files
 
@@ -173,3 +174,21 @@ def test_random_files_match_brute_force(spark, rows, delimiter, line_end):
     want = brute_force(body, delimiter)
     assert [got.get(("base_data_r.csv", i + 1)) for i in range(len(want))] == want
     assert len(got) == len(want)
+
+
+def test_explicit_delimiter(spark):
+    # Made-up file whose header has more commas than semicolons, delimited by semicolons.
+    body = "a,x;b\n1;2\n"
+    folder = write_folder({"base_data_e.csv": body})
+    detected = delimited.landed_records(delimited.read_landing(spark, folder)).first()
+    fixed = delimited.landed_records(delimited.read_landing(spark, folder), delimiter=";").first()
+    assert json.loads(detected.content) == {"a": "1;2", "x;b": None}
+    assert json.loads(fixed.content) == {"a,x": "1", "b": "2"}
+    with pytest.raises(ValueError):
+        delimited.landed_records(delimited.read_landing(spark, folder), delimiter="#")
+
+
+def test_json_field(spark):
+    df = spark.createDataFrame([('{"VIN": "V1", "vin": "x", "it\'s": null}',)], "content STRING")
+    got = df.select(json_field(df["content"], "VIN"), json_field(df["content"], "Vin"), json_field(df["content"], "it's")).first()
+    assert tuple(got) == ("V1", None, None)
