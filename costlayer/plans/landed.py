@@ -26,7 +26,7 @@ PROVENANCE = ("file_name", "record_no")
 
 def landed_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of every selected file as ``dataset, file_name, record_no, content``."""
-    return delimited.landed_records(delimited.read_landing(spark, folder))
+    return delimited.landing_envelopes(delimited.read_landing(spark, folder))
 
 
 def write_landed_raw(store: LayerStore, envelopes: DataFrame) -> dict[str, str]:

@@ -471,12 +471,12 @@ def files_to_profit(spark: SparkSession, folder: str) -> DataFrame:
 
 def landed_file_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per selected file: records, short records, records with surplus fields, blank lines."""
-    return delimited.file_quality(delimited.read_landing(spark, folder))
+    return delimited.landing_quality(delimited.read_landing(spark, folder))
 
 
 def landed_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per selected file: header names missing, extra, repeated or out of declared order."""
-    return delimited.header_drift(delimited.read_landing(spark, folder))
+    return delimited.landing_drift(delimited.read_landing(spark, folder))
 
 
 # ---------------------------------------------------------------- delivery monitoring

@@ -18,8 +18,9 @@ tasks by the file scan; each file's records stay in its task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -66,25 +67,44 @@ def dataset_of(file_name: Column, specs: Sequence[DatasetSpec] = DATASETS) -> Co
     return out
 
 
-def read_landing(spark: SparkSession, folder: str, specs: Sequence[DatasetSpec] = DATASETS) -> DataFrame:
-    """Every file of ``folder`` that a dataset's pattern selects, one row per file.
+@dataclass(frozen=True)
+class Landing:
+    """The selected files of a landing folder, split by size.
 
-    Only the files matching ``<dataset>*.csv`` are listed and read; partial
-    uploads, manifests and sub-folders (such as archives) are never opened.
+    ``files``: small files, one row each (``dataset, file_name, body``).
+    ``lines``: large files, one row per line (see :func:`read_landing_lines`).
     """
+
+    files: DataFrame
+    lines: DataFrame
+
+
+def _byte_size(spark: SparkSession, text: str) -> int:
+    return int(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text))
+
+
+def list_landing(spark: SparkSession, folder: str, specs: Sequence[DatasetSpec] = DATASETS) -> dict[str, list[tuple[str, int]]]:
+    """Paths and sizes of the files each dataset's pattern selects in ``folder``."""
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
-    parts = []
+    out = {}
     for spec in specs:
-        pattern = f"{folder.rstrip('/')}/{spec.file_glob}"
-        path = jvm.org.apache.hadoop.fs.Path(pattern)
-        matches = path.getFileSystem(conf).globStatus(path)
-        if not matches:
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{spec.file_glob}")
+        matches = pattern.getFileSystem(conf).globStatus(pattern) or []
+        out[spec.name] = [(m.getPath().toString(), int(m.getLen())) for m in matches if m.isFile()]
+    return out
+
+
+def read_landing_files(spark: SparkSession, paths_by_dataset: dict[str, list[str]]) -> DataFrame:
+    """Whole files, one row each: ``dataset, file_name, body``."""
+    parts = []
+    for dataset, paths in paths_by_dataset.items():
+        if not paths:
             continue
-        files = spark.read.text(pattern, wholetext=True)
+        files = spark.read.text(paths, wholetext=True)
         parts.append(
             files.select(
-                F.lit(spec.name).alias("dataset"),
+                F.lit(dataset).alias("dataset"),
                 F.col("_metadata.file_name").alias("file_name"),
                 F.col("value").alias("body"),
             )
@@ -97,6 +117,30 @@ def read_landing(spark: SparkSession, folder: str, specs: Sequence[DatasetSpec]
     return spread(out)
 
 
+def read_landing(
+    spark: SparkSession,
+    folder: str,
+    specs: Sequence[DatasetSpec] = DATASETS,
+    large_file_bytes: int | None = None,
+) -> Landing:
+    """Every file of ``folder`` that a dataset's pattern selects.
+
+    Only files matching ``<dataset>*.csv`` are listed and read; partial
+    uploads, manifests and sub-folders (such as archives) are never opened.
+    Files up to ``large_file_bytes`` (default: the session's
+    ``spark.sql.files.maxPartitionBytes``) are read whole, one row per file,
+    with no shuffle; larger files are read as lines in splits, so no single
+    task ever holds a whole large file.
+    """
+    limit = large_file_bytes
+    if limit is None:
+        limit = _byte_size(spark, spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    listed = list_landing(spark, folder, specs)
+    small = {d: [p for p, size in files if size <= limit] for d, files in listed.items()}
+    large = {d: [p for p, size in files if size > limit] for d, files in listed.items()}
+    return Landing(read_landing_files(spark, small), read_landing_lines(spark, large))
+
+
 # ---------------------------------------------------------------- text and records
 
 
@@ -266,8 +310,8 @@ def file_quality(files: DataFrame) -> DataFrame:
     )
 
 
-def header_drift(files: DataFrame, specs: Sequence[DatasetSpec] = DATASETS) -> DataFrame:
-    """Each file's header against its dataset's declared fields.
+def drift_of_headers(headers: DataFrame, specs: Sequence[DatasetSpec] = DATASETS) -> DataFrame:
+    """Each file's header (``dataset, file_name, header``) against its dataset's declared fields.
 
     ``missing``: declared names absent, in declared order; ``extra``: names
     not declared, in header order, once each; ``repeated``: names given more
@@ -279,14 +323,14 @@ def header_drift(files: DataFrame, specs: Sequence[DatasetSpec] = DATASETS) -> D
         arr = F.array(*[F.lit(h) for h in spec.header])
         cond = F.col("dataset") == spec.name
         declared = F.when(cond, arr) if declared is None else declared.when(cond, arr)
-    parsed = parse_files(files).withColumn("__declared", declared).withColumn(
+    framed = headers.withColumn("__declared", declared).withColumn(
         "__header", F.coalesce(F.col("header"), F.array().cast("array<string>"))
     )
     header = F.col("__header")
     decl = F.col("__declared")
     present = F.filter(decl, lambda d: F.array_contains(header, d))
     positions = F.transform(present, lambda d: F.array_position(header, d))
-    return parsed.select(
+    return framed.select(
         "dataset",
         "file_name",
         F.filter(decl, lambda d: ~F.array_contains(header, d)).alias("missing"),
@@ -296,6 +340,11 @@ def header_drift(files: DataFrame, specs: Sequence[DatasetSpec] = DATASETS) -> D
     )
 
 
+def header_drift(files: DataFrame, specs: Sequence[DatasetSpec] = DATASETS) -> DataFrame:
+    """:func:`drift_of_headers` for whole files (``dataset, file_name, body``)."""
+    return drift_of_headers(parse_files(files).select("dataset", "file_name", "header"), specs)
+
+
 # ---------------------------------------------------------------- profile of raw file text
 
 
@@ -380,3 +429,182 @@ def sniff_dialect(files: DataFrame, sample: int = SNIFF_SAMPLE) -> DataFrame:
         head.rlike('"[^"\n]*""[^"\n]*"').alias("doublequote"),
         skip.alias("skipinitialspace"),
     )
+
+
+# ---------------------------------------------------------------- large files, read as lines
+
+
+def read_landing_lines(spark: SparkSession, paths_by_dataset: dict[str, list[str]]) -> DataFrame:
+    """Physical lines of large landing files, one row per line, in splittable reads.
+
+    Columns ``dataset, file_name, block, pos, value``: ``block`` is the start
+    of the file split that read the line and ``pos`` its position in the
+    read, so ``(block, pos)`` orders a file's lines. CR, LF and CR LF all end
+    a line, so rejoining lines with LF normalises line ends, inside quotes too.
+    """
+    parts = []
+    for dataset, paths in paths_by_dataset.items():
+        if not paths:
+            continue
+        lines = spark.read.text(paths)
+        parts.append(
+            lines.select(
+                F.lit(dataset).alias("dataset"),
+                F.col("_metadata.file_name").alias("file_name"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("pos"),
+                F.col("value"),
+            )
+        )
+    if not parts:
+        return spark.createDataFrame([], "dataset STRING, file_name STRING, block BIGINT, pos BIGINT, value STRING")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def records_of_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records of large files rebuilt from their lines, without one task per file.
+
+    A line starts a record when an even number of quotes precedes it in the
+    file and it is not blank; a blank line there is skipped; any other line
+    continues the open quoted value. Parity and record counts are computed
+    per file split, then carried across splits through a small per-split
+    summary, so only lines that continue a record from an earlier split
+    leave their split's partition.
+
+    Returns ``records`` (``dataset, file_name, record_no, record``; record 0
+    is the header) and ``skipped`` (``dataset, file_name, blank_lines``).
+    """
+    keys = ["dataset", "file_name", "block"]
+    in_split = Window.partitionBy(*keys).orderBy("pos")
+    before = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    value = F.when(
+        (F.col("block") == 0) & (F.row_number().over(in_split) == 1), F.regexp_replace("value", f"^{BOM}", "")
+    ).otherwise(F.col("value"))
+    lines = (
+        lines.withColumn("value", value)
+        .withColumn("__q", count_of(F.col("value"), '"'))
+        .withColumn("__run", F.coalesce(F.sum("__q").over(before), F.lit(0)) % 2)
+        .withColumn("__blank", F.col("value") == "")
+    )
+
+    def lines_where(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    run, blank = F.col("__run"), F.col("__blank")
+    splits = lines.groupBy(*keys).agg(
+        F.sum("__q").alias("__quotes"),
+        lines_where((run == 0) & ~blank).alias("__starts0"),
+        lines_where((run == 1) & ~blank).alias("__starts1"),
+        lines_where((run == 0) & blank).alias("__blanks0"),
+        lines_where((run == 1) & blank).alias("__blanks1"),
+    )
+    earlier = Window.partitionBy("dataset", "file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    entering = F.coalesce(F.sum("__quotes").over(earlier), F.lit(0)) % 2
+    splits = splits.withColumn("__enter", entering)
+    splits = splits.withColumn(
+        "__starts", F.when(F.col("__enter") == 0, F.col("__starts0")).otherwise(F.col("__starts1"))
+    ).withColumn("__blanks", F.when(F.col("__enter") == 0, F.col("__blanks0")).otherwise(F.col("__blanks1")))
+    splits = splits.withColumn("__before", F.coalesce(F.sum("__starts").over(earlier), F.lit(0)))
+
+    placed = lines.join(splits.select(*keys, "__enter", "__before"), keys)
+    opens = (F.col("__enter") + F.col("__run")) % 2 == 0
+    placed = (
+        placed.withColumn("__start", opens & ~blank)
+        .where(~(opens & blank))
+        .withColumn("__in_split", F.count(F.when(F.col("__start"), F.lit(1))).over(upto))
+        .withColumn("record_no", (F.col("__before") + F.col("__in_split") - 1).cast(LongType()))
+    )
+    piece = F.struct("pos", "value")
+    local = (
+        placed.where(F.col("__in_split") >= 1)
+        .groupBy(*keys, "record_no")
+        .agg(F.sort_array(F.collect_list(piece)).alias("__head_lines"))
+    )
+    carried = (
+        placed.where(F.col("__in_split") == 0)
+        .groupBy("dataset", "file_name", "record_no")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "pos", "value"))).alias("__tail_lines"))
+    )
+    joined = local.join(carried, ["dataset", "file_name", "record_no"], "left")
+    text = F.array_join(
+        F.concat(
+            F.transform("__head_lines", lambda x: x.getField("value")),
+            F.coalesce(F.transform("__tail_lines", lambda x: x.getField("value")), F.array().cast("array<string>")),
+        ),
+        "\n",
+    )
+    records = joined.select("dataset", "file_name", "record_no", text.alias("record"))
+    skipped = splits.groupBy("dataset", "file_name").agg(F.sum("__blanks").cast(LongType()).alias("blank_lines"))
+    return records, skipped
+
+
+def headers_of(records: DataFrame, delimiter: str | None = None) -> DataFrame:
+    """Per file, from its record 0: ``dataset, file_name, delimiter, header``."""
+    head = records.where(F.col("record_no") == 0)
+    chosen = F.lit(delimiter) if delimiter is not None else header_delimiter(F.col("record"))
+    with_delimiter = head.withColumn("delimiter", chosen)
+    return with_delimiter.select(
+        "dataset", "file_name", "delimiter", fields(F.col("record"), F.col("delimiter")).alias("header")
+    )
+
+
+def envelopes_of_lines(lines: DataFrame, delimiter: str | None = None) -> DataFrame:
+    """:func:`landed_records` for large files read as lines."""
+    records, _ = records_of_lines(lines)
+    headers = headers_of(records, delimiter)
+    data = records.where(F.col("record_no") >= 1).join(headers, ["dataset", "file_name"])
+    values = fields(F.col("record"), F.col("delimiter"))
+    return data.select(
+        "dataset", "file_name", "record_no", envelope_of_fields(F.col("header"), values).alias("content")
+    )
+
+
+def drift_of_lines(lines: DataFrame) -> DataFrame:
+    """:func:`header_drift` for large files read as lines."""
+    records, _ = records_of_lines(lines)
+    return drift_of_headers(headers_of(records).select("dataset", "file_name", "header"))
+
+
+def landing_envelopes(landing: Landing, delimiter: str | None = None) -> DataFrame:
+    """Envelopes of every record of a landing folder, small and large files alike."""
+    return landed_records(landing.files, delimiter).unionByName(envelopes_of_lines(landing.lines, delimiter))
+
+
+def landing_quality(landing: Landing) -> DataFrame:
+    """Record, short, surplus and blank-line counts of every selected file."""
+    return file_quality(landing.files).unionByName(quality_of_lines(landing.lines))
+
+
+def landing_drift(landing: Landing) -> DataFrame:
+    """Header drift of every selected file."""
+    return header_drift(landing.files).unionByName(drift_of_lines(landing.lines))
+
+
+def quality_of_lines(lines: DataFrame) -> DataFrame:
+    """:func:`file_quality` for large files read as lines."""
+    records, skipped = records_of_lines(lines)
+    headers = headers_of(records)
+    data = records.where(F.col("record_no") >= 1).join(headers, ["dataset", "file_name"])
+    width = F.size(fields(F.col("record"), F.col("delimiter")))
+    n = F.size("header")
+    counts = data.groupBy("dataset", "file_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(width < n, F.lit(1))).alias("short_records"),
+        F.count(F.when(width > n, F.lit(1))).alias("surplus_records"),
+    )
+    per_file = headers.select("dataset", "file_name").join(counts, ["dataset", "file_name"], "left").join(
+        skipped, ["dataset", "file_name"], "left"
+    )
+    zero = F.lit(0).cast(LongType())
+    return per_file.select(
+        "dataset",
+        "file_name",
+        F.coalesce("records", zero).alias("records"),
+        F.coalesce("short_records", zero).alias("short_records"),
+        F.coalesce("surplus_records", zero).alias("surplus_records"),
+        F.coalesce("blank_lines", zero).alias("blank_lines"),
+    )

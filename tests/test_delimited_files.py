@@ -7,6 +7,7 @@ import io
 import json
 import os
 import tempfile
+from contextlib import contextmanager
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -36,11 +37,37 @@ def write_folder(files: dict[str, str]) -> str:
     return folder
 
 
-def landed(spark, files: dict[str, str]) -> dict[tuple[str, int], dict]:
-    rows = delimited.landed_records(delimited.read_landing(spark, write_folder(files))).collect()
+@contextmanager
+def tiny_splits(spark):
+    """Read files in splits of a few bytes, so records cross split boundaries."""
+    saved = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
+
+
+def read(spark, folder: str, mode: str) -> delimited.Landing:
+    """The folder as whole files, or as lines of files split into tiny pieces."""
+    if mode == "whole":
+        return delimited.read_landing(spark, folder, large_file_bytes=1 << 40)
+    return delimited.read_landing(spark, folder, large_file_bytes=0)
+
+
+def landed(spark, files: dict[str, str], mode: str = "whole", delimiter=None) -> dict[tuple[str, int], dict]:
+    folder = write_folder(files)
+    if mode == "whole":
+        rows = delimited.landing_envelopes(read(spark, folder, mode), delimiter).collect()
+    else:
+        with tiny_splits(spark):
+            rows = delimited.landing_envelopes(read(spark, folder, mode), delimiter).collect()
     return {(r.file_name, r.record_no): json.loads(r.content) for r in rows}
 
 
+MODES = ["whole", "lines"]
+
+
 def csv_text(rows, delimiter=",", line_end="\n", quoting=csv.QUOTE_MINIMAL, bom=False) -> str:
     out = io.StringIO()
     writer = csv.writer(out, delimiter=delimiter, lineterminator=line_end, quoting=quoting)
@@ -58,35 +85,39 @@ ROWS = [
 ]
 
 
+@pytest.mark.parametrize("mode", MODES)
 @pytest.mark.parametrize("delimiter", [",", "\t", ";", " ", ":", "|"])
-def test_every_delimiter_gives_the_same_records(spark, delimiter):
+def test_every_delimiter_gives_the_same_records(spark, delimiter, mode):
     body = csv_text(ROWS, delimiter=delimiter, quoting=csv.QUOTE_ALL if delimiter == " " else csv.QUOTE_MINIMAL)
-    got = landed(spark, {"base_data_20261101_1.csv": body})
+    got = landed(spark, {"base_data_20261101_1.csv": body}, mode)
     want = brute_force(body, delimiter)
     assert [got[("base_data_20261101_1.csv", i + 1)] for i in range(len(want))] == want
     assert got[("base_data_20261101_1.csv", 1)]["Option_Desc"] == 'Tow bar, "detachable"'
 
 
+@pytest.mark.parametrize("mode", MODES)
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-def test_byte_order_mark_and_crlf(spark, quoting):
+def test_byte_order_mark_and_crlf(spark, quoting, mode):
     body = csv_text(ROWS, line_end="\r\n", quoting=quoting, bom=True)
-    got = landed(spark, {"base_data_x.csv": body})
+    got = landed(spark, {"base_data_x.csv": body}, mode)
     assert list(got[("base_data_x.csv", 1)]) == HEADER
     assert got[("base_data_x.csv", 2)]["Option_Desc"] == "line one\nline two"
 
 
-def test_blank_lines_short_long_and_repeated_names(spark):
+@pytest.mark.parametrize("mode", MODES)
+def test_blank_lines_short_long_and_repeated_names(spark, mode):
     body = "a,b,a\n\n1,2,3\n4\n\n5,6,7,8,9\n"
-    got = landed(spark, {"options_data_1.csv": body})
+    got = landed(spark, {"options_data_1.csv": body}, mode)
     assert got == {
         ("options_data_1.csv", 1): {"a": "3", "b": "2"},
         ("options_data_1.csv", 2): {"a": None, "b": None},
         ("options_data_1.csv", 3): {"a": "7", "b": "6", "null": ["8", "9"]},
     }
-    assert list(got.values()) == brute_force(body, ",")
+    assert [got[k] for k in sorted(got)] == brute_force(body, ",")
 
 
-def test_only_dataset_files_are_read(spark):
+@pytest.mark.parametrize("mode", MODES)
+def test_only_dataset_files_are_read(spark, mode):
     files = {
         "base_data_1.csv": "VIN\nV1\n",
         "base_data_2.csv.part": "VIN\nV2\n",
@@ -94,21 +125,21 @@ def test_only_dataset_files_are_read(spark):
         "archive/base_data_0.csv": "VIN\nV0\n",
         "other_1.csv": "VIN\nV9\n",
     }
-    assert set(landed(spark, files)) == {("base_data_1.csv", 1)}
-
-
-def test_quality_and_drift(spark):
-    body = "VIN;Sales_Price;Sales_Price;Dealer_Ref\n\nV1;1;2;D\nV2\nV3;1;2;D;x\n"
-    folder = write_folder({"base_data_1.csv": body})
-    files = delimited.read_landing(spark, folder)
-    q = delimited.file_quality(files).first()
-    assert (q.records, q.short_records, q.surplus_records, q.blank_lines) == (3, 1, 1, 1)
-    d = delimited.header_drift(files).first()
+    assert set(landed(spark, files, mode)) == {("base_data_1.csv", 1)}
+
+
+@pytest.mark.parametrize("mode", MODES)
+def test_quality_and_drift(spark, mode):
+    body = '\n\nVIN;Sales_Price;Sales_Price;Dealer_Ref\n\nV1;1;2;D\nV2\nV3;1;"2\n\n";D;x\n\n'
+    with tiny_splits(spark):
+        landing = read(spark, write_folder({"base_data_1.csv": body}), mode)
+        q = delimited.landing_quality(landing).first()
+        d = delimited.landing_drift(landing).first()
+        other = delimited.landing_drift(read(spark, write_folder({"base_data_2.csv": "Sales_Price,VIN\n1,V1\n"}), mode)).first()
+    assert (q.records, q.short_records, q.surplus_records, q.blank_lines) == (3, 1, 1, 4)
     assert d.missing == ["Option_Quantities", "Options_Code", "Option_Desc", "Model_Text"]
     assert d.extra == ["Dealer_Ref"] and d.repeated == ["Sales_Price"] and d.reordered is False
-    body = "Sales_Price,VIN\n1,V1\n"
-    d = delimited.header_drift(delimited.read_landing(spark, write_folder({"base_data_2.csv": body}))).first()
-    assert d.reordered is True and d.extra == [] and d.repeated == []
+    assert other.reordered is True and other.extra == [] and other.repeated == []
 
 
 def test_profile_of_file_text(spark):
@@ -166,26 +197,25 @@ field_text = st.text(alphabet=st.sampled_from(list('ab ,;|"\n\r\tÄé1')), max_s
     rows=st.lists(st.lists(field_text, min_size=1, max_size=5), min_size=1, max_size=6),
     delimiter=st.sampled_from([",", "\t", ";", "|"]),
     line_end=st.sampled_from(["\n", "\r\n"]),
+    mode=st.sampled_from(MODES),
 )
-def test_random_files_match_brute_force(spark, rows, delimiter, line_end):
+def test_random_files_match_brute_force(spark, rows, delimiter, line_end, mode):
     header = ["h1", "h2", "h3"]
     body = csv_text([header, *rows], delimiter=delimiter, line_end=line_end)
-    got = landed(spark, {"base_data_r.csv": body})
+    got = landed(spark, {"base_data_r.csv": body}, mode)
     want = brute_force(body, delimiter)
     assert [got.get(("base_data_r.csv", i + 1)) for i in range(len(want))] == want
     assert len(got) == len(want)
 
 
-def test_explicit_delimiter(spark):
+@pytest.mark.parametrize("mode", MODES)
+def test_explicit_delimiter(spark, mode):
     # Made-up file whose header has more commas than semicolons, delimited by semicolons.
-    body = "a,x;b\n1;2\n"
-    folder = write_folder({"base_data_e.csv": body})
-    detected = delimited.landed_records(delimited.read_landing(spark, folder)).first()
-    fixed = delimited.landed_records(delimited.read_landing(spark, folder), delimiter=";").first()
-    assert json.loads(detected.content) == {"a": "1;2", "x;b": None}
-    assert json.loads(fixed.content) == {"a,x": "1", "b": "2"}
+    files = {"base_data_e.csv": "a,x;b\n1;2\n"}
+    assert landed(spark, files, mode)[("base_data_e.csv", 1)] == {"a": "1;2", "x;b": None}
+    assert landed(spark, files, mode, delimiter=";")[("base_data_e.csv", 1)] == {"a,x": "1", "b": "2"}
     with pytest.raises(ValueError):
-        delimited.landed_records(delimited.read_landing(spark, folder), delimiter="#")
+        delimited.landed_records(read(spark, write_folder(files), "whole").files, delimiter="#")
 
 
 def test_json_field(spark):
