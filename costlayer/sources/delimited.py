@@ -77,6 +77,8 @@ class Landing:
 
     files: DataFrame
     lines: DataFrame
+    has_files: bool = True
+    has_lines: bool = True
 
 
 def _byte_size(spark: SparkSession, text: str) -> int:
@@ -114,7 +116,7 @@ def read_landing_files(spark: SparkSession, paths_by_dataset: dict[str, list[str
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return spread(out)
+    return spread(out, min_bytes=0)
 
 
 def read_landing(
@@ -138,7 +140,12 @@ def read_landing(
     listed = list_landing(spark, folder, specs)
     small = {d: [p for p, size in files if size <= limit] for d, files in listed.items()}
     large = {d: [p for p, size in files if size > limit] for d, files in listed.items()}
-    return Landing(read_landing_files(spark, small), read_landing_lines(spark, large))
+    return Landing(
+        read_landing_files(spark, small),
+        read_landing_lines(spark, large),
+        has_files=any(small.values()),
+        has_lines=any(large.values()),
+    )
 
 
 # ---------------------------------------------------------------- text and records
@@ -569,19 +576,27 @@ def drift_of_lines(lines: DataFrame) -> DataFrame:
     return drift_of_headers(headers_of(records).select("dataset", "file_name", "header"))
 
 
+def _both(landing: Landing, of_files, of_lines) -> DataFrame:
+    if landing.has_lines and not landing.has_files:
+        return of_lines(landing.lines)
+    if not landing.has_lines:
+        return of_files(landing.files)
+    return of_files(landing.files).unionByName(of_lines(landing.lines))
+
+
 def landing_envelopes(landing: Landing, delimiter: str | None = None) -> DataFrame:
     """Envelopes of every record of a landing folder, small and large files alike."""
-    return landed_records(landing.files, delimiter).unionByName(envelopes_of_lines(landing.lines, delimiter))
+    return _both(landing, lambda f: landed_records(f, delimiter), lambda x: envelopes_of_lines(x, delimiter))
 
 
 def landing_quality(landing: Landing) -> DataFrame:
     """Record, short, surplus and blank-line counts of every selected file."""
-    return file_quality(landing.files).unionByName(quality_of_lines(landing.lines))
+    return _both(landing, file_quality, quality_of_lines)
 
 
 def landing_drift(landing: Landing) -> DataFrame:
     """Header drift of every selected file."""
-    return header_drift(landing.files).unionByName(drift_of_lines(landing.lines))
+    return _both(landing, header_drift, drift_of_lines)
 
 
 def quality_of_lines(lines: DataFrame) -> DataFrame:
