@@ -16,13 +16,12 @@ from costlayer.operators import costing, quality, reports
 from costlayer.operators.structure import classify_rows, structure_rows
 from costlayer.operators.validation import route_rows, split_error_records
 from costlayer.plans import ingest, landed
-from costlayer.sources.envelope import load_envelopes, require_content, to_envelope, write_envelopes
+from costlayer.sources.envelope import load_envelopes, require_content, to_envelope
 from costlayer.sources.layers import LayerStore
 from costlayer.sources import delimited, landing
 from costlayer.sources.tables import read_table
 from costlayer.specs import BASE_DATA, DATASETS, OPTIONS_DATA, VEHICLE_LINE_MAPPING, DatasetSpec
 from costlayer.functions.text import clean_text, flatten_newlines
-from costlayer.session import new_run_dir
 
 
 # ---------------------------------------------------------------- inputs
@@ -95,12 +94,16 @@ def envelope_with_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def envelope_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export sales envelopes as newline-delimited JSON, load them back, store them as raw."""
-    export = f"{new_run_dir(spark, 'envelopes')}/{BASE_DATA.name}"
-    envelopes = require_content(raw_envelopes(spark, data_dir, BASE_DATA))
-    write_envelopes(envelopes, export)
+    """Export sales envelopes as newline-delimited JSON, load them back, store them as raw.
+
+    The export is a new version of the ``base_data_envelopes`` folder, so a
+    rerun replaces the files a loader sees.
+    """
+    store = _store(spark)
+    envelopes = require_content(raw_envelopes(spark, data_dir, BASE_DATA)).select("content")
+    export = store.write(envelopes, f"{BASE_DATA.name}_envelopes", fmt="json")
     loaded = load_envelopes(spark, export)
-    path = _store(spark).write(loaded, BASE_DATA.raw_table)
+    path = store.write(loaded, BASE_DATA.raw_table)
     return spark.read.parquet(path)
 
 
