@@ -29,7 +29,7 @@ def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     ``min_bytes`` are too small to be worth one.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or _input_bytes(df) < min_bytes:
+    if df.rdd.getNumPartitions() >= cores or (min_bytes > 0 and _input_bytes(df) < min_bytes):
         return df
     return df.repartition(cores)
 

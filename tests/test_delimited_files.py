@@ -222,3 +222,21 @@ def test_json_field(spark):
     df = spark.createDataFrame([('{"VIN": "V1", "vin": "x", "it\'s": null}',)], "content STRING")
     got = df.select(json_field(df["content"], "VIN"), json_field(df["content"], "Vin"), json_field(df["content"], "it's")).first()
     assert tuple(got) == ("V1", None, None)
+
+
+def test_both_paths_agree_on_landed_files(spark, small_dir):
+    bodies = {r.file_name: r.body for r in spark.read.parquet(f"{small_dir}/landed_files.parquet").collect()}
+    folder = write_folder(bodies)
+
+    def outputs(mode):
+        landing = read(spark, folder, mode)
+        envelopes = {(r.file_name, r.record_no): json.loads(r.content) for r in delimited.landing_envelopes(landing).collect()}
+        quality = sorted(tuple(r) for r in delimited.landing_quality(landing).collect())
+        drift = sorted((r.file_name, r.missing, r.extra, r.repeated, r.reordered) for r in delimited.landing_drift(landing).collect())
+        return envelopes, quality, drift
+
+    whole = outputs("whole")
+    with tiny_splits(spark):
+        lines = outputs("lines")
+    assert whole == lines
+    assert len(whole[0]) > 0
