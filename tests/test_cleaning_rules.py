@@ -14,6 +14,7 @@ from costlayer.operators.validation import route_errors, split_error_records
 from costlayer.sources.envelope import to_envelope
 from costlayer.specs import BASE_DATA, OPTIONS_DATA, VEHICLE_LINE_MAPPING
 
+# A made-up valid sales line; each case changes one field of it.
 VALID_SALE = {
     "VIN": "V1",
     "Option_Quantities": "1",

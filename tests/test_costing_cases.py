@@ -14,6 +14,7 @@ SALES_SCHEMA = (
     "model_text STRING, sales_price DECIMAL(28,9)"
 )
 
+# A made-up catalog and sales lines, one per cost rule and edge case.
 CATALOG = [
     ("M1", "A", "alloy", Decimal(100)),
     ("M2", "A", "alloy", Decimal(200)),
