@@ -4,7 +4,8 @@ Each constant is a self-contained query over the landing tables registered as
 views under their own names (``base_data``, ``options_data``,
 ``vehicle_line_mapping``, ``landed_files``). They restate the rules in the
 most direct SQL, independently of the Spark plans, and serve as an
-executable specification in the test suite. Money is ``DECIMAL(28,9)``;
+executable specification in the test suite. Timestamps come out as naive
+UTC values, as a UTC Spark session returns them. Money is ``DECIMAL(28,9)``;
 means are computed exactly in integers and rounded half away from zero,
 since DuckDB's ``avg`` on decimals returns a double.
 """
@@ -222,7 +223,7 @@ SELECT vin, count(*) AS lines, count(*) FILTER (WHERE production_costs IS NULL)
 FROM profit GROUP BY vin"""
 
 SALES_LINE_DUPLICATES_SQL = """SELECT VIN, Option_Quantities, Options_Code, Option_Desc, Model_Text, Sales_Price,
-  source_file, landed_at, count(*) AS copies
+  source_file, timezone('UTC', landed_at) AS landed_at, count(*) AS copies
 FROM base_data
 GROUP BY VIN, Option_Quantities, Options_Code, Option_Desc, Model_Text, Sales_Price, source_file, landed_at
 HAVING count(*) >= 2"""
@@ -312,8 +313,8 @@ END"""
 
 DATASET_READINESS_SQL = f"""WITH names(dataset) AS (VALUES ('base_data'), ('options_data'), ('vehicle_line_mapping')),
 files AS (SELECT {_DATASET_OF_FILE} AS dataset, arrived_at FROM landed_files)
-SELECT n.dataset, count(f.arrived_at) AS files, min(f.arrived_at) AS first_arrived_at,
-  max(f.arrived_at) AS last_arrived_at, count(f.arrived_at) > 0 AS ready
+SELECT n.dataset, count(f.arrived_at) AS files, timezone('UTC', min(f.arrived_at)) AS first_arrived_at,
+  timezone('UTC', max(f.arrived_at)) AS last_arrived_at, count(f.arrived_at) > 0 AS ready
 FROM names n LEFT JOIN files f ON f.dataset = n.dataset GROUP BY n.dataset"""
 
 SELECT_LANDING_FILES_SQL = """SELECT file_name FROM landed_files
@@ -334,7 +335,7 @@ named AS (
   SELECT *, CAST(try_strptime(nullif(regexp_extract(source_file, '_([0-9]{8})(_|[.])', 1), ''), '%Y%m%d') AS DATE) AS name_date
   FROM per_file
 )
-SELECT dataset, source_file, name_date, landing_date, first_landed_at,
+SELECT dataset, source_file, name_date, landing_date, timezone('UTC', first_landed_at) AS first_landed_at,
   CAST(landing_date - name_date AS INTEGER) AS days_late, landing_date > name_date AS late, rows
 FROM named"""
 
