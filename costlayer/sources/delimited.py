@@ -74,7 +74,9 @@ class Landing:
     has_lines: bool = True
 
 
-def _byte_size(spark: SparkSession, text: str) -> int:
+def split_bytes(spark: SparkSession) -> int:
+    """The session's file split size, ``spark.sql.files.maxPartitionBytes``, in bytes."""
+    text = spark.conf.get("spark.sql.files.maxPartitionBytes")
     return int(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text))
 
 
@@ -127,9 +129,7 @@ def read_landing(
     with no shuffle; larger files are read as lines in splits, so no single
     task ever holds a whole large file.
     """
-    limit = large_file_bytes
-    if limit is None:
-        limit = _byte_size(spark, spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    limit = large_file_bytes if large_file_bytes is not None else split_bytes(spark)
     listed = list_landing(spark, folder, specs)
     small = {d: [p for p, size in files if size <= limit] for d, files in listed.items()}
     large = {d: [p for p, size in files if size > limit] for d, files in listed.items()}
