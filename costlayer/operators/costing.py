@@ -179,12 +179,16 @@ def order_by_vin(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("vin"), F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
-def production_cost_and_profit(sales: DataFrame, catalog: DataFrame, ordered: bool = True) -> DataFrame:
+def production_cost_and_profit(
+    sales: DataFrame, catalog: DataFrame, ordered: bool = True, fallback_ratio: Decimal = FALLBACK_RATIO
+) -> DataFrame:
     """The profit table: the six sales columns, ``production_costs`` and ``profit``.
 
     With ``ordered`` the rows are sorted by ``vin`` (code-point order).
+    ``fallback_ratio`` is the share of the price used when the catalog lacks
+    the code.
     """
-    out = cost_tiers(sales, catalog).select(*PROFIT_COLUMNS)
+    out = cost_tiers(sales, catalog, fallback_ratio).select(*PROFIT_COLUMNS)
     return order_by_vin(out) if ordered else out
 
 

@@ -75,3 +75,13 @@ class LayerStore:
         if path is None:
             raise FileNotFoundError(f"table {table} has no committed version under {self.root}")
         return self.spark.read.parquet(path)
+
+
+def write_layer(df: DataFrame, root: str, dataset: str, layer: str) -> str:
+    """Replace the ``<dataset>_<layer>`` table under ``root`` with ``df``; returns the version path."""
+    return LayerStore(df.sparkSession, root).write(df, f"{dataset}_{layer}")
+
+
+def read_layer(spark: SparkSession, root: str, dataset: str, layer: str) -> DataFrame:
+    """The newest committed version of the ``<dataset>_<layer>`` table under ``root``."""
+    return LayerStore(spark, root).read(f"{dataset}_{layer}")

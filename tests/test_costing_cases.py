@@ -151,3 +151,9 @@ def test_top_codes_rank_ties_by_code(spark, k):
     )
     got = [(r.rank, r.options_code) for r in reports.top_profit_option_codes(by_code, k).collect()]
     assert got == [(1, "A"), (2, "B"), (3, "C")][:k]
+
+
+def test_fallback_ratio_is_a_parameter(spark):
+    sales, catalog = _frames(spark)
+    out = {r.vin: r.production_costs for r in costing.production_cost_and_profit(sales, catalog, fallback_ratio=Decimal("0.5")).collect()}
+    assert out["V04"] == Decimal(250)

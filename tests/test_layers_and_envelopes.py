@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from costlayer.plans import ingest
 from costlayer.sources.envelope import load_envelopes, require_content, to_envelope, write_envelopes
-from costlayer.sources.layers import LayerStore
+from costlayer.sources.layers import LayerStore, read_layer, write_layer
 from costlayer.specs import BASE_DATA, DATASETS
 
 SCHEMA = ", ".join(f"{k} STRING" for k in BASE_DATA.header)
@@ -88,3 +88,10 @@ def test_rerun_replaces_every_table(spark):
     assert counts[("vehicle_line_mapping", "structured")] == 1
     loads = {r.load_ts for spec in DATASETS for r in store.read(spec.error_table).select("load_ts").collect()}
     assert len(loads) == 1
+
+
+def test_read_and_write_layer_by_name(spark):
+    root = tempfile.mkdtemp(prefix="layers-")
+    write_layer(spark.createDataFrame([("a",)], "content STRING"), root, "base_data", "raw")
+    write_layer(spark.createDataFrame([("b",), ("c",)], "content STRING"), root, "base_data", "raw")
+    assert sorted(r.content for r in read_layer(spark, root, "base_data", "raw").collect()) == ["b", "c"]
