@@ -383,25 +383,35 @@ SNIFF_SAMPLE = 16384
 def sniff_dialect(files: DataFrame, sample: int = SNIFF_SAMPLE) -> DataFrame:
     """Guess each file's dialect from its first ``sample`` characters.
 
-    ``delimiter``: the candidate whose count per line is most consistent
-    across the sample's lines (the share of lines holding its most common
-    non-zero count), ties in preference order; ``quotechar``: ``"`` when
-    double-quoted fields occur, ``'`` when only single-quoted ones do, else
-    ``"``; ``doublequote``: a quoted field holds a doubled quote;
-    ``skipinitialspace``: in the first line every delimiter is followed by a
-    space.
+    The text is read with line ends normalised, as a text-mode reader sees
+    it. ``delimiter``: the candidate whose count per non-blank line (quoted
+    spans left out) is most consistent, that is, its most common count is
+    non-zero and that count's lines, less all other lines, make up at least
+    90% of the lines. Ties go in preference order (comma, tab, semicolon,
+    space, colon, pipe). When no candidate is that consistent, it is the
+    header's delimiter if the sample has quoted fields, else NULL: the
+    delimiter cannot be determined. ``quotechar``: ``"`` when double-quoted
+    fields occur, ``'`` when only single-quoted ones do, else ``"``.
+    ``doublequote``: some field holds three or more quotes between two
+    delimiters. ``skipinitialspace``: in the first line every delimiter is
+    followed by a space.
     """
-    head = F.substring(F.col("body"), 1, sample)
-    bare_lines = F.filter(F.split(F.regexp_replace(head, QUOTED, "Q"), "\r?\n", -1), lambda x: x != "")
+    head = F.substring(F.regexp_replace(F.col("body"), "\r\n?", "\n"), 1, sample)
+    bare_lines = F.filter(F.split(F.regexp_replace(head, QUOTED, "Q"), "\n", -1), lambda x: x != "")
     total = F.greatest(F.size(bare_lines), F.lit(1))
 
     def consistency(d: str) -> Column:
         counts = F.transform(bare_lines, lambda x: count_of(x, d))
-        nonzero = F.array_distinct(F.filter(counts, lambda c: c > 0))
-        best = F.aggregate(
-            nonzero, F.lit(0), lambda acc, c: F.greatest(acc, F.size(F.filter(counts, lambda y: y == c)))
+        modal = F.aggregate(
+            F.array_distinct(counts),
+            F.struct(F.lit(0).alias("lines"), F.lit(0).alias("count")),
+            lambda acc, c: F.when(
+                F.size(F.filter(counts, lambda y: y == c)) > acc.getField("lines"),
+                F.struct(F.size(F.filter(counts, lambda y: y == c)).alias("lines"), c.alias("count")),
+            ).otherwise(acc),
         )
-        return best / total
+        adjusted = (2 * modal.getField("lines") - F.size(bare_lines)) / total
+        return F.when(modal.getField("count") > 0, adjusted).otherwise(F.lit(-1.0))
 
     scored = F.array(
         *[
@@ -410,11 +420,18 @@ def sniff_dialect(files: DataFrame, sample: int = SNIFF_SAMPLE) -> DataFrame:
         ]
     )
     best = F.array_max(scored)
-    delimiter = F.when(best.getField("score") > 0, best.getField("delimiter"))
     has_double = head.rlike('(^|[,\t; :|\n])"[^"\n]*"')
     has_single = head.rlike("(^|[,\t; :|\n])'[^'\n]*'")
+    first_record = F.regexp_extract(head, f'^(?:{QUOTED}|[^"\n]++|")*+', 0)
+    delimiter = F.when(best.getField("score") >= 0.9, best.getField("delimiter")).when(
+        has_double | has_single, header_delimiter(first_record)
+    )
     quotechar = F.when(has_double, F.lit('"')).when(has_single, F.lit("'")).otherwise(F.lit('"'))
-    first = F.regexp_extract(head, "^[^\r\n]*", 0)
+    rx = delimiter_regex(delimiter)
+    doubled = F.concat(
+        F.lit("(?mUd)(("), rx, F.lit(')|^)\\W*"[^'), rx, F.lit('\\n]*"[^'), rx, F.lit('\\n]*"\\W*(('), rx, F.lit(")|$)")
+    )
+    first = F.regexp_extract(head, "^[^\n]*", 0)
     spaced = F.concat(delimiter, F.lit(" "))
     skip = (
         delimiter.isNotNull()
@@ -426,193 +443,6 @@ def sniff_dialect(files: DataFrame, sample: int = SNIFF_SAMPLE) -> DataFrame:
         "file_name",
         delimiter.alias("delimiter"),
         quotechar.alias("quotechar"),
-        head.rlike('"[^"\n]*""[^"\n]*"').alias("doublequote"),
-        skip.alias("skipinitialspace"),
-    )
-
-
-# ---------------------------------------------------------------- large files, read as lines
-
-
-def read_landing_lines(spark: SparkSession, paths_by_dataset: dict[str, list[str]]) -> DataFrame:
-    """Physical lines of large landing files, one row per line, in splittable reads.
-
-    Columns ``dataset, file_name, block, pos, value``: ``block`` is the start
-    of the file split that read the line and ``pos`` its position in the
-    read, so ``(block, pos)`` orders a file's lines. CR, LF and CR LF all end
-    a line, so rejoining lines with LF normalises line ends, inside quotes too.
-    """
-    parts = []
-    for dataset, paths in paths_by_dataset.items():
-        if not paths:
-            continue
-        lines = spark.read.text(paths)
-        parts.append(
-            lines.select(
-                F.lit(dataset).alias("dataset"),
-                F.col("_metadata.file_name").alias("file_name"),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("pos"),
-                F.col("value"),
-            )
-        )
-    if not parts:
-        return spark.createDataFrame([], "dataset STRING, file_name STRING, block BIGINT, pos BIGINT, value STRING")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def records_of_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records of large files rebuilt from their lines, without one task per file.
-
-    A line starts a record when an even number of quotes precedes it in the
-    file and it is not blank; a blank line there is skipped; any other line
-    continues the open quoted value. Parity and record counts are computed
-    per file split, then carried across splits through a small per-split
-    summary, so only lines that continue a record from an earlier split
-    leave their split's partition.
-
-    Returns ``records`` (``dataset, file_name, record_no, record``; record 0
-    is the header) and ``skipped`` (``dataset, file_name, blank_lines``).
-    """
-    keys = ["dataset", "file_name", "block"]
-    in_split = Window.partitionBy(*keys).orderBy("pos")
-    before = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    value = F.when(
-        (F.col("block") == 0) & (F.row_number().over(in_split) == 1), F.regexp_replace("value", f"^{BOM}", "")
-    ).otherwise(F.col("value"))
-    lines = (
-        lines.withColumn("value", value)
-        .withColumn("__q", count_of(F.col("value"), '"'))
-        .withColumn("__run", F.coalesce(F.sum("__q").over(before), F.lit(0)) % 2)
-        .withColumn("__blank", F.col("value") == "")
-    )
-
-    def lines_where(cond):
-        return F.count(F.when(cond, F.lit(1)))
-
-    run, blank = F.col("__run"), F.col("__blank")
-    splits = lines.groupBy(*keys).agg(
-        F.sum("__q").alias("__quotes"),
-        lines_where((run == 0) & ~blank).alias("__starts0"),
-        lines_where((run == 1) & ~blank).alias("__starts1"),
-        lines_where((run == 0) & blank).alias("__blanks0"),
-        lines_where((run == 1) & blank).alias("__blanks1"),
-    )
-    earlier = Window.partitionBy("dataset", "file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    entering = F.coalesce(F.sum("__quotes").over(earlier), F.lit(0)) % 2
-    splits = splits.withColumn("__enter", entering)
-    splits = splits.withColumn(
-        "__starts", F.when(F.col("__enter") == 0, F.col("__starts0")).otherwise(F.col("__starts1"))
-    ).withColumn("__blanks", F.when(F.col("__enter") == 0, F.col("__blanks0")).otherwise(F.col("__blanks1")))
-    splits = splits.withColumn("__before", F.coalesce(F.sum("__starts").over(earlier), F.lit(0)))
-
-    placed = lines.join(splits.select(*keys, "__enter", "__before"), keys)
-    opens = (F.col("__enter") + F.col("__run")) % 2 == 0
-    placed = (
-        placed.withColumn("__start", opens & ~blank)
-        .where(~(opens & blank))
-        .withColumn("__in_split", F.count(F.when(F.col("__start"), F.lit(1))).over(upto))
-        .withColumn("record_no", (F.col("__before") + F.col("__in_split") - 1).cast(LongType()))
-    )
-    piece = F.struct("pos", "value")
-    local = (
-        placed.where(F.col("__in_split") >= 1)
-        .groupBy(*keys, "record_no")
-        .agg(F.sort_array(F.collect_list(piece)).alias("__head_lines"))
-    )
-    carried = (
-        placed.where(F.col("__in_split") == 0)
-        .groupBy("dataset", "file_name", "record_no")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "pos", "value"))).alias("__tail_lines"))
-    )
-    joined = local.join(carried, ["dataset", "file_name", "record_no"], "left")
-    text = F.array_join(
-        F.concat(
-            F.transform("__head_lines", lambda x: x.getField("value")),
-            F.coalesce(F.transform("__tail_lines", lambda x: x.getField("value")), F.array().cast("array<string>")),
-        ),
-        "\n",
-    )
-    records = joined.select("dataset", "file_name", "record_no", text.alias("record"))
-    skipped = splits.groupBy("dataset", "file_name").agg(F.sum("__blanks").cast(LongType()).alias("blank_lines"))
-    return records, skipped
-
-
-def headers_of(records: DataFrame, delimiter: str | None = None) -> DataFrame:
-    """Per file, from its record 0: ``dataset, file_name, delimiter, header``."""
-    head = records.where(F.col("record_no") == 0)
-    chosen = F.lit(delimiter) if delimiter is not None else header_delimiter(F.col("record"))
-    with_delimiter = head.withColumn("delimiter", chosen)
-    return with_delimiter.select(
-        "dataset", "file_name", "delimiter", fields(F.col("record"), F.col("delimiter")).alias("header")
-    )
-
-
-def envelopes_of_lines(lines: DataFrame, delimiter: str | None = None) -> DataFrame:
-    """:func:`landed_records` for large files read as lines."""
-    records, _ = records_of_lines(lines)
-    headers = headers_of(records, delimiter)
-    data = records.where(F.col("record_no") >= 1).join(headers, ["dataset", "file_name"])
-    values = fields(F.col("record"), F.col("delimiter"))
-    return data.select(
-        "dataset", "file_name", "record_no", envelope_of_fields(F.col("header"), values).alias("content")
-    )
-
-
-def drift_of_lines(lines: DataFrame) -> DataFrame:
-    """:func:`header_drift` for large files read as lines."""
-    records, _ = records_of_lines(lines)
-    return drift_of_headers(headers_of(records).select("dataset", "file_name", "header"))
-
-
-def _both(landing: Landing, of_files, of_lines) -> DataFrame:
-    if landing.has_lines and not landing.has_files:
-        return of_lines(landing.lines)
-    if not landing.has_lines:
-        return of_files(landing.files)
-    return of_files(landing.files).unionByName(of_lines(landing.lines))
-
-
-def landing_envelopes(landing: Landing, delimiter: str | None = None) -> DataFrame:
-    """Envelopes of every record of a landing folder, small and large files alike."""
-    return _both(landing, lambda f: landed_records(f, delimiter), lambda x: envelopes_of_lines(x, delimiter))
-
-
-def landing_quality(landing: Landing) -> DataFrame:
-    """Record, short, surplus and blank-line counts of every selected file."""
-    return _both(landing, file_quality, quality_of_lines)
-
-
-def landing_drift(landing: Landing) -> DataFrame:
-    """Header drift of every selected file."""
-    return _both(landing, header_drift, drift_of_lines)
-
-
-def quality_of_lines(lines: DataFrame) -> DataFrame:
-    """:func:`file_quality` for large files read as lines."""
-    records, skipped = records_of_lines(lines)
-    headers = headers_of(records)
-    data = records.where(F.col("record_no") >= 1).join(headers, ["dataset", "file_name"])
-    width = F.size(fields(F.col("record"), F.col("delimiter")))
-    n = F.size("header")
-    counts = data.groupBy("dataset", "file_name").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(width < n, F.lit(1))).alias("short_records"),
-        F.count(F.when(width > n, F.lit(1))).alias("surplus_records"),
-    )
-    per_file = headers.select("dataset", "file_name").join(counts, ["dataset", "file_name"], "left").join(
-        skipped, ["dataset", "file_name"], "left"
-    )
-    zero = F.lit(0).cast(LongType())
-    return per_file.select(
-        "dataset",
-        "file_name",
-        F.coalesce("records", zero).alias("records"),
-        F.coalesce("short_records", zero).alias("short_records"),
-        F.coalesce("surplus_records", zero).alias("surplus_records"),
-        F.coalesce("blank_lines", zero).alias("blank_lines"),
+        F.coalesce(F.regexp_like(head, doubled), F.lit(False)).alias("doublequote"),
+        F.coalesce(skip, F.lit(False)).alias("skipinitialspace"),
     )
