@@ -380,6 +380,10 @@ def file_profile(files: DataFrame) -> DataFrame:
 SNIFF_SAMPLE = 16384
 
 
+def _counter(d: str):
+    return lambda line: count_of(line, d)
+
+
 def sniff_dialect(files: DataFrame, sample: int = SNIFF_SAMPLE) -> DataFrame:
     """Guess each file's dialect from its first ``sample`` characters.
 
@@ -396,36 +400,57 @@ def sniff_dialect(files: DataFrame, sample: int = SNIFF_SAMPLE) -> DataFrame:
     delimiters. ``skipinitialspace``: in the first line every delimiter is
     followed by a space.
     """
-    head = F.substring(F.regexp_replace(F.col("body"), "\r\n?", "\n"), 1, sample)
-    bare_lines = F.filter(F.split(F.regexp_replace(head, QUOTED, "Q"), "\n", -1), lambda x: x != "")
-    total = F.greatest(F.size(bare_lines), F.lit(1))
-
-    def consistency(d: str) -> Column:
-        counts = F.transform(bare_lines, lambda x: count_of(x, d))
-        modal = F.aggregate(
-            F.array_distinct(counts),
-            F.struct(F.lit(0).alias("lines"), F.lit(0).alias("count")),
-            lambda acc, c: F.when(
-                F.size(F.filter(counts, lambda y: y == c)) > acc.getField("lines"),
-                F.struct(F.size(F.filter(counts, lambda y: y == c)).alias("lines"), c.alias("count")),
-            ).otherwise(acc),
-        )
-        adjusted = (2 * modal.getField("lines") - F.size(bare_lines)) / total
+    # Each stage is its own column, so later stages refer to it instead of
+    # repeating its expression.
+    staged = files.select(
+        "file_name", F.substring(F.regexp_replace(F.col("body"), "\r\n?", "\n"), 1, sample).alias("__head")
+    ).withColumn(
+        "__lines", F.filter(F.split(F.regexp_replace("__head", QUOTED, "Q"), "\n", -1), lambda x: x != "")
+    )
+    for i, d in enumerate(DELIMITERS):
+        staged = staged.withColumn(f"__counts{i}", F.transform("__lines", _counter(d)))
+    def most_common(counts: Column) -> Column:
+        """The most frequent value of ``counts`` and how many lines have it."""
+
+        def keep_larger(acc: Column, c: Column) -> Column:
+            lines = F.size(F.filter(counts, lambda y: y == c))
+            return F.when(lines > acc.getField("lines"), F.struct(lines.alias("lines"), c.alias("count"))).otherwise(acc)
+
+        start = F.struct(F.lit(0).alias("lines"), F.lit(0).alias("count"))
+        return F.aggregate(F.array_distinct(counts), start, keep_larger)
+
+    for i in range(len(DELIMITERS)):
+        staged = staged.withColumn(f"__modal{i}", most_common(F.col(f"__counts{i}")))
+    total = F.greatest(F.size("__lines"), F.lit(1))
+
+    def score(i: int) -> Column:
+        modal = F.col(f"__modal{i}")
+        adjusted = (2 * modal.getField("lines") - F.size("__lines")) / total
         return F.when(modal.getField("count") > 0, adjusted).otherwise(F.lit(-1.0))
 
-    scored = F.array(
-        *[
-            F.struct(consistency(d).alias("score"), F.lit(-i).alias("rank"), F.lit(d).alias("delimiter"))
-            for i, d in enumerate(DELIMITERS)
-        ]
+    staged = staged.withColumn(
+        "__best",
+        F.array_max(
+            F.array(
+                *[
+                    F.struct(score(i).alias("score"), F.lit(-i).alias("rank"), F.lit(d).alias("delimiter"))
+                    for i, d in enumerate(DELIMITERS)
+                ]
+            )
+        ),
     )
-    best = F.array_max(scored)
+    head = F.col("__head")
+    best = F.col("__best")
     has_double = head.rlike('(^|[,\t; :|\n])"[^"\n]*"')
     has_single = head.rlike("(^|[,\t; :|\n])'[^'\n]*'")
     first_record = F.regexp_extract(head, f'^(?:{QUOTED}|[^"\n]++|")*+', 0)
-    delimiter = F.when(best.getField("score") >= 0.9, best.getField("delimiter")).when(
-        has_double | has_single, header_delimiter(first_record)
+    staged = staged.withColumn(
+        "delimiter",
+        F.when(best.getField("score") >= 0.9, best.getField("delimiter")).when(
+            has_double | has_single, header_delimiter(first_record)
+        ),
     )
+    delimiter = F.col("delimiter")
     quotechar = F.when(has_double, F.lit('"')).when(has_single, F.lit("'")).otherwise(F.lit('"'))
     rx = delimiter_regex(delimiter)
     doubled = F.concat(
@@ -439,9 +464,9 @@ def sniff_dialect(files: DataFrame, sample: int = SNIFF_SAMPLE) -> DataFrame:
         & (occurrences(first, delimiter) > 0)
         & (occurrences(first, delimiter) == occurrences(first, spaced))
     )
-    return files.select(
+    return staged.select(
         "file_name",
-        delimiter.alias("delimiter"),
+        "delimiter",
         quotechar.alias("quotechar"),
         F.coalesce(F.regexp_like(head, doubled), F.lit(False)).alias("doublequote"),
         F.coalesce(skip, F.lit(False)).alias("skipinitialspace"),
