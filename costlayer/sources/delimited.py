@@ -384,31 +384,92 @@ def _counter(d: str):
     return lambda line: count_of(line, d)
 
 
+# Quoted fields next to a delimiter, tried in this order until one matches:
+# delimiter-quoted-delimiter, line start-quoted-delimiter,
+# delimiter-quoted-line end, and a quoted field alone on a line. Groups:
+# (delimiter, space, quote) or the subset each pattern has.
+_QUOTE_PATTERNS = (
+    ("(?smUd)([^\\w\n\"'])( ?)([\"']).*?\\3\\1", {"delim": 1, "space": 2, "quote": 3}),
+    ("(?smUd)(?:^|\n)([\"']).*?\\1([^\\w\n\"'])( ?)", {"quote": 1, "delim": 2, "space": 3}),
+    ("(?smUd)([^\\w\n\"'])( ?)([\"']).*?\\3(?:$|\n)", {"delim": 1, "space": 2, "quote": 3}),
+    ("(?smUd)(?:^|\n)([\"']).*?\\1(?:$|\n)", {"quote": 1}),
+)
+
+
+def _most_frequent(values: Column) -> Column:
+    """The most frequent element, the first to appear among equals; NULL for an empty array."""
+
+    def keep_larger(acc: Column, v: Column) -> Column:
+        n = F.size(F.filter(values, lambda y: y == v))
+        return F.when(n > acc.getField("n"), F.struct(n.alias("n"), v.alias("value"))).otherwise(acc)
+
+    start = F.struct(F.lit(0).alias("n"), F.lit(None).cast("string").alias("value"))
+    return F.aggregate(F.array_distinct(values), start, keep_larger).getField("value")
+
+
+def _doubled(head: Column, delimiter: Column) -> Column:
+    """Some field holds three or more quotes between two delimiters (or line ends)."""
+    rx = F.coalesce(delimiter_regex(delimiter), F.lit(""))
+    pattern = F.concat(
+        F.lit("(?mUd)(("), rx, F.lit(')|^)\\W*"[^'), rx, F.lit('\\n]*"[^'), rx, F.lit('\\n]*"\\W*(('), rx, F.lit(")|$)")
+    )
+    return F.coalesce(F.regexp_like(head, pattern), F.lit(False))
+
+
 def sniff_dialect(files: DataFrame, sample: int = SNIFF_SAMPLE) -> DataFrame:
-    """Guess each file's dialect from its first ``sample`` characters.
-
-    The text is read with line ends normalised, as a text-mode reader sees
-    it. ``delimiter``: the candidate whose count per non-blank line (quoted
-    spans left out) is most consistent, that is, its most common count is
-    non-zero and that count's lines, less all other lines, make up at least
-    90% of the lines. Ties go in preference order (comma, tab, semicolon,
-    space, colon, pipe). When no candidate is that consistent, it is the
-    header's delimiter if the sample has quoted fields, else NULL: the
-    delimiter cannot be determined. ``quotechar``: ``"`` when double-quoted
-    fields occur, ``'`` when only single-quoted ones do, else ``"``.
-    ``doublequote``: some field holds three or more quotes between two
-    delimiters. ``skipinitialspace``: in the first line every delimiter is
-    followed by a space.
+    """Guess each file's dialect from its first ``sample`` characters, read with line ends normalised.
+
+    First from quoted fields: the patterns of :data:`_QUOTE_PATTERNS` are
+    tried in order, and the first that matches gives the quote character (the
+    most frequent), the delimiter (the most frequent candidate next to a
+    quoted field) and ``skipinitialspace`` (every such delimiter is followed
+    by a space). Without a delimiter from quoted fields, the delimiter is the
+    candidate whose count per non-blank line is most consistent: its most
+    common count is non-zero and that count's lines, less all other lines,
+    make up at least 90% of the lines; ties go in preference order (comma,
+    tab, semicolon, space, colon, pipe), and NULL means it cannot be
+    determined. ``skipinitialspace`` then says whether every delimiter of the
+    first line is followed by a space. ``doublequote``: quoted fields were
+    found and one holds three or more quotes between two delimiters.
+    ``quotechar`` is ``"`` when no quoted field is found.
     """
     # Each stage is its own column, so later stages refer to it instead of
     # repeating its expression.
     staged = files.select(
         "file_name", F.substring(F.regexp_replace(F.col("body"), "\r\n?", "\n"), 1, sample).alias("__head")
-    ).withColumn(
-        "__lines", F.filter(F.split(F.regexp_replace("__head", QUOTED, "Q"), "\n", -1), lambda x: x != "")
+    )
+    head = F.col("__head")
+    allowed = F.array(*[F.lit(d) for d in DELIMITERS])
+    for n, (pattern, groups) in enumerate(_QUOTE_PATTERNS):
+        staged = staged.withColumn(f"__q{n}", F.regexp_extract_all(head, F.lit(pattern), groups["quote"]))
+        for name in ("delim", "space"):
+            if name in groups:
+                staged = staged.withColumn(f"__{name}{n}", F.regexp_extract_all(head, F.lit(pattern), groups[name]))
+            else:
+                staged = staged.withColumn(f"__{name}{n}", F.array().cast("array<string>"))
+    chosen = None
+    for n in range(len(_QUOTE_PATTERNS)):
+        cond = F.size(f"__q{n}") > 0
+        picked = F.struct(
+            F.col(f"__q{n}").alias("quotes"), F.col(f"__delim{n}").alias("delims"), F.col(f"__space{n}").alias("spaces")
+        )
+        chosen = F.when(cond, picked) if chosen is None else chosen.when(cond, picked)
+    empty = F.array().cast("array<string>")
+    staged = staged.withColumn(
+        "__quoted", F.coalesce(chosen, F.struct(empty.alias("quotes"), empty.alias("delims"), empty.alias("spaces")))
+    )
+    quoted = F.col("__quoted")
+    staged = (
+        staged.withColumn("__quote_char", _most_frequent(quoted.getField("quotes")))
+        .withColumn("__quoted_delims", F.filter(quoted.getField("delims"), lambda d: F.array_contains(allowed, d)))
+        .withColumn("__quoted_delim", _most_frequent(F.col("__quoted_delims")))
+        .withColumn(
+            "__lines", F.filter(F.split(F.regexp_replace(head, QUOTED, "Q"), "\n", -1), lambda x: x != "")
+        )
     )
     for i, d in enumerate(DELIMITERS):
         staged = staged.withColumn(f"__counts{i}", F.transform("__lines", _counter(d)))
+
     def most_common(counts: Column) -> Column:
         """The most frequent value of ``counts`` and how many lines have it."""
 
@@ -439,36 +500,28 @@ def sniff_dialect(files: DataFrame, sample: int = SNIFF_SAMPLE) -> DataFrame:
             )
         ),
     )
-    head = F.col("__head")
     best = F.col("__best")
-    has_double = head.rlike('(^|[,\t; :|\n])"[^"\n]*"')
-    has_single = head.rlike("(^|[,\t; :|\n])'[^'\n]*'")
-    first_record = F.regexp_extract(head, f'^(?:{QUOTED}|[^"\n]++|")*+', 0)
-    staged = staged.withColumn(
-        "delimiter",
-        F.when(best.getField("score") >= 0.9, best.getField("delimiter")).when(
-            has_double | has_single, header_delimiter(first_record)
-        ),
-    )
+    by_lines = F.when(best.getField("score") >= 0.9, best.getField("delimiter"))
+    staged = staged.withColumn("delimiter", F.coalesce(F.col("__quoted_delim"), by_lines))
     delimiter = F.col("delimiter")
-    quotechar = F.when(has_double, F.lit('"')).when(has_single, F.lit("'")).otherwise(F.lit('"'))
-    rx = delimiter_regex(delimiter)
-    doubled = F.concat(
-        F.lit("(?mUd)(("), rx, F.lit(')|^)\\W*"[^'), rx, F.lit('\\n]*"[^'), rx, F.lit('\\n]*"\\W*(('), rx, F.lit(")|$)")
-    )
     first = F.regexp_extract(head, "^[^\n]*", 0)
     spaced = F.concat(delimiter, F.lit(" "))
-    skip = (
-        delimiter.isNotNull()
-        & (delimiter != " ")
-        & (occurrences(first, delimiter) > 0)
-        & (occurrences(first, delimiter) == occurrences(first, spaced))
+    by_first_line = (
+        (occurrences(first, delimiter) > 0) & (occurrences(first, delimiter) == occurrences(first, spaced))
+    )
+    next_to_quotes = F.size(F.filter("__quoted_delims", lambda d: d == F.col("__quoted_delim")))
+    spaces = F.size(F.filter(quoted.getField("spaces"), lambda x: x != ""))
+    skip = F.when(F.col("__quoted_delim").isNotNull(), next_to_quotes == spaces).otherwise(
+        delimiter.isNotNull() & by_first_line
     )
+    doublequote = F.when(
+        F.col("__quote_char").isNotNull(), _doubled(head, F.col("__quoted_delim"))
+    ).otherwise(F.lit(False))
     return staged.select(
         "file_name",
         "delimiter",
-        quotechar.alias("quotechar"),
-        F.coalesce(F.regexp_like(head, doubled), F.lit(False)).alias("doublequote"),
+        F.coalesce(F.col("__quote_char"), F.lit('"')).alias("quotechar"),
+        doublequote.alias("doublequote"),
         F.coalesce(skip, F.lit(False)).alias("skipinitialspace"),
     )
 

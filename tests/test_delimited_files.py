@@ -240,3 +240,16 @@ def test_both_paths_agree_on_landed_files(spark, small_dir):
         lines = outputs("lines")
     assert whole == lines
     assert len(whole[0]) > 0
+
+
+def test_sniffed_dialect_matches_text_mode_sniffer(spark, small_dir):
+    rows = spark.read.parquet(f"{small_dir}/landed_files.parquet").collect()
+    guessed = {r.file_name: tuple(r)[1:] for r in delimited.sniff_dialect(spark.createDataFrame(rows)).collect()}
+    for row in rows:
+        sample = io.StringIO(row.body, newline=None).read(16384)
+        try:
+            d = csv.Sniffer().sniff(sample, ",\t; :|")
+        except csv.Error:
+            assert guessed[row.file_name][0] is None
+            continue
+        assert guessed[row.file_name] == (d.delimiter, d.quotechar, d.doublequote, bool(d.skipinitialspace))
