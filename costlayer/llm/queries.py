@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlayer.llm import simhash
+from costlayer.llm import decontamination, mixing, quality_rules, sharding, simhash
 from costlayer.llm.tables import read, saved
+from costlayer.session import new_run_dir
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,3 +16,27 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     prints = saved(simhash.with_fingerprints(docs).select("doc_id", "fingerprint"), "simhash")
     found = simhash.near_duplicates(prints)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and the words that match."""
+    return decontamination.contaminated(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents repeated so that large sources weigh less and small ones more, in random order."""
+    return mixing.mixed(read(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the counts that the quality rules look at and whether it is kept."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    counted = saved(quality_rules.with_counts(docs).drop("text"), "quality")
+    first = ["doc_id", *quality_rules.COUNTS, "base_failed", "kept", "p_good"]
+    return quality_rules.judged(counted).select(*first)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the shard that it was written to and the bytes of its text, read from the shards."""
+    written = sharding.write_shards(read(spark, data_dir, "documents"), new_run_dir(spark, "shards"))
+    return written.select("doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
