@@ -8,9 +8,13 @@ same value twice, the document must have one value there too.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costlayer.llm.tables import saved
+
 WINDOW_WORDS = 8
 #: Words in aligned matching windows that prove a copy; for a shorter item, all its words.
 MATCH_WORDS = 13
@@ -29,45 +33,50 @@ SLOTS = (
     (r"(?<![\p{L}\p{N}])[-+$€£]?\p{N}++(?:[.,:/]\p{N}++)*+%?(?!\p{L})", NUMBER),
     (rf"(?<={NUMBER}\s)(?i:{UNITS})(?![\p{{L}}\p{{N}}])", UNIT),
 )
+#: Marks after the last letter or digit of a word.
+ENDS = r"(?<=[\p{L}\p{N}\ue000-\ue002])[^\p{L}\p{N}\s\ue000-\ue002]++(?!\S)"
 
 
 def _words(text: Column) -> Column:
     return F.split(F.btrim(text, F.lit(SPACES)), r"[\x20\x09-\x0D]+")
 
 
-def _windows(texts: DataFrame, keys: list[str], sizes: list[int]) -> DataFrame:
-    """``keys``, ``at``, ``size``, ``hash`` and ``slots`` of every window of ``sizes`` words in ``text``.
+def _templates(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys``, the hash of every template word, and the ``raw`` words and slot ``values`` (both null if no slot).
 
-    Case and the marks that end a word don't matter. ``slots`` holds the values
-    behind the placeholders and is null if there are none. A window with more
-    slots than other words is hashed as it stands, since its template would
-    match nearly anything.
+    Case and the marks that end a word don't matter. ``values`` has the word
+    behind each placeholder and null elsewhere.
     """
     template = F.col("text")
     for pattern, placeholder in SLOTS:
         template = F.regexp_replace(template, pattern, placeholder)
-    ends = r"(?<=[\p{L}\p{N}\ue000-\ue002])[^\p{L}\p{N}\s\ue000-\ue002]++(?!\S)"
-    plain = [F.regexp_replace(F.lower(x), ends, "").alias(name) for x, name in ((F.col("text"), "text"), (template, "template"))]
-    rows = texts.select(*keys, *plain)
-    rows = rows.select(*keys, _words(F.col("text")).alias("raw"), _words(F.col("template")).alias("words"), F.col("template").rlike(PLACEHOLDER).alias("open"))
-    values = F.transform("words", lambda w, i: F.when(w.rlike(PLACEHOLDER), F.get("raw", i)))
-    rows = rows.select(*keys, "raw", F.transform("words", lambda w: F.xxhash64(w)).alias("h"), F.when(F.col("open"), values).alias("values"))
+    rows = texts.select(*keys, "text", F.regexp_replace(F.lower(template), ENDS, "").alias("template"))
+    raw = F.when(F.col("template").rlike(PLACEHOLDER), _words(F.regexp_replace(F.lower("text"), ENDS, "")))
+    rows = rows.select(*keys, _words(F.col("template")).alias("words"), raw.alias("raw"))
+    values = F.when(F.col("raw").isNotNull(), F.transform("words", lambda w, i: F.when(w.rlike(PLACEHOLDER), F.get("raw", i))))
+    return rows.select(*keys, F.transform("words", lambda w: F.xxhash64(w)).alias("h"), "raw", values.alias("values"))
+
 
-    def windows(size: int) -> Column:
-        starts = F.slice("h", F.lit(1), F.greatest(F.size("h") - (size - 1), F.lit(0)))
-        hashes = F.transform(starts, lambda _, i: F.xxhash64(*(F.get("h", i + k) for k in range(size))))
+def _windows(templates: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """``keys``, ``size``, ``hash`` and ``at`` of every window of ``size`` words.
+
+    A window with more slots than other words is hashed as it stands, since its
+    template would match nearly anything.
+    """
 
-        def own(h: Column, i: Column) -> Column:
-            filled = F.size(F.filter(F.slice("values", i + 1, size), lambda v: v.isNotNull()))
-            return F.when(filled * 2 > size, F.xxhash64(F.slice("raw", i + 1, size))).otherwise(h)
+    def words(column: str, start: Column) -> list[Column]:
+        return [F.get(column, start + k) for k in range(size)]
 
-        return F.struct(F.lit(size).alias("size"), F.when(F.col("values").isNull(), hashes).otherwise(F.transform(hashes, own)).alias("hashes"))
+    def open_window(h: Column, i: Column) -> Column:
+        filled = sum((v.isNotNull().cast("int") for v in words("values", i)), F.lit(0))
+        return F.when(filled * 2 > size, F.xxhash64(*words("raw", i))).otherwise(h)
 
-    # the outer forms keep Spark from testing the arrays for emptiness first, which would build them once more for every word
-    rows = rows.select(*keys, "values", F.explode_outer(F.array(*map(windows, sizes))).alias("w"))
-    rows = rows.select(*keys, "values", "w.size", F.posexplode_outer("w.hashes").alias("at", "hash"))
-    slots = F.slice("values", F.col("at") + 1, F.col("size"))
-    return rows.select(*keys, "at", "size", "hash", F.when(F.exists(slots, lambda v: v.isNotNull()), slots).alias("slots"))
+    starts = F.slice("h", F.lit(1), F.greatest(F.size("h") - (size - 1), F.lit(0)))
+    hashes = F.transform(starts, lambda _, i: F.xxhash64(*words("h", i)))
+    rows = templates.select(*keys, "raw", "values", hashes.alias("hashes"))
+    rows = rows.select(*keys, F.when(F.col("values").isNull(), F.col("hashes")).otherwise(F.transform("hashes", open_window)).alias("hashes"))
+    # the outer form keeps Spark from testing the array for emptiness first, which would build it once more for every word
+    return rows.select(*keys, F.lit(size).alias("size"), F.posexplode_outer("hashes").alias("at", "hash"))
 
 
 def contaminated(
@@ -89,19 +98,33 @@ def contaminated(
     filled = F.btrim("text", F.lit(SPACES)) != ""
     items = benchmark.where(filled).groupBy(F.array_join(_words(F.lower("text")), " ").alias("same"))
     items = items.agg(F.min("item_id").alias("item_id"), F.min("text").alias("text")).withColumn("item_words", F.size(_words(F.col("text"))))
-    sizes = [r.size for r in items.select(F.least("item_words", F.lit(window_words)).alias("size")).distinct().collect()]
-    wanted = _windows(items, ["item_id", "item_words"], sorted(sizes) or [window_words])
-    wanted = wanted.where(F.col("size") == F.least("item_words", F.lit(window_words))).withColumnsRenamed({"at": "item_at", "slots": "item_slots"})
+    size = F.least("item_words", F.lit(window_words))
+    sizes = sorted(r.size for r in items.select(size.alias("size")).distinct().collect()) or [window_words]
+    items = _templates(items, ["item_id", "item_words"])
+    wanted = reduce(DataFrame.union, (_windows(items.where(size == n), ["item_id", "item_words"], n) for n in sizes)).withColumnRenamed("at", "item_at")
     if wanted.count() <= broadcast_windows:
         wanted = F.broadcast(wanted)
-    found = _windows(docs.where(filled).select(*keys, "text"), keys, sorted(sizes) or [window_words]).join(wanted, ["hash", "size"])
+    docs = docs.where(filled).select(F.struct(*keys).alias("doc"), "text")
+    found = reduce(DataFrame.union, (_windows(_templates(docs, ["doc"]), ["doc"], n) for n in sizes)).join(wanted, ["hash", "size"])
 
-    # windows that match at the same distance from each other belong to one copy; an item's length bounds each list
-    pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc")), lambda p: p["item"].isNotNull())
-    copies = found.groupBy(*keys, "item_id", "item_words", "size", (F.col("at") - F.col("item_at")).alias("shift"))
-    copies = copies.agg(F.sort_array(F.collect_set("item_at")).alias("starts"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+    # windows that match at the same distance from each other belong to one copy; the item's length bounds their number
+    copies = found.groupBy("doc", "item_id", "item_words", "size", (F.col("at") - F.col("item_at")).alias("shift"))
+    copies = copies.agg(F.sort_array(F.collect_set("item_at")).alias("starts"))
     covered = F.transform("starts", lambda at, i: F.least("size", F.coalesce(F.get("starts", i + 1) - at, "size")))
-    one_value_each = F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))) == F.size("pairs")
-    copies = copies.where(one_value_each).withColumn("matched_words", F.aggregate(covered, F.lit(0), lambda a, b: a + b))
-    proved = copies.where(F.col("matched_words") >= F.least("item_words", F.lit(match_words)))
-    return proved.groupBy(*keys, "item_id").agg(F.max("matched_words").alias("matched_words"), F.max("item_words").alias("item_words"))
+    copies = copies.withColumn("matched_words", F.aggregate(covered, F.lit(0), lambda a, b: a + b))
+    copies = saved(copies.where(F.col("matched_words") >= F.least("item_words", F.lit(match_words))), "decontamination")
+
+    # only now look up what fills the slots, in the few documents that have a copy
+    item_values = items.where("values is not null").select("item_id", F.col("values").alias("item_values"))
+    copies = copies.join(item_values, "item_id", "left")
+    closed = copies.where("item_values is null")
+    copied = docs.join(copies.where("item_values is not null").select("doc").distinct(), "doc", "left_semi")
+    slotted = copies.join(_templates(copied, ["doc"]).select("doc", "values"), "doc")
+    inside = F.filter(
+        F.sequence(F.lit(0), F.col("item_words") - 1),
+        lambda p: F.get("item_values", p).isNotNull() & F.exists("starts", lambda at: (at <= p) & (p < at + F.col("size"))),
+    )
+    pairs = F.array_distinct(F.transform(inside, lambda p: F.struct(F.get("item_values", p).alias("item"), F.get("values", p + F.col("shift")).alias("doc"))))
+    slotted = slotted.withColumn("pairs", pairs).where(F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))) == F.size("pairs"))
+    proved = closed.select("doc", "item_id", "matched_words", "item_words").union(slotted.select("doc", "item_id", "matched_words", "item_words"))
+    return proved.groupBy("doc", "item_id").agg(F.max("matched_words").alias("matched_words"), F.max("item_words").alias("item_words")).select("doc.*", "item_id", "matched_words", "item_words")
