@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlayer.llm import decontamination, mixing, quality_rules, sharding, simhash
+from costlayer.llm import decontamination, language, mixing, quality_model, quality_rules, sharding, simhash, token_files
+from costlayer.llm.splits import held_out
 from costlayer.llm.tables import read, saved
 from costlayer.session import new_run_dir
 
@@ -18,6 +21,18 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def tokenizer_file() -> str:
+    """The tokenizer that the jobs encode with, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents' token ids to ORC files; per document its place, length and checksum, read from them."""
+    path = new_run_dir(spark, "token-ids")
+    token_files.write_tokens(read(spark, data_dir, "documents"), path, tokenizer_file())
+    return token_files.with_checksums(token_files.read_tokens(spark, path))
+
+
 def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and the words that match."""
     return decontamination.contaminated(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
@@ -28,6 +43,20 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mixed(read(spark, data_dir, "documents"))
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    found = language.identified(docs, language.learned_texts(docs))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, fitted to labels of three quarters of them."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = quality_model.scored(docs, quality_model.fitted(docs, read(spark, data_dir, "labels")))
+    return found.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the counts that the quality rules look at and whether it is kept."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
