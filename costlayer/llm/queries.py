@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlayer.llm import decontamination, language, mixing, quality_model, quality_rules, sharding, simhash, token_files
+from costlayer.llm import decontamination, html_text, language, mixing, quality_model, quality_rules, sharding, simhash, token_files
 from costlayer.llm.splits import held_out
 from costlayer.llm.tables import read, saved
 from costlayer.session import new_run_dir
@@ -69,3 +69,8 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the shard that it was written to and the bytes of its text, read from the shards."""
     written = sharding.write_shards(read(spark, data_dir, "documents"), new_run_dir(spark, "shards"))
     return written.select("doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extracted(read(spark, data_dir, "pages"))
