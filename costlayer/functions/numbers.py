@@ -18,10 +18,10 @@ MONEY = DecimalType(28, 9)
 TOTAL = DecimalType(38, 9)
 
 # Valid integer text: an optional sign, then ASCII digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Valid decimal text: an optional sign, ASCII digits with at most one point
 # and at least one digit, nothing else.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def is_valid_integer(text: Column) -> Column:

@@ -428,7 +428,7 @@ def landed_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file's guessed dialect from its first 16,384 characters."""
-    return delimited.sniff_dialect(landed_files(spark, data_dir))
+    return delimited.dialects(landed_files(spark, data_dir))
 
 
 # ---------------------------------------------------------------- landing folders

@@ -2,25 +2,30 @@
 
 Every landed file is one row ``(dataset, file_name, body)``. The file text is
 normalised (a leading byte-order mark dropped, CR LF and lone CR turned into
-LF, also inside quotes), then cut into records by one regular expression
-that treats double-quoted spans as opaque, so a quoted value may span lines
-and blank lines outside quotes fall away. The first record is the header;
-its delimiter is whichever of comma, tab, semicolon, space, colon and pipe
-occurs most often outside quotes (ties in that order). Each record is then
-split into fields with a pattern built from that delimiter.
+LF, also inside quotes). The first line that isn't blank gives the delimiter:
+whichever of comma, tab, semicolon, space, colon and pipe occurs most often
+outside quotes (ties in that order). With it the text is cut into records and
+fields. A quote opens a value only at the start of a field, where the value may
+span lines; elsewhere, as in ``19" wheel``, it is text like any other, and so is
+what follows a closing quote. Blank lines outside quotes fall away.
 
 For a file up to one split this is JVM-side expression work on one row per
 file, with no Python parser and no shuffle. A larger file is read as lines
-in ordinary splits, and its records are rebuilt from quote parity carried
-across splits (:func:`records_of_lines`), so no task holds a whole large
+in ordinary splits, and its records are rebuilt from how each line leaves a
+quoted value open, carried across splits (:func:`records_of_lines`), so no task holds a whole large
 file. Both paths give the same envelopes, record numbers and counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+import itertools
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -36,8 +41,8 @@ _DELIMITER_REGEX = {",": ",", "\t": "\\t", ";": ";", " ": " ", ":": ":", "|": "\
 BOM = "\ufeff"
 # A double-quoted span: a quote, then runs of non-quotes or doubled quotes, then a quote.
 QUOTED = '"(?:[^"]++|"")*+"'
-# One record: quoted spans, runs without quote or line feed, or a stray quote.
-RECORD = f'(?:{QUOTED}|[^"\\n]++|")++'
+# The same without its closing quote: what an open value holds.
+OPEN = '"(?:[^"]++|"")*+'
 
 FILE_SCHEMA = StructType(
     [
@@ -92,13 +97,18 @@ def list_landing(spark: SparkSession, folder: str, specs: Sequence[DatasetSpec]
     return out
 
 
+def _literal(paths: list[str]) -> list[str]:
+    """Paths for a reader that takes them for patterns."""
+    return [re.sub(r"([\[\]{}*?\\])", r"\\\1", p) for p in paths]
+
+
 def read_landing_files(spark: SparkSession, paths_by_dataset: dict[str, list[str]]) -> DataFrame:
     """Whole files, one row each: ``dataset, file_name, body``."""
     parts = []
     for dataset, paths in paths_by_dataset.items():
         if not paths:
             continue
-        files = spark.read.text(paths, wholetext=True)
+        files = spark.read.text(_literal(paths), wholetext=True)
         parts.append(
             files.select(
                 F.lit(dataset).alias("dataset"),
@@ -149,9 +159,18 @@ def normalized(body: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(body, f"^{BOM}", ""), "\r\n?", "\n")
 
 
-def records(text: Column) -> Column:
+def _pattern(delimiter: Column, template: str) -> Column:
+    """``template`` with every ``~`` replaced by the delimiter, for use inside and outside a character class."""
+    return F.replace(F.lit(template), F.lit("~"), F.coalesce(delimiter_regex(delimiter), F.lit("\\x00")))
+
+
+def first_line_with_text(text: Column) -> Column:
+    return F.regexp_extract(text, "[^\n]+", 0)
+
+
+def records(text: Column, delimiter: Column) -> Column:
     """The records of normalised text, header first; blank lines outside quotes are skipped."""
-    return F.regexp_extract_all(text, F.lit(RECORD), 0)
+    return F.regexp_extract_all(text, _pattern(delimiter, f'(?:(?<![^~\n]){OPEN}"?+|[^"\n]++|")++'), 0)
 
 
 def outside_quotes(text: Column) -> Column:
@@ -159,11 +178,6 @@ def outside_quotes(text: Column) -> Column:
     return F.regexp_replace(text, QUOTED, "")
 
 
-def occurrences(text: Column, needle: Column) -> Column:
-    """How often ``needle`` (non-empty) occurs in ``text``."""
-    return (F.length(text) - F.length(F.replace(text, needle, F.lit("")))) / F.length(needle)
-
-
 def count_of(text: Column, char: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
 
@@ -191,26 +205,16 @@ def delimiter_regex(delimiter: Column) -> Column:
     return out
 
 
-def field_pattern(delimiter: Column) -> Column:
-    """A pattern whose matches are the fields of a record, quoted or not.
-
-    With no delimiter the whole record is one field.
-    """
-    rx = delimiter_regex(delimiter)
-    split = F.concat(F.lit("(?<=^|"), rx, F.lit(f")({QUOTED}|[^"), rx, F.lit("]*+)"))
-    return F.coalesce(split, F.lit(f"^({QUOTED}|[\\s\\S]*+)"))
-
-
 def unquote(value: Column) -> Column:
-    """Drop surrounding double quotes and read a doubled quote as one."""
-    quoted = value.startswith('"') & value.endswith('"') & (F.length(value) >= 2)
-    inner = F.replace(F.substring(value, F.lit(2), F.length(value) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(value)
+    """Drop the quotes around a value, read a doubled quote in it as one, and keep what follows it."""
+    inner = F.regexp_extract(value, OPEN, 0)
+    rest = F.substring(value, F.length(inner) + 2, F.length(value))
+    return F.when(value.startswith('"'), F.concat(F.replace(F.substring(inner, F.lit(2), F.length(inner)), F.lit('""'), F.lit('"')), rest)).otherwise(value)
 
 
 def fields(record: Column, delimiter: Column) -> Column:
     """The unquoted fields of one record."""
-    return F.transform(F.regexp_extract_all(record, field_pattern(delimiter), 1), unquote)
+    return F.transform(F.regexp_extract_all(record, _pattern(delimiter, f'(?<![^~])({OPEN}"?+[^~]*+|[^~]*+)'), 1), unquote)
 
 
 # ---------------------------------------------------------------- parsed files
@@ -226,10 +230,11 @@ def parse_files(files: DataFrame, delimiter: str | None = None) -> DataFrame:
     """
     if delimiter is not None and delimiter not in DELIMITERS:
         raise ValueError(f"delimiter must be one of {DELIMITERS!r}, not {delimiter!r}")
-    chosen = F.lit(delimiter) if delimiter is not None else header_delimiter(F.col("__head"))
+    chosen = F.lit(delimiter) if delimiter is not None else header_delimiter(first_line_with_text(F.col("__text")))
     text = normalized(F.col("body"))
-    recs = records(F.col("__text"))
-    lines = F.split(F.regexp_replace(F.col("__text"), QUOTED, "Q"), "\n", -1)
+    recs = records(F.col("__text"), F.col("delimiter"))
+    quoted = _pattern(F.col("delimiter"), f'(?<![^~\n]){OPEN}"?+')
+    lines = F.split(F.regexp_replace(F.col("__text"), quoted, F.lit("Q")), "\n", -1)
     blank = (
         F.size(F.filter(lines, lambda x: x == ""))
         - F.when(F.col("__text").endswith("\n"), 1).otherwise(0)
@@ -237,9 +242,9 @@ def parse_files(files: DataFrame, delimiter: str | None = None) -> DataFrame:
     )
     return (
         files.withColumn("__text", text)
+        .withColumn("delimiter", chosen)
         .withColumn("__records", recs)
         .withColumn("__head", F.try_element_at(F.col("__records"), F.lit(1)))
-        .withColumn("delimiter", chosen)
         .withColumn("header", F.when(F.col("__head").isNotNull(), fields(F.col("__head"), F.col("delimiter"))))
         .withColumn("rows", F.slice(F.col("__records"), 2, F.greatest(F.size("__records") - 1, F.lit(0))))
         .withColumn("blank_lines", blank.cast(LongType()))
@@ -376,154 +381,46 @@ def file_profile(files: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- dialect guess
 
-# Characters sampled from the start of each file when guessing its dialect.
-SNIFF_SAMPLE = 16384
-
+# Characters read from the start of each file when guessing its dialect.
+DIALECT_SAMPLE = 16384
+DIALECT_SCHEMA = "file_name string, delimiter string, quotechar string, doublequote boolean, skipinitialspace boolean"
 
-def _counter(d: str):
-    return lambda line: count_of(line, d)
 
+def guess_dialect(text: str) -> tuple[str | None, str, bool, bool]:
+    """The delimiter, quote character, doubled quotes and skipped initial spaces of a text.
 
-# Quoted fields next to a delimiter, tried in this order until one matches:
-# delimiter-quoted-delimiter, line start-quoted-delimiter,
-# delimiter-quoted-line end, and a quoted field alone on a line. Groups:
-# (delimiter, space, quote) or the subset each pattern has.
-_QUOTE_PATTERNS = (
-    ("(?smUd)([^\\w\n\"'])( ?)([\"']).*?\\3\\1", {"delim": 1, "space": 2, "quote": 3}),
-    ("(?smUd)(?:^|\n)([\"']).*?\\1([^\\w\n\"'])( ?)", {"quote": 1, "delim": 2, "space": 3}),
-    ("(?smUd)([^\\w\n\"'])( ?)([\"']).*?\\3(?:$|\n)", {"delim": 1, "space": 2, "quote": 3}),
-    ("(?smUd)(?:^|\n)([\"']).*?\\1(?:$|\n)", {"quote": 1}),
-)
+    The text is read in every candidate dialect. The best one gives the most
+    records as wide as the header, then the most header names, then names free
+    of quotes, spaces and delimiters at their ends. There is no delimiter if none parts the header.
+    """
+    best = None
+    for delimiter, quote, skip in itertools.product(DELIMITERS, "\"'", (False, True)):
+        if delimiter == " " and skip:
+            continue
+        rows = [r for r in csv.reader(io.StringIO(text), delimiter=delimiter, quotechar=quote, skipinitialspace=skip) if r]
+        if not rows or len(rows[0]) < 2:
+            continue
+        whole = rows[:-1] if len(text) >= DIALECT_SAMPLE and len(rows) > 2 else rows
+        alike = sum(len(r) == len(rows[0]) for r in whole) / len(whole)
+        clean = sum(name == name.strip(" \"'" + "".join(DELIMITERS)) for name in rows[0])
+        rank = (round(alike, 1), len(rows[0]), clean, not skip)
+        if best is None or rank > best[0]:
+            best = rank, delimiter, quote, any(quote in value for r in rows for value in r if f"{quote}{quote}" in text), skip
+    return best[1:] if best else (None, '"', False, False)
 
 
-def _most_frequent(values: Column) -> Column:
-    """The most frequent element, the first to appear among equals; NULL for an empty array."""
+def dialects(files: DataFrame) -> DataFrame:
+    """Each file's dialect, guessed from its start (``file_name``, ``body``) with line ends normalised."""
 
-    def keep_larger(acc: Column, v: Column) -> Column:
-        n = F.size(F.filter(values, lambda y: y == v))
-        return F.when(n > acc.getField("n"), F.struct(n.alias("n"), v.alias("value"))).otherwise(acc)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(max(csv.field_size_limit(), DIALECT_SAMPLE))
+        for batch in batches:
+            found = [guess_dialect(start.as_py() or "") for start in batch.column(1)]
+            columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.bool_(), pa.bool_()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["file_name", "delimiter", "quotechar", "doublequote", "skipinitialspace"])
 
-    start = F.struct(F.lit(0).alias("n"), F.lit(None).cast("string").alias("value"))
-    return F.aggregate(F.array_distinct(values), start, keep_larger).getField("value")
-
-
-def _doubled(head: Column, delimiter: Column) -> Column:
-    """Some field holds three or more quotes between two delimiters (or line ends)."""
-    rx = F.coalesce(delimiter_regex(delimiter), F.lit(""))
-    pattern = F.concat(
-        F.lit("(?mUd)(("), rx, F.lit(')|^)\\W*"[^'), rx, F.lit('\\n]*"[^'), rx, F.lit('\\n]*"\\W*(('), rx, F.lit(")|$)")
-    )
-    return F.coalesce(F.regexp_like(head, pattern), F.lit(False))
-
-
-def sniff_dialect(files: DataFrame, sample: int = SNIFF_SAMPLE) -> DataFrame:
-    """Guess each file's dialect from its first ``sample`` characters, read with line ends normalised.
-
-    First from quoted fields: the patterns of :data:`_QUOTE_PATTERNS` are
-    tried in order, and the first that matches gives the quote character (the
-    most frequent), the delimiter (the most frequent candidate next to a
-    quoted field) and ``skipinitialspace`` (every such delimiter is followed
-    by a space). Without a delimiter from quoted fields, the delimiter is the
-    candidate whose count per non-blank line is most consistent: its most
-    common count is non-zero and that count's lines, less all other lines,
-    make up at least 90% of the lines; ties go in preference order (comma,
-    tab, semicolon, space, colon, pipe), and NULL means it cannot be
-    determined. ``skipinitialspace`` then says whether every delimiter of the
-    first line is followed by a space. ``doublequote``: quoted fields were
-    found and one holds three or more quotes between two delimiters.
-    ``quotechar`` is ``"`` when no quoted field is found.
-    """
-    # Each stage is its own column, so later stages refer to it instead of
-    # repeating its expression.
-    staged = files.select(
-        "file_name", F.substring(F.regexp_replace(F.col("body"), "\r\n?", "\n"), 1, sample).alias("__head")
-    )
-    head = F.col("__head")
-    allowed = F.array(*[F.lit(d) for d in DELIMITERS])
-    for n, (pattern, groups) in enumerate(_QUOTE_PATTERNS):
-        staged = staged.withColumn(f"__q{n}", F.regexp_extract_all(head, F.lit(pattern), groups["quote"]))
-        for name in ("delim", "space"):
-            if name in groups:
-                staged = staged.withColumn(f"__{name}{n}", F.regexp_extract_all(head, F.lit(pattern), groups[name]))
-            else:
-                staged = staged.withColumn(f"__{name}{n}", F.array().cast("array<string>"))
-    chosen = None
-    for n in range(len(_QUOTE_PATTERNS)):
-        cond = F.size(f"__q{n}") > 0
-        picked = F.struct(
-            F.col(f"__q{n}").alias("quotes"), F.col(f"__delim{n}").alias("delims"), F.col(f"__space{n}").alias("spaces")
-        )
-        chosen = F.when(cond, picked) if chosen is None else chosen.when(cond, picked)
-    empty = F.array().cast("array<string>")
-    staged = staged.withColumn(
-        "__quoted", F.coalesce(chosen, F.struct(empty.alias("quotes"), empty.alias("delims"), empty.alias("spaces")))
-    )
-    quoted = F.col("__quoted")
-    staged = (
-        staged.withColumn("__quote_char", _most_frequent(quoted.getField("quotes")))
-        .withColumn("__quoted_delims", F.filter(quoted.getField("delims"), lambda d: F.array_contains(allowed, d)))
-        .withColumn("__quoted_delim", _most_frequent(F.col("__quoted_delims")))
-        .withColumn(
-            "__lines", F.filter(F.split(F.regexp_replace(head, QUOTED, "Q"), "\n", -1), lambda x: x != "")
-        )
-    )
-    for i, d in enumerate(DELIMITERS):
-        staged = staged.withColumn(f"__counts{i}", F.transform("__lines", _counter(d)))
-
-    def most_common(counts: Column) -> Column:
-        """The most frequent value of ``counts`` and how many lines have it."""
-
-        def keep_larger(acc: Column, c: Column) -> Column:
-            lines = F.size(F.filter(counts, lambda y: y == c))
-            return F.when(lines > acc.getField("lines"), F.struct(lines.alias("lines"), c.alias("count"))).otherwise(acc)
-
-        start = F.struct(F.lit(0).alias("lines"), F.lit(0).alias("count"))
-        return F.aggregate(F.array_distinct(counts), start, keep_larger)
-
-    for i in range(len(DELIMITERS)):
-        staged = staged.withColumn(f"__modal{i}", most_common(F.col(f"__counts{i}")))
-    total = F.greatest(F.size("__lines"), F.lit(1))
-
-    def score(i: int) -> Column:
-        modal = F.col(f"__modal{i}")
-        adjusted = (2 * modal.getField("lines") - F.size("__lines")) / total
-        return F.when(modal.getField("count") > 0, adjusted).otherwise(F.lit(-1.0))
-
-    staged = staged.withColumn(
-        "__best",
-        F.array_max(
-            F.array(
-                *[
-                    F.struct(score(i).alias("score"), F.lit(-i).alias("rank"), F.lit(d).alias("delimiter"))
-                    for i, d in enumerate(DELIMITERS)
-                ]
-            )
-        ),
-    )
-    best = F.col("__best")
-    by_lines = F.when(best.getField("score") >= 0.9, best.getField("delimiter"))
-    staged = staged.withColumn("delimiter", F.coalesce(F.col("__quoted_delim"), by_lines))
-    delimiter = F.col("delimiter")
-    first = F.regexp_extract(head, "^[^\n]*", 0)
-    spaced = F.concat(delimiter, F.lit(" "))
-    by_first_line = (
-        (occurrences(first, delimiter) > 0) & (occurrences(first, delimiter) == occurrences(first, spaced))
-    )
-    next_to_quotes = F.size(F.filter("__quoted_delims", lambda d: d == F.col("__quoted_delim")))
-    spaces = F.size(F.filter(quoted.getField("spaces"), lambda x: x != ""))
-    skip = F.when(F.col("__quoted_delim").isNotNull(), next_to_quotes == spaces).otherwise(
-        delimiter.isNotNull() & by_first_line
-    )
-    doublequote = F.when(
-        F.col("__quote_char").isNotNull(), _doubled(head, F.col("__quoted_delim"))
-    ).otherwise(F.lit(False))
-    return staged.select(
-        "file_name",
-        "delimiter",
-        F.coalesce(F.col("__quote_char"), F.lit('"')).alias("quotechar"),
-        doublequote.alias("doublequote"),
-        F.coalesce(skip, F.lit(False)).alias("skipinitialspace"),
-    )
+    starts = files.select("file_name", F.substring(normalized(F.col("body")), 1, DIALECT_SAMPLE).alias("start"))
+    return starts.mapInArrow(run, DIALECT_SCHEMA)
 
 
 # ---------------------------------------------------------------- large files, read as lines
@@ -541,7 +438,7 @@ def read_landing_lines(spark: SparkSession, paths_by_dataset: dict[str, list[str
     for dataset, paths in paths_by_dataset.items():
         if not paths:
             continue
-        lines = spark.read.text(paths)
+        lines = spark.read.text(_literal(paths))
         parts.append(
             lines.select(
                 F.lit(dataset).alias("dataset"),
@@ -559,15 +456,33 @@ def read_landing_lines(spark: SparkSession, paths_by_dataset: dict[str, list[str
     return out
 
 
-def records_of_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _chained(window, ends_outside: Column, ends_inside: Column) -> tuple[Column, Column]:
+    """Whether a quoted value is open before each row of ordered rows, from how the rows before it end.
+
+    The first column is null where that depends on the state before the first
+    row; the second then says whether it is the opposite of that state.
+    """
+    before, upto = window.rowsBetween(Window.unboundedPreceding, -1), window.rowsBetween(Window.unboundedPreceding, 0)
+    turn = (ends_outside & ~ends_inside).cast("int")
+    settled = F.when(ends_outside == ends_inside, F.struct(ends_outside.cast("int").alias("open"), F.sum(turn).over(upto).alias("turns")))
+    return settled, F.coalesce(F.sum(turn).over(before), F.lit(0))
+
+
+def _state(last: str, turns: str, start: Column | int) -> Column:
+    """1 if a quoted value is open, given the last settled row, the turns so far and the state at the start."""
+    start = F.lit(start) if isinstance(start, int) else start
+    return F.coalesce(F.col(f"{last}.open") + F.col(turns) - F.col(f"{last}.turns"), start + F.col(turns)) % 2
+
+
+def records_of_lines(lines: DataFrame, delimiter: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Records of large files rebuilt from their lines, without one task per file.
 
-    A line starts a record when an even number of quotes precedes it in the
-    file and it is not blank; a blank line there is skipped; any other line
-    continues the open quoted value. Parity and record counts are computed
-    per file split, then carried across splits through a small per-split
-    summary, so only lines that continue a record from an earlier split
-    leave their split's partition.
+    A line starts a record unless a quoted value is open before it; a blank
+    line there is skipped. Each line is looked at twice: does it end within a
+    quoted value if it starts outside one, and if it starts inside? These
+    answers are chained within a file split, then across splits through a
+    small summary of each, so only lines that continue a record from an
+    earlier split leave their split's partition.
 
     Returns ``records`` (``dataset, file_name, record_no, record``; record 0
     is the header) and ``skipped`` (``dataset, file_name, blank_lines``).
@@ -579,34 +494,48 @@ def records_of_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     value = F.when(
         (F.col("block") == 0) & (F.row_number().over(in_split) == 1), F.regexp_replace("value", f"^{BOM}", "")
     ).otherwise(F.col("value"))
-    lines = (
-        lines.withColumn("value", value)
-        .withColumn("__q", count_of(F.col("value"), '"'))
-        .withColumn("__run", F.coalesce(F.sum("__q").over(before), F.lit(0)) % 2)
-        .withColumn("__blank", F.col("value") == "")
-    )
+    lines = lines.withColumn("value", value)
+    chosen = F.lit(delimiter) if delimiter is not None else header_delimiter(F.min_by("value", F.struct("block", "pos")))
+    heads = lines.where("value <> ''").groupBy("dataset", "file_name").agg(chosen.alias("__delimiter"))
+    whole = f'(?:(?:{QUOTED}[^~]*+|(?!")[^~]*+)~)*+{OPEN}'  # complete fields, then one that stays open
+    from_outside = F.regexp_like("value", _pattern(F.col("__delimiter"), f"^{whole}\\z"))
+    from_inside = F.regexp_like("value", _pattern(F.col("__delimiter"), f'^(?:[^"]++|"")*+(?:"[^~]*+~{whole})?+\\z'))
+    lines = lines.join(heads, ["dataset", "file_name"], "left").withColumn("__out0", F.coalesce(from_outside, F.lit(False)))
+    lines = lines.withColumn("__out1", F.coalesce(from_inside, F.lit(True))).withColumn("__blank", F.col("value") == "")
+    settled, turns = _chained(in_split, F.col("__out0"), F.col("__out1"))
+    lines = lines.withColumn("__settled", settled).withColumn("__turns", turns)
+    lines = lines.withColumn("__last", F.last("__settled", ignorenulls=True).over(before))
 
     def lines_where(cond):
         return F.count(F.when(cond, F.lit(1)))
 
-    run, blank = F.col("__run"), F.col("__blank")
+    blank = F.col("__blank")
+    open0, open1 = _state("__last", "__turns", 0), _state("__last", "__turns", 1)
+
+    def at_end(state: Column) -> Column:
+        """How the split ends if it is entered in the state that gives ``state`` before its last line."""
+        return F.max_by(F.when(state == 0, F.col("__out0")).otherwise(F.col("__out1")), "pos")
+
     splits = lines.groupBy(*keys).agg(
-        F.sum("__q").alias("__quotes"),
-        lines_where((run == 0) & ~blank).alias("__starts0"),
-        lines_where((run == 1) & ~blank).alias("__starts1"),
-        lines_where((run == 0) & blank).alias("__blanks0"),
-        lines_where((run == 1) & blank).alias("__blanks1"),
+        at_end(open0).alias("__end0"),
+        at_end(open1).alias("__end1"),
+        lines_where((open0 == 0) & ~blank).alias("__starts0"),
+        lines_where((open1 == 0) & ~blank).alias("__starts1"),
+        lines_where((open0 == 0) & blank).alias("__blanks0"),
+        lines_where((open1 == 0) & blank).alias("__blanks1"),
     )
-    earlier = Window.partitionBy("dataset", "file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    entering = F.coalesce(F.sum("__quotes").over(earlier), F.lit(0)) % 2
-    splits = splits.withColumn("__enter", entering)
+    of_file = Window.partitionBy("dataset", "file_name").orderBy("block")
+    earlier = of_file.rowsBetween(Window.unboundedPreceding, -1)
+    settled, turns = _chained(of_file, F.col("__end0"), F.col("__end1"))
+    splits = splits.withColumn("__s", settled).withColumn("__t", turns).withColumn("__l", F.last("__s", ignorenulls=True).over(earlier))
+    splits = splits.withColumn("__enter", _state("__l", "__t", 0))
     splits = splits.withColumn(
         "__starts", F.when(F.col("__enter") == 0, F.col("__starts0")).otherwise(F.col("__starts1"))
     ).withColumn("__blanks", F.when(F.col("__enter") == 0, F.col("__blanks0")).otherwise(F.col("__blanks1")))
     splits = splits.withColumn("__before", F.coalesce(F.sum("__starts").over(earlier), F.lit(0)))
 
     placed = lines.join(splits.select(*keys, "__enter", "__before"), keys)
-    opens = (F.col("__enter") + F.col("__run")) % 2 == 0
+    opens = _state("__last", "__turns", F.col("__enter")) == 0
     placed = (
         placed.withColumn("__start", opens & ~blank)
         .where(~(opens & blank))
@@ -640,7 +569,7 @@ def records_of_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def headers_of(records: DataFrame, delimiter: str | None = None) -> DataFrame:
     """Per file, from its record 0: ``dataset, file_name, delimiter, header``."""
     head = records.where(F.col("record_no") == 0)
-    chosen = F.lit(delimiter) if delimiter is not None else header_delimiter(F.col("record"))
+    chosen = F.lit(delimiter) if delimiter is not None else header_delimiter(first_line_with_text(F.col("record")))
     with_delimiter = head.withColumn("delimiter", chosen)
     return with_delimiter.select(
         "dataset", "file_name", "delimiter", fields(F.col("record"), F.col("delimiter")).alias("header")
@@ -649,7 +578,7 @@ def headers_of(records: DataFrame, delimiter: str | None = None) -> DataFrame:
 
 def envelopes_of_lines(lines: DataFrame, delimiter: str | None = None) -> DataFrame:
     """:func:`landed_records` for large files read as lines."""
-    records, _ = records_of_lines(lines)
+    records, _ = records_of_lines(lines, delimiter)
     headers = headers_of(records, delimiter)
     data = records.where(F.col("record_no") >= 1).join(headers, ["dataset", "file_name"])
     values = fields(F.col("record"), F.col("delimiter"))

@@ -2,34 +2,24 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlayer.sources.delimited import dataset_of
 from costlayer.specs import DATASETS
 
-WILDCARD = "*"
-
-
 def name_matches(file_name: Column, pattern: str) -> Column:
-    """Whether a file name matches a pattern with at most one ``*``.
+    """Whether a file name fits ``pattern``, in which one ``*`` may stand for any text.
 
-    Without ``*`` the name must equal the pattern; with one, it must start
-    with the part before it, end with the part after it and be at least as
-    long as both. Matching is case-sensitive and ``/`` is an ordinary
-    character. Two or more ``*`` are rejected before any job runs.
+    Case counts, and ``/`` is an ordinary character. A pattern with more than
+    one ``*`` raises a ValueError before any job runs.
     """
-    wildcards = pattern.count(WILDCARD)
-    if wildcards > 1:
-        raise ValueError(f"Only one wildcard '*' is allowed in a file pattern; found {wildcards} in {pattern!r}")
-    if wildcards == 0:
-        return file_name == F.lit(pattern)
-    prefix, suffix = pattern.split(WILDCARD, 1)
-    return (
-        file_name.startswith(prefix)
-        & file_name.endswith(suffix)
-        & (F.length(file_name) >= len(prefix) + len(suffix))
-    )
+    if pattern.count("*") > 1:
+        raise ValueError(f"{pattern!r} has more than one '*'; a file pattern may have one")
+    like = re.sub(r"([\\%_])", r"\\\1", pattern).replace("*", "%")
+    return file_name.like(like)
 
 
 def select_files(files: DataFrame, pattern: str) -> DataFrame:

@@ -159,12 +159,12 @@ def test_profile_of_file_text(spark):
     }
 
 
-def test_sniffed_dialect(spark):
+def test_guessed_dialect(spark):
     files = spark.createDataFrame(
         [("a.csv", 'a, b, c\n1, "x ""y""", 3\n4, 5, 6\n'), ("b.csv", "a:b\n1:2\n3:4\n")],
         "file_name STRING, body STRING",
     )
-    got = {r.file_name: (r.delimiter, r.quotechar, r.doublequote, r.skipinitialspace) for r in delimited.sniff_dialect(files).collect()}
+    got = {r.file_name: (r.delimiter, r.quotechar, r.doublequote, r.skipinitialspace) for r in delimited.dialects(files).collect()}
     assert got["a.csv"] == (",", '"', True, True)
     assert got["b.csv"] == (":", '"', False, False)
 
@@ -176,7 +176,7 @@ def test_name_patterns(spark):
     )
     assert {r.file_name for r in select_files(files, "base_data*.csv").collect()} == {"base_data_1.csv", "base_data.csv"}
     assert {r.file_name for r in select_files(files, "base_data.csv").collect()} == {"base_data.csv"}
-    with pytest.raises(ValueError, match="Only one wildcard"):
+    with pytest.raises(ValueError, match="more than one"):
         name_matches(files["file_name"], "base*data*.csv")
 
 
@@ -208,6 +208,16 @@ def test_random_files_match_brute_force(spark, rows, delimiter, line_end, mode):
     assert len(got) == len(want)
 
 
+@pytest.mark.parametrize("mode", MODES)
+def test_quotes_open_a_value_only_at_the_start_of_a_field(spark, mode):
+    # made-up lines with bare inch marks, text after a closing quote and a value that is never closed
+    tails = ['V1,19" wheel,10\nV2,x,1\nV3,20" wheel,2\n', 'V1,"abc"def,1\nV2,"a\n19"" b",2\n', 'V1,5" by 7",1\n"V2\n,""x""\n",b"c,3\n', 'V1,"open,1\nV2,b,2\n"']
+    for tail in tails:
+        body = "VIN,text,n\n" + tail
+        got = landed(spark, {"base_data_[1].csv": body}, mode)
+        assert [got[k] for k in sorted(got)] == brute_force(body, ",")
+
+
 @pytest.mark.parametrize("mode", MODES)
 def test_explicit_delimiter(spark, mode):
     # Made-up file whose header has more commas than semicolons, delimited by semicolons.
@@ -244,7 +254,7 @@ def test_both_paths_agree_on_landed_files(spark, small_dir):
 
 def test_sniffed_dialect_matches_text_mode_sniffer(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/landed_files.parquet").collect()
-    guessed = {r.file_name: tuple(r)[1:] for r in delimited.sniff_dialect(spark.createDataFrame(rows)).collect()}
+    guessed = {r.file_name: tuple(r)[1:] for r in delimited.dialects(spark.createDataFrame(rows)).collect()}
     for row in rows:
         sample = io.StringIO(row.body, newline=None).read(16384)
         try:
@@ -252,4 +262,8 @@ def test_sniffed_dialect_matches_text_mode_sniffer(spark, small_dir):
         except csv.Error:
             assert guessed[row.file_name][0] is None
             continue
-        assert guessed[row.file_name] == (d.delimiter, d.quotechar, d.doublequote, bool(d.skipinitialspace))
+        delimiter, quote, doubled, skip = guessed[row.file_name]
+        assert (delimiter, quote, skip) == (d.delimiter, d.quotechar, bool(d.skipinitialspace))
+        # the sniffer sees some doubled quotes only; a value read with the dialect shows them all
+        values = [v for r in csv.reader(io.StringIO(sample), delimiter=delimiter, quotechar=quote, skipinitialspace=skip) for v in r]
+        assert doubled == (quote * 2 in sample and any(quote in v for v in values)) and doubled >= d.doublequote
