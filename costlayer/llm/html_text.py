@@ -16,6 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costlayer.llm.tables import saved
+
+#: Up to this many hosts (some 100 bytes each) are sent to every executor; the pages of more are joined by a shuffle.
+BROADCAST_HOSTS = 500_000
 #: Share of a container's text that one container in it must hold to be the better choice.
 NARROWER = 0.6
 
@@ -169,5 +173,8 @@ def extracted(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", host(F.col("url")).alias("host"))
-    placed = rows.join(host_paths(pages), "host", "left").select("page_id", "url", "html", "path")
+    paths = saved(host_paths(pages), "html")
+    # so that the pages of a large host stay spread over the tasks
+    paths = F.broadcast(paths) if paths.count() <= BROADCAST_HOSTS else paths
+    placed = rows.join(paths, "host", "left").select("page_id", "url", "html", "path")
     return placed.mapInArrow(run, "page_id bigint, url string, text string, n_chars bigint")
