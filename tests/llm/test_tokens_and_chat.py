@@ -16,7 +16,7 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
     tokenizers = pytest.importorskip("tokenizers")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng = random.Random(2)
-    texts = [None, "", " ", "a", "it's 12,5 km\nnext line", "two  spaces", "tab\there \n", "\n\n", "x\0y z", "é\xa0ñ", "word " * 4000, "<|endoftext|> and </s>"]
+    texts = [None, "", " ", "a", "it's 12,5 km\nnext line", "two  spaces", "tab\there \n", "\n\n", "x\0y z", "é\xa0ñ", "Größe über Ångström ñandú àÀ 東京 Привет мир", "word " * 4000, "<|endoftext|> and </s>"]
     texts += ["".join(rng.choices("ab' \n.1é", k=40)) for _ in range(200)]
     rows = [(i * 3 % 997, t, "x", 5) for i, t in enumerate(texts)] + [(None, "no id", "x", 5), (4, "same", "x", 5), (4, "same", "x", 5)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, ids string, part int").repartition(5)
