@@ -13,10 +13,13 @@ from costlayer.specs import DatasetSpec
 def delivered_duplicates(delivered: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Combinations of the delivered values that occur twice or more, with ``copies``.
 
-    Strings compare exactly and NULL equals NULL.
+    Strings compare exactly and NULL equals NULL. Hashes are counted first, so
+    that only rows whose hash repeats are compared in full.
     """
     cols = columns or delivered.columns
-    return delivered.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    hashed = delivered.select(*cols, F.xxhash64(*cols).alias("__hash"))
+    repeated = hashed.groupBy("__hash").count().where("count > 1")
+    return hashed.join(repeated, "__hash", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def _keyed_catalog(catalog: DataFrame) -> DataFrame:
@@ -47,6 +50,29 @@ def catalog_conflicting_costs(catalog: DataFrame) -> DataFrame:
     )
 
 
+def cost_history(catalog: DataFrame) -> DataFrame:
+    """Each delivered cost of a model and code, with its delivery, its rows and ``introduced_conflict``.
+
+    A delivery introduces a conflict with a cost that is new for the pair while
+    another cost came before it or with it. Rows without a model, code or cost
+    are left out. ``catalog`` has ``source_file`` and ``landed_at`` beside its columns.
+    """
+    pair = ["model", "option_code"]
+    keyed = _keyed_catalog(catalog).where(F.col("material_cost").isNotNull())
+    delivered = keyed.groupBy(*pair, "landed_at", "source_file", "material_cost").agg(F.count(F.lit(1)).alias("catalog_rows"))
+    costs = delivered.groupBy(*pair, "material_cost").agg(F.min("landed_at").alias("cost_since"))
+    # the smallest and the largest of the costs that came first differ if there are several
+    least = F.min(F.struct("cost_since", "material_cost"))
+    most = F.min(F.struct("cost_since", (-F.col("material_cost")).alias("negated")))
+    pairs = costs.groupBy(*pair).agg(least["cost_since"].alias("pair_since"), (least["material_cost"] != -most["negated"]).alias("several"))
+    conflict = (F.col("landed_at") == F.col("cost_since")) & (F.col("several") | (F.col("cost_since") > F.col("pair_since")))
+    return (
+        delivered.join(costs, [*pair, "material_cost"])
+        .join(pairs, pair)
+        .select(*pair, "landed_at", "source_file", "material_cost", "catalog_rows", conflict.alias("introduced_conflict"))
+    )
+
+
 def unparseable_numbers(delivered: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Number text that is not a valid number, one row per record and field.
 

@@ -8,11 +8,14 @@ exact ``decimal(38, 9)``.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
-from costlayer.functions.numbers import TOTAL
+from costlayer.functions.numbers import MONEY, TOTAL
+from costlayer.operators.costing import FALLBACK_RATIO
 
 # Percentile accuracy: relative rank error 1/10000, well inside 1% of a group.
 PERCENTILE_ACCURACY = 10000
@@ -116,3 +119,75 @@ def approx_profit_quantiles(profit: DataFrame, accuracy: int = PERCENTILE_ACCURA
             F.col("__q").getItem(1).alias("p90"),
         )
     )
+
+
+def vehicle_option_counts(sales: DataFrame) -> DataFrame:
+    """Per vehicle: lines, distinct codes, codes on two or more lines, lines without a code, total quantity.
+
+    NULL and empty codes are no codes, and a missing quantity adds nothing. The
+    lines of each code are summed first, so one vehicle with very many lines
+    reaches the second step as one row per code.
+    """
+    per_code = sales.groupBy("vin", "options_code").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("option_quantities").cast("decimal(19,0)")).alias("quantity")
+    )
+    has_code = F.coalesce(F.col("options_code") != "", F.lit(False))
+    return per_code.groupBy("vin").agg(
+        F.sum("n").alias("lines"),
+        F.count_if(has_code).alias("distinct_codes"),
+        F.count_if(has_code & (F.col("n") > 1)).alias("repeated_codes"),
+        F.sum(F.when(has_code, 0).otherwise(F.col("n"))).alias("lines_without_code"),
+        F.sum("quantity").cast("decimal(38,0)").alias("total_quantity"),
+    )
+
+
+def fallback_rate_check(tiers: DataFrame, fallback_ratio: Decimal = FALLBACK_RATIO) -> DataFrame:
+    """Per model, what its lines with a catalog cost really cost against ``fallback_ratio`` of their price.
+
+    ``actual_rate`` is the ratio that would have been right for the model as a
+    whole; ``mean_error`` is how far off the assumed cost is per line.
+    """
+    known = tiers.where((F.col("tier") == 2) & F.col("production_costs").isNotNull())
+    known = known.withColumn("assumed", (F.col("sales_price") * F.lit(fallback_ratio)).cast(MONEY))
+    error = F.sum(F.abs(F.col("production_costs") - F.col("assumed"))).cast(DoubleType()) / F.count(F.lit(1))
+    sums = known.groupBy("model_text").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("sales_price").cast(TOTAL).alias("total_sales"),
+        F.sum("production_costs").cast(TOTAL).alias("actual_cost"),
+        F.sum("assumed").cast(TOTAL).alias("assumed_cost"),
+        error.alias("mean_error"),
+    )
+    rate = F.col("actual_cost").cast(DoubleType()) / F.col("total_sales").cast(DoubleType())
+    return sums.select(
+        "model_text", "lines", "total_sales", "actual_cost", "assumed_cost", rate.alias("actual_rate"), "mean_error"
+    )
+
+
+def current_nameplates(nameplates: DataFrame) -> DataFrame:
+    """Brand and platform of each nameplate code, from the rows of its newest ``landed_at``.
+
+    Each is NULL where those rows disagree on it.
+    """
+
+    def agreed(name):
+        return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
+
+    per_delivery = nameplates.groupBy("nameplate_code", "landed_at").agg(agreed("brand"), agreed("platform"))
+    newest = F.max_by(F.struct("brand", "platform"), "landed_at").alias("newest")
+    return per_delivery.groupBy("nameplate_code").agg(newest).select("nameplate_code", "newest.*")
+
+
+def profit_by_brand(profit: DataFrame, nameplates: DataFrame) -> DataFrame:
+    """Totals of the profit table per brand and platform; each line counts once.
+
+    Lines are summed per model before the models meet their nameplates. Models
+    without a nameplate, or with contradicting ones, fall under NULL.
+    """
+    per_model = _totals(profit, "model_text")
+    current = current_nameplates(nameplates)
+    joined = per_model.join(current, per_model["model_text"] == current["nameplate_code"], "left")
+    return joined.groupBy("brand", "platform").agg(
+        F.sum("lines").alias("lines"),
+        F.sum(F.when(F.col("nameplate_code").isNull(), F.col("lines")).otherwise(0)).alias("unmapped_lines"),
+        *[F.sum(c).cast(TOTAL).alias(c) for c in ("total_sales", "total_cost", "total_profit")],
+    )

@@ -60,23 +60,10 @@ def structure_rows(rows: DataFrame, spec: DatasetSpec, keep: Sequence[str] = ())
     return project_fields(rows.where(spec.keeps(values)), values, spec, keep)
 
 
-def _flags(parsed: DataFrame, values: dict[str, Column], spec: DatasetSpec, keep: Sequence[str]) -> DataFrame:
-    return parsed.select(
-        *[F.col(c) for c in keep],
-        (~spec.rejects(values)).alias("structured"),
-        spec.reason(values).isNotNull().alias("reported"),
-    )
-
-
 def classify_rows(rows: DataFrame, spec: DatasetSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """:func:`classify` for delivered rows that have not been enveloped."""
-    return _flags(rows, delivered_fields(rows, spec), spec, keep)
-
-
-def classify(raw: DataFrame, spec: DatasetSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """Each raw row with two flags: ``structured`` (kept) and ``reported`` (gives an error row)."""
-    parsed, values = parse_fields(raw, spec.header, keep)
-    return parsed.select(
+    """Each delivered row with two flags: ``structured`` (kept) and ``reported`` (gives an error row)."""
+    values = delivered_fields(rows, spec)
+    return rows.select(
         *[F.col(c) for c in keep],
         (~spec.rejects(values)).alias("structured"),
         spec.reason(values).isNotNull().alias("reported"),

@@ -85,11 +85,11 @@ def ingest_all(
 
 
 def write_profit(store: LayerStore, run: RunTables) -> str:
-    """The profit table from the run's structured sales and catalog, sorted by vin."""
+    """The profit table from the run's structured sales and catalog; readers sort it by vin where they need to."""
     spark = store.spark
     sales = spark.read.parquet(run.path(BASE_DATA.name, "structured"))
     catalog = spark.read.parquet(run.path(OPTIONS_DATA.name, "structured"))
-    run.profit = store.write(production_cost_and_profit(sales, catalog), PROFIT_TABLE)
+    run.profit = store.write(production_cost_and_profit(sales, catalog, ordered=False), PROFIT_TABLE)
     return run.profit
 
 

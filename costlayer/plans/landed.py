@@ -9,28 +9,29 @@ and record number of every envelope kept beside it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlayer.operators.costing import production_cost_and_profit
 from costlayer.operators.structure import structure
 from costlayer.operators.validation import route_errors, run_timestamp
-from costlayer.plans.ingest import _RUN_LOCK, LAYERS, PROFIT_TABLE, RunTables, layer_counts
+from costlayer.plans.ingest import _RUN_LOCK, LAYERS, RunTables, layer_counts, write_profit
 from costlayer.sources import delimited
 from costlayer.sources.envelope import require_content
 from costlayer.sources.layers import LayerStore
-from costlayer.specs import BASE_DATA, DATASETS, OPTIONS_DATA, DatasetSpec
+from costlayer.specs import DATASETS, DatasetSpec
 
 PROVENANCE = ("file_name", "record_no")
 
 
-def landed_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of every selected file as ``dataset, file_name, record_no, content``."""
-    return delimited.landing_envelopes(delimited.read_landing(spark, folder))
+def landed_envelopes(spark: SparkSession, folder: str, specs: Sequence[DatasetSpec] = DATASETS) -> DataFrame:
+    """Every record of the files that ``specs`` select as ``dataset, file_name, record_no, content``."""
+    return delimited.landing_envelopes(delimited.read_landing(spark, folder, specs))
 
 
-def write_landed_raw(store: LayerStore, envelopes: DataFrame) -> dict[str, str]:
-    """One raw table per dataset from landed envelopes; returns the version paths.
+def write_landed_raw(store: LayerStore, envelopes: DataFrame, specs: Sequence[DatasetSpec] = DATASETS) -> dict[str, str]:
+    """One raw table per dataset of ``specs`` from landed envelopes; returns the version paths.
 
     Each raw row keeps its file name and record number beside ``content``.
     """
@@ -39,7 +40,7 @@ def write_landed_raw(store: LayerStore, envelopes: DataFrame) -> dict[str, str]:
         spec.name: store.write(
             checked.where(F.col("dataset") == spec.name).select(*PROVENANCE, "content"), spec.raw_table
         )
-        for spec in DATASETS
+        for spec in specs
     }
 
 
@@ -69,16 +70,13 @@ def files_to_profit(store: LayerStore, folder: str) -> RunTables:
     """
     with _RUN_LOCK:
         run = ingest_landing(store, folder)
-        spark = store.spark
-        sales = spark.read.parquet(run.path(BASE_DATA.name, "structured"))
-        catalog = spark.read.parquet(run.path(OPTIONS_DATA.name, "structured"))
-        run.profit = store.write(production_cost_and_profit(sales, catalog), PROFIT_TABLE)
+        write_profit(store, run)
         return run
 
 
 def structure_landed(store: LayerStore, folder: str, spec: DatasetSpec) -> str:
-    """Write the raw tables from the folder, then ``spec``'s structured table."""
-    raw_paths = write_landed_raw(store, landed_envelopes(store.spark, folder))
+    """Write ``spec``'s raw table from its files in the folder, then its structured table."""
+    raw_paths = write_landed_raw(store, landed_envelopes(store.spark, folder, (spec,)), (spec,))
     raw = store.spark.read.parquet(raw_paths[spec.name])
     return store.write(structure(raw, spec), spec.structured_table)
 

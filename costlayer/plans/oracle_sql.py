@@ -278,17 +278,6 @@ SELECT dataset, CAST(timezone('UTC', landed_at) AS DATE) AS landing_date, count(
   count(*) FILTER (WHERE reported) AS error_rows
 FROM flagged GROUP BY dataset, landing_date"""
 
-LAYER_RECONCILIATION_SQL = f"""WITH {FLAGGED_CTE},
-counted AS (
-  SELECT dataset, count(*) AS raw_rows, count(*) FILTER (WHERE structured) AS structured_rows,
-    count(*) FILTER (WHERE reported) AS error_rows
-  FROM flagged GROUP BY dataset
-)
-SELECT dataset, raw_rows, structured_rows, error_rows,
-  CASE WHEN dataset = 'options_data' THEN structured_rows = raw_rows
-       ELSE structured_rows + error_rows = raw_rows END AS balanced
-FROM counted"""
-
 # Structured counts come from the typed tables, so junk number text in a kept
 # row fails the statement exactly as it fails the structured job.
 INGEST_ALL_DATASETS_SQL = f"""WITH {SALES_CTE},{CATALOG_CTE},{MAPPING_CTE},{FLAGGED_CTE},
@@ -350,3 +339,66 @@ unknown AS (
 variants AS (SELECT lower(option_code) AS folded, min(option_code) AS case_variant FROM codes GROUP BY 1)
 SELECT u.options_code, u.lines, u.vehicles, u.total_sales, v.case_variant
 FROM unknown u LEFT JOIN variants v ON lower(u.options_code) = v.folded"""
+
+LAYER_RECONCILIATION_SQL = f"""WITH layers AS ({INGEST_ALL_DATASETS_SQL}),
+wide AS (
+  SELECT dataset, CAST(sum(row_count) FILTER (WHERE layer = 'raw') AS BIGINT) AS raw_rows,
+    CAST(sum(row_count) FILTER (WHERE layer = 'structured') AS BIGINT) AS structured_rows,
+    CAST(sum(row_count) FILTER (WHERE layer = 'error') AS BIGINT) AS error_rows
+  FROM layers GROUP BY dataset
+)
+SELECT *, CASE WHEN dataset = 'options_data' THEN structured_rows = raw_rows
+               ELSE structured_rows + error_rows = raw_rows END AS balanced
+FROM wide"""
+
+VEHICLE_OPTION_COUNTS_SQL = f"""WITH {SALES_CTE},
+repeated AS (
+  SELECT vin, count(*) AS repeated_codes FROM (
+    SELECT vin, options_code FROM sales WHERE options_code <> '' GROUP BY ALL HAVING count(*) > 1
+  ) GROUP BY vin
+)
+SELECT vin, count(*), count(DISTINCT nullif(options_code, '')), coalesce(any_value(repeated_codes), 0),
+  count(*) FILTER (WHERE coalesce(options_code, '') = ''), sum(CAST(option_quantities AS DECIMAL(38,0)))
+FROM sales LEFT JOIN repeated USING (vin) GROUP BY vin"""
+
+FALLBACK_RATE_CHECK_SQL = f"""WITH {SALES_CTE},{CATALOG_CTE},{MEANS_CTE},{TIERS_CTE},
+known AS (
+  SELECT *, CAST(sales_price * 0.45 AS DECIMAL(28,9)) AS assumed
+  FROM priced WHERE tier = 2 AND production_costs IS NOT NULL
+)
+SELECT model_text, count(*), sum(sales_price), sum(production_costs), sum(assumed),
+  CAST(sum(production_costs) AS DOUBLE) / CAST(sum(sales_price) AS DOUBLE),
+  CAST(sum(abs(production_costs - assumed)) AS DOUBLE) / count(*)
+FROM known GROUP BY model_text"""
+
+
+def _updated(statement: str, table: str, updates: str, extra: str) -> str:
+    """A structuring statement over a table's first and later deliveries, with ``extra`` columns."""
+    both = f"(SELECT * FROM {table} UNION ALL BY NAME SELECT * FROM {updates})"
+    return statement.replace(f"FROM {table}", f"FROM {both}").replace("SELECT\n", f"SELECT {extra},\n", 1)
+
+
+PROFIT_BY_BRAND_SQL = f"""WITH {SALES_CTE},{CATALOG_CTE},{MEANS_CTE},{TIERS_CTE},
+{_updated(MAPPING_CTE, "vehicle_line_mapping", "nameplate_updates", "landed_at")},
+nameplates AS (
+  SELECT nameplate_code, CASE WHEN count(DISTINCT brand) = 1 THEN min(brand) END AS brand,
+    CASE WHEN count(DISTINCT platform) = 1 THEN min(platform) END AS platform
+  FROM mapping m
+  WHERE landed_at = (SELECT max(landed_at) FROM mapping n WHERE n.nameplate_code = m.nameplate_code)
+  GROUP BY nameplate_code
+)
+SELECT brand, platform, count(*), count(*) FILTER (WHERE nameplate_code IS NULL),
+  sum(sales_price), sum(production_costs), sum(profit)
+FROM profit LEFT JOIN nameplates ON nameplate_code = model_text GROUP BY brand, platform"""
+
+CATALOG_COST_HISTORY_SQL = f"""WITH {_updated(CATALOG_CTE, "options_data", "catalog_updates", "source_file, landed_at")},
+history AS (
+  SELECT model, option_code, landed_at, source_file, material_cost, count(*) AS catalog_rows
+  FROM catalog WHERE model IS NOT NULL AND option_code IS NOT NULL AND material_cost IS NOT NULL GROUP BY ALL
+)
+SELECT model, option_code, timezone('UTC', landed_at), source_file, material_cost, catalog_rows,
+  NOT EXISTS (SELECT 1 FROM history e WHERE e.model = h.model AND e.option_code = h.option_code
+    AND e.material_cost = h.material_cost AND e.landed_at < h.landed_at)
+  AND EXISTS (SELECT 1 FROM history e WHERE e.model = h.model AND e.option_code = h.option_code
+    AND e.material_cost <> h.material_cost AND e.landed_at <= h.landed_at)
+FROM history h"""

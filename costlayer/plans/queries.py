@@ -196,20 +196,9 @@ def _per_dataset(spark: SparkSession, data_dir: str, keys, keep: tuple[str, ...]
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per dataset, raw rows against structured and error rows, and whether they balance."""
-    counted = _per_dataset(spark, data_dir, [], ())
-    long = counted.select(
-        "dataset",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(layer).alias("layer"), F.col(f"{layer}_rows").alias("row_count"))
-                    for layer in ("raw", "structured", "error")
-                ]
-            )
-        ),
-    )
-    return ingest.reconcile(long)
+    """Store all layers, then compare per dataset the rows of its raw, structured and error tables."""
+    run = ingest.ingest_all(_store(spark), _all_delivered(spark, data_dir))
+    return ingest.reconcile(ingest.layer_counts(spark, run))
 
 
 def error_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,9 +377,36 @@ def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_profit_quantiles(profit_rows(spark, data_dir))
 
 
+def vehicle_option_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Option lines, distinct and repeated codes and total quantity per vehicle."""
+    return reports.vehicle_option_counts(sales_rows(spark, data_dir))
+
+
+def fallback_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, the catalog's costs against those that the fallback rule would have assumed."""
+    return reports.fallback_rate_check(tier_rows(spark, data_dir))
+
+
+def profit_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, cost and profit totals per brand and platform, by each model's newest nameplates."""
+    nameplates = _with_updates(spark, data_dir, VEHICLE_LINE_MAPPING, "nameplate_updates", ("landed_at",))
+    return reports.profit_by_brand(profit_rows(spark, data_dir), nameplates)
+
+
 # ---------------------------------------------------------------- delivery quality
 
 
+def _with_updates(spark: SparkSession, data_dir: str, spec: DatasetSpec, updates: str, keep: tuple[str, ...]) -> DataFrame:
+    """Structured rows of a dataset's first deliveries and of its later ones, with ``keep`` columns."""
+    first, later = delivered(spark, data_dir, spec), read_table(spark, data_dir, updates)
+    return structure_rows(first, spec, keep).unionByName(structure_rows(later, spec, keep))
+
+
+def catalog_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered material cost per model and code, and whether it brought a conflict."""
+    return quality.cost_history(_with_updates(spark, data_dir, OPTIONS_DATA, "catalog_updates", ("source_file", "landed_at")))
+
+
 def sales_line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines delivered more than once, identical in all eight fields."""
     return quality.delivered_duplicates(delivered(spark, data_dir, BASE_DATA))

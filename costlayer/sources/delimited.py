@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from costlayer.sources.tables import spread
 from costlayer.specs import DATASETS, DatasetSpec
 
 # Candidate delimiters in order of preference: comma, tab, semicolon, space, colon, pipe.
@@ -121,7 +120,7 @@ def read_landing_files(spark: SparkSession, paths_by_dataset: dict[str, list[str
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return spread(out, min_bytes=0)
+    return out
 
 
 def read_landing(

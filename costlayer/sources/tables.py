@@ -5,35 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-# Inputs smaller than this are cheap enough for a few tasks and are not spread.
-SPREAD_MIN_BYTES = 8 << 20
+def read_table(spark: SparkSession, data_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read the Parquet table ``name`` from ``data_dir``.
 
-
-def _input_bytes(df: DataFrame) -> int:
-    spark = df.sparkSession
-    conf = spark._jsc.hadoopConfiguration()
-    total = 0
-    for name in df.inputFiles():
-        path = spark._jvm.org.apache.hadoop.fs.Path(name)
-        total += int(path.getFileSystem(conf).getFileStatus(path).getLen())
-    return total
-
-
-def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A landing file with few row groups is read by few tasks, which would
-    leave most cores idle during the text cleaning. Inputs that already
-    yield a partition per core, as any large input does, are returned
-    unchanged, so this never adds a shuffle at scale; inputs under
-    ``min_bytes`` are too small to be worth one.
+    A file with few row groups is read by few tasks. ``partitions`` deals its
+    rows over that many instead, at the price of a shuffle; by default the scan
+    is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or (min_bytes > 0 and _input_bytes(df) < min_bytes):
-        return df
-    return df.repartition(cores)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from ``data_dir``, spread over the cluster's cores."""
-    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    rows = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return rows.repartition(partitions) if partitions else rows

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-LANDING_TABLES = ("base_data", "options_data", "vehicle_line_mapping", "landed_files")
+LANDING_TABLES = ("base_data", "options_data", "vehicle_line_mapping", "landed_files", "catalog_updates", "nameplate_updates")
 
 
 def normalize(value):

@@ -10,7 +10,7 @@ from costlayer.operators.validation import route_errors
 from costlayer.plans import ingest
 from costlayer.plans import queries as q
 from costlayer.sources.layers import LayerStore
-from costlayer.specs import BASE_DATA, OPTIONS_DATA
+from costlayer.specs import BASE_DATA, DATASETS, OPTIONS_DATA
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -61,3 +61,20 @@ def test_landing_scan_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<Option_Code:string>" in plan_of(scan)
     catalog = q.catalog_rows(spark, small_dir).select("option_code")
     assert "Material_Cost" in plan_of(catalog) and "source_file" not in plan_of(catalog)
+
+
+def test_profit_table_is_sorted_once_and_scans_are_not_dealt_anew(spark, small_dir):
+    plan = plan_of(q.production_cost_and_profit(spark, small_dir))
+    assert plan.count("rangepartitioning") == 1 and "Join" not in plan
+    assert "RoundRobinPartitioning" not in plan_of(q.delivered(spark, small_dir, BASE_DATA))
+
+
+def test_reconciliation_notices_a_lost_row(spark, small_dir):
+    store = LayerStore(spark, tempfile.mkdtemp(prefix="plans-"))
+    run = ingest.ingest_all(store, {spec.name: q.delivered(spark, small_dir, spec) for spec in DATASETS})
+    assert all(r.balanced for r in ingest.reconcile(ingest.layer_counts(spark, run)).collect())
+    sales = run.paths[BASE_DATA.name]
+    stored = spark.read.parquet(sales["structured"])
+    sales["structured"] = store.write(stored.limit(stored.count() - 1), BASE_DATA.structured_table)
+    balanced = {r.dataset: r.balanced for r in ingest.reconcile(ingest.layer_counts(spark, run)).collect()}
+    assert balanced == {"base_data": False, "options_data": True, "vehicle_line_mapping": True}
