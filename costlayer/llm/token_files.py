@@ -8,6 +8,7 @@ parallel.
 
 from __future__ import annotations
 
+import functools
 import re
 import zlib
 from collections.abc import Iterator
@@ -19,16 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 END_ID = 2
-#: Words whose ids a task remembers; past this number it starts anew.
-REMEMBERED_WORDS = 500_000
+#: Words whose ids a Python worker remembers; past this number it starts anew.
+REMEMBERED_WORDS = 1_000_000
 STRIPE_BYTES, INDEX_ROWS = 64 << 20, 10_000
-#: Where words don't part at single spaces and line ends alone, a text is encoded in one piece.
-ODD_SPACES = re.compile(r"\s\s|^\s|\s\Z|[^\S \n]")
+#: Where a byte-level BPE tokenizer always parts a text: a space goes with the word after it, other white space
+#: stands alone. Python counts four control characters as white space, which the tokenizer doesn't.
+PIECES = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
 SCHEMA = "part int, doc_id bigint, before bigint, ids array<int>"
 
 
 class Encoder:
-    """Ids of whole texts with a byte-level BPE tokenizer, whose words never span a space and a letter before it.
+    """Ids of whole texts with a byte-level BPE tokenizer, which never merges across the bounds of ``PIECES``.
 
     Most words of a corpus are repeats, so each is encoded once and then looked up.
     """
@@ -40,26 +42,29 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<i4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        # a space stays with the word after it, a line end is a word of its own
-        parts = [[t] if ODD_SPACES.search(t) else t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if "\0" not in t else [t] for t in texts]
+        parts = [PIECES.findall(text) for text in texts]
         new = list({p for part in parts for p in part} - self.known.keys())
         for start in range(0, len(new), 10_000):
             some = new[start : start + 10_000]
-            self.known.update(zip(some, self._encode(some), strict=True))
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update((p, np.array(e.ids, "<i4").tobytes()) for p, e in zip(some, encoded, strict=True))
         found = [b"".join(map(self.known.__getitem__, part)) for part in parts]
-        for part in parts:
-            if len(part) == 1 and len(part[0]) > 100:
-                self.known.pop(part[0], None)
+        for piece in new:
+            if len(piece) > 100:
+                del self.known[piece]
         return found
 
 
+@functools.cache
+def encoder_of(tokenizer_file: str) -> Encoder:
+    """One encoder per Python worker, so that each task finds the words of the tasks before it."""
+    return Encoder(tokenizer_file)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
     """Encode the whole ``text`` (null: empty) of every document and write the ids to ORC files in the new folder ``path``.
 
@@ -72,7 +77,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        encoder, part, before = Encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, before = encoder_of(tokenizer_file), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<i4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
