@@ -20,13 +20,13 @@ from costlayer.llm.tables import saved
 
 #: Up to this many hosts (some 100 bytes each) are sent to every executor; the pages of more are joined by a shuffle.
 BROADCAST_HOSTS = 500_000
-#: Share of a container's text that one container in it must hold to be the better choice.
-NARROWER = 0.6
 
 #: The last steps of a path that tell containers apart.
 PATH_STEPS = 12
-#: Tags that may hold an article.
+#: Tags that may hold an article, and those that say so.
 BOXES = set("html body main article section div center td".split())
+ARTICLES = ("article", "main")
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 #: A comment, an element whose content is no text, another declaration, or a tag.
 MARKUP = re.compile(
@@ -52,39 +52,51 @@ SIBLINGS = {"p": (), "li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "
 class Node:
     """An element and what the search for the article notes on it."""
 
-    __slots__ = ("tag", "parent", "path", "around", "box", "chars", "inner", "inside")
+    __slots__ = ("tag", "parent", "path", "around", "box", "chars", "direct", "titles", "articles", "inner", "inside")
 
     def __init__(self, tag: str, parent: Node | None, attributes: str = ""):
         named = {k.lower(): unescape(v.strip("\"'")).lower() for k, v in reversed(NAMED.findall(attributes))} if attributes else {}
         words = set(re.findall(r"[a-z]+", " ".join(named.values())))
         classes = ".".join(sorted(re.sub(r"\d+", "0", named.get("class", "")).split()))
-        self.tag, self.parent, self.chars, self.inner, self.inside = tag, parent, 0, None, False
+        self.tag, self.parent, self.inner, self.inside = tag, parent, None, False
+        self.chars, self.direct, self.titles, self.articles = 0, 0, 0, int(tag in ARTICLES)
         self.around = bool(parent and parent.around) or tag in OUTSIDE or (bool(words & AROUND) and tag not in ("html", "body", "article", "main"))
         steps = f"{parent.path}/{tag}" + (f".{classes}" if classes else "") if parent else ""
         self.path = steps if steps.count("/") <= PATH_STEPS else steps[steps.index("/", 1) :]
         self.box = self if parent is None or tag in BOXES else parent.box
 
 
+def letters(text: str) -> int:
+    return sum(map(str.isalnum, text))
+
+
 def blocks(html: str) -> tuple[list[Node], list[tuple[Node, str]]]:
     """All elements, and every block of text with the element it stands in, both in page order.
 
-    Text that stands around articles is left out.
+    Text that stands around articles is left out. ``direct`` of an element counts
+    the characters of its blocks, without those that are nothing but links.
     """
-    at, found, text, end = Node("", None), [], [], 0
+    at, found, text, links, linked, end = Node("", None), [], [], [], False, 0
     nodes = [at]
 
     def finish() -> None:
         if text:
             if not at.around and (line := " ".join(unescape("".join(text)).split())):
                 found.append((at, line))
+                if not links or at.tag in HEADINGS or letters(line) > letters(unescape("".join(links))):
+                    at.direct += len(line)
             text.clear()
+        links.clear()
 
     for tag in MARKUP.finditer(html):
         if tag.start() > end:
             text.append(html[end : tag.start()])
+            if linked:
+                links.append(text[-1])
         end = tag.end()
         if not (name := (tag[3] or "").lower()):
             continue
+        linked = not tag[2] if name == "a" else linked and name in INLINE
         if name in EMPTY:
             if name in ("br", "hr"):
                 text.append("\n")
@@ -114,18 +126,34 @@ def blocks(html: str) -> tuple[list[Node], list[tuple[Node, str]]]:
 
 
 def best_container(nodes: list[Node], found: list[tuple[Node, str]]) -> str | None:
-    """The path of the narrowest container that holds most of the text; null if there is no text."""
-    for node, line in found:
-        node.box.chars += len(line)
+    """The path of the narrowest container that holds the whole article; null if there is no text.
+
+    The search goes inward from the page and ends at an article or main element.
+    On its way it leaves behind only blocks of links, and boxes beside the one with
+    all article and main elements, unless they hold a title.
+    """
     for node in reversed(nodes[1:]):  # from the inside out
-        if node.box is node:
-            outer = node.parent.box
+        node.titles += node.tag == "h1" and node.direct > 0
+        outer = node.parent
+        outer.titles += node.titles
+        outer.articles += node.articles
+        if node.box is not node:
+            outer.direct += node.direct
+            outer.chars += node.chars
+            inner = node.inner
+        else:
+            node.chars += node.direct
             outer.chars += node.chars
-            if outer.inner is None or node.chars >= outer.inner.chars:
-                outer.inner = node
+            inner = node
+        if inner is not None and (outer.inner is None or inner.chars >= outer.inner.chars):
+            outer.inner = inner
     best = nodes[0]
-    while best.inner is not None and best.inner.chars >= NARROWER * best.chars:
-        best = best.inner
+    best.chars += best.direct
+    while best.tag not in ARTICLES and (inner := best.inner) is not None and inner.chars:
+        beside = not best.direct and inner.articles and (inner.articles, inner.titles) == (best.articles, best.titles)
+        if inner.chars < best.chars and not beside:
+            break
+        best = inner
     return best.path if found else None
 
 

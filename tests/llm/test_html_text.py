@@ -34,3 +34,17 @@ def test_hosts_agree_on_a_path(spark):
     assert found[5, None] == ("", 0)
     assert found[5, "http://b.example"][0].startswith("A long offer")
     assert html_text.extracted(pages.limit(0)).count() == 0
+
+
+def test_the_whole_article_is_kept():
+    entry = "<div class='entry-content'><p>" + "text " * 50 + "</div>"
+    kept = ["Title", "Lead", ("text " * 50).strip()]
+    for page in (
+        f"<article><h1>Title</h1><p>Lead</p>{entry}</article>",
+        f"<body><a href='#a'>Skip</a> | <a href='#b'>Help</a><div><h1><a href='/1'>Title</a></h1><p>Lead</p>{entry}</div></body>",
+        f"<div><div><h1>Title</h1></div><div>Lead</div>{entry}</div>",
+        f"<body><div>About us</div><main><h1>Title</h1><section>Lead</section><article>{entry}</article></main></body>",
+        f"<body><h1>Title</h1><p>Lead</p><article>{entry}</article></body>",
+    ):
+        assert html_text.main_text(page, None).split("\n\n") == kept
+    assert html_text.main_text("<div><a>One</a></div><div><a>Two</a></div>", None) == "One\n\nTwo"
