@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -38,29 +39,42 @@ NAMED = re.compile(r"""\b(class|id|role)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++)"""
 #: Tags within a line of text, tags without content, and tags whose text is never part of an article.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-OUTSIDE = set("head nav header footer aside menu form button select dialog iframe object".split())
-#: Words in a class, id or role that mark what stands around an article.
-AROUND = set(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu menubar breadcrumb breadcrumbs "
-    "header masthead footer sidebar aside widget widgets comment comments disqus replies respond cookie cookies consent notice notices alert popup modal "
-    "overlay newsletter subscribe subscription signup login share sharing social related recommended search toolbar pagination pager form".split()
+OUTSIDE = set("head nav header footer aside menu button select dialog iframe object".split())
+#: Names in a class, id or role that mark what stands around an article. The first never hold one, however long they are.
+FOREIGN = set(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion comment comments disqus replies respond "
+    "cookie cookies consent newsletter subscribe subscription share sharing related recommended".split()
 )
+AROUND = FOREIGN | set(
+    "banner nav navbar navigation menu menubar breadcrumb breadcrumbs header masthead footer sidebar aside widget widgets notice notices alert popup modal "
+    "overlay signup login social search toolbar pagination pager form".split()
+)
+#: Words that may stand beside these in a longer name, such as site-header; has-sidebar or entry-header mark nothing.
+NEUTRAL = set("site global top bottom left right main primary secondary box bar block area slot container wrapper wrap inner list section item items link links icons buttons posts articles stories".split())
 #: Open tags that end with the next one of the same kind, and what they stay within.
 SIBLINGS = {"p": (), "li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
 
 
+@lru_cache(maxsize=1 << 16)
+def mark(name: str) -> frozenset[str]:
+    """The words of a class, id or role that mark it as standing around an article; none if it also has others."""
+    words = frozenset(re.findall(r"[^\W\d_]+", name))
+    return words & AROUND if words <= AROUND | NEUTRAL else frozenset()
+
+
 class Node:
     """An element and what the search for the article notes on it."""
 
-    __slots__ = ("tag", "parent", "path", "around", "box", "chars", "direct", "titles", "articles", "inner", "inside")
+    __slots__ = ("tag", "parent", "path", "around", "marked", "foreign", "frame", "box", "chars", "direct", "titles", "articles", "inner", "inside")
 
     def __init__(self, tag: str, parent: Node | None, attributes: str = ""):
         named = {k.lower(): unescape(v.strip("\"'")).lower() for k, v in reversed(NAMED.findall(attributes))} if attributes else {}
-        words = set(re.findall(r"[a-z]+", " ".join(named.values())))
+        marks = set().union(*map(mark, " ".join(named.values()).split())) if named and tag not in ("html", "body", *ARTICLES) else set()
         classes = ".".join(sorted(re.sub(r"\d+", "0", named.get("class", "")).split()))
         self.tag, self.parent, self.inner, self.inside = tag, parent, None, False
         self.chars, self.direct, self.titles, self.articles = 0, 0, 0, int(tag in ARTICLES)
-        self.around = bool(parent and parent.around) or tag in OUTSIDE or (bool(words & AROUND) and tag not in ("html", "body", "article", "main"))
+        self.around = bool(parent and parent.around) or tag in OUTSIDE
+        self.marked, self.foreign, self.frame = bool(marks) or tag == "form", bool(marks & FOREIGN), False
         steps = f"{parent.path}/{tag}" + (f".{classes}" if classes else "") if parent else ""
         self.path = steps if steps.count("/") <= PATH_STEPS else steps[steps.index("/", 1) :]
         self.box = self if parent is None or tag in BOXES else parent.box
@@ -116,13 +130,44 @@ def blocks(html: str) -> tuple[list[Node], list[tuple[Node, str]]]:
                 at = node.parent if node.tag == kind else at
             at = Node(name, at, tag[4])
             nodes.append(at)
-        elif tag[4] and (node := Node(name, at, tag[4])).around and not at.around:
+        elif tag[4] and (node := Node(name, at, tag[4])).marked and not at.around:
             finish()
             at = node
             nodes.append(at)
     text.append(html[end:])
     finish()
-    return nodes, found
+    return nodes, within_frames(nodes, found)
+
+
+def within_frames(nodes: list[Node], found: list[tuple[Node, str]]) -> list[tuple[Node, str]]:
+    """The blocks that are in no marked element, other than one around the article.
+
+    That is one with the main element, with the longest article element of a page
+    that has no main element, or with most of the page's text.
+    """
+    if not any(node.marked for node in nodes):
+        return found
+    sizes = dict.fromkeys(nodes, 0)
+    for node, line in found:
+        sizes[node] += len(line)
+    for node in reversed(nodes[1:]):
+        if not node.foreign:
+            sizes[node.parent] += sizes[node]
+    beyond = set()  # in comments, adverts and the like
+    for node in nodes[1:]:
+        if node.foreign or node.parent in beyond:
+            beyond.add(node)
+    articles = [node for node in nodes if node.tag == "article" and node not in beyond and not node.around]
+    mains = [node for node in nodes if node.tag == "main" and not node.around]
+    for node in mains or sorted(articles, key=sizes.get)[-1:]:
+        while node is not None and not node.frame:
+            node.frame, node = True, node.parent
+    for node in nodes[1:]:
+        most = not node.foreign and 2 * sizes[node] > sizes[nodes[0]]
+        node.around = node.around or node.parent.around or (node.marked and not node.frame and not most)
+        if node.around:
+            node.direct = 0
+    return [(node, line) for node, line in found if not node.around]
 
 
 def best_container(nodes: list[Node], found: list[tuple[Node, str]]) -> str | None:

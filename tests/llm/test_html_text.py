@@ -48,3 +48,16 @@ def test_the_whole_article_is_kept():
     ):
         assert html_text.main_text(page, None).split("\n\n") == kept
     assert html_text.main_text("<div><a>One</a></div><div><a>Two</a></div>", None) == "One\n\nTwo"
+
+
+def test_marked_elements_around_an_article_are_kept():
+    article, rest = "<h1>Title</h1><p>Some text", "<div class='site-header'>Shop</div><div class='comments'><article>" + "A long reply. " * 9 + "</article></div>"
+    for page in (
+        f"<div class='content has-sidebar'>{article}</div>",
+        f"<div class='no-sidebar'><div class='entry-header'>{article}</div></div>",
+        f"<form id='form1'>{rest}<div>{article}</div></form>",
+        f"<div class='widget'><form><article>{article}</article></form></div>{rest}",
+        f"<div class='modal'><main>{article}</main></div>{rest}",
+    ):
+        assert html_text.main_text(page, None) == "Title\n\nSome text"
+    assert html_text.main_text(rest.replace("site-header", "related-posts"), None) == ""
