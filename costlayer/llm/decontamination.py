@@ -1,9 +1,11 @@
 """Find documents that contain benchmark passages, also with other numbers, names or units.
 
-A text becomes a template: numbers, names within a sentence and units give way
-to typed placeholders. Windows of template words are joined by hash, and a match
-counts only if its slots are filled consistently: where a benchmark item has the
-same value twice, the document must have one value there too.
+A text is read in three ways: as its plain words, and as two templates in which
+numbers, units and names give way to typed placeholders. Any capitalised word
+may be a name in one template, only those within a sentence in the other. Windows
+of words are joined by hash, and a match counts only if its slots are filled
+consistently: where a benchmark item has the same value twice, the document must
+have one value there too.
 """
 
 from __future__ import annotations
@@ -23,60 +25,95 @@ BROADCAST_WINDOWS = 1_000_000
 
 SPACES = " \t\n\x0b\f\r"
 #: Placeholders, from Unicode's private use area.
-NUMBER, NAME, UNIT = "\ue000", "\ue001", "\ue002"
-PLACEHOLDER = "[\ue000-\ue002]"
+NUMBER, NAME, UNIT, START = "\ue000", "\ue001", "\ue002", "\ue003"
 #: Units of measure, time and money that may follow a number.
 UNITS = "mm|cm|m|km|inch|inches|ft|feet|yards?|miles?|mg|g|kg|oz|lbs?|pounds?|tons?|ml|l|litres?|liters?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|mph|percent|dollars?|euros?|cents?"
-#: In this order: a capitalised word after a lower-case one or a comma, a number with sign and separators, a unit after a number.
+#: In this order: a capitalised word after a lower-case one or a comma, a number with sign and separators, a unit after a number, any other capitalised word.
 SLOTS = (
     (r"(?<=[\p{Ll},;]\s)\p{Lu}[\p{L}\p{M}'’-]*+", NAME),
     (r"(?<![\p{L}\p{N}])[-+$€£]?\p{N}++(?:[.,:/]\p{N}++)*+%?(?!\p{L})", NUMBER),
     (rf"(?<={NUMBER}\s)(?i:{UNITS})(?![\p{{L}}\p{{N}}])", UNIT),
 )
-#: Marks after the last letter or digit of a word.
-ENDS = r"(?<=[\p{L}\p{N}\ue000-\ue002])[^\p{L}\p{N}\s\ue000-\ue002]++(?!\S)"
+#: Marks before the first and after the last letter or digit of a word.
+ENDS = r"(?<=[\p{L}\p{N}\ue000-\ue003])[^\p{L}\p{N}\s\ue000-\ue003]++(?!\S)|(?<!\S)[^\p{L}\p{N}\s\ue000-\ue003]++(?=[\p{L}\p{N}\ue000-\ue003])"
+#: The last bits of a template word's hash: set for a slot, and for one that only any capitalised word fills.
+SLOT, LOOSE = 1, 2
 
 
 def _words(text: Column) -> Column:
     return F.split(F.btrim(text, F.lit(SPACES)), r"[\x20\x09-\x0D]+")
 
 
+def _plain(text: Column) -> Column:
+    """The words in lower case, without the marks around them."""
+    return _words(F.regexp_replace(F.lower(text), ENDS, ""))
+
+
 def _templates(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys``, the hash of every template word, and the ``raw`` words and slot ``values`` (both null if no slot).
+    """``keys``, the words ``raw`` as they stand, the hash of each in ``plain`` and of its template word in ``open``.
 
-    Case and the marks that end a word don't matter. ``values`` has the word
-    behind each placeholder and null elsewhere.
+    Case and the marks around a word don't matter. The last two bits of a hash are
+    clear, but for ``SLOT`` and ``LOOSE`` in ``open``.
     """
     template = F.col("text")
     for pattern, placeholder in SLOTS:
         template = F.regexp_replace(template, pattern, placeholder)
-    rows = texts.select(*keys, "text", F.regexp_replace(F.lower(template), ENDS, "").alias("template"))
-    raw = F.when(F.col("template").rlike(PLACEHOLDER), _words(F.regexp_replace(F.lower("text"), ENDS, "")))
-    rows = rows.select(*keys, _words(F.col("template")).alias("words"), raw.alias("raw"))
-    values = F.when(F.col("raw").isNotNull(), F.transform("words", lambda w, i: F.when(w.rlike(PLACEHOLDER), F.get("raw", i))))
-    return rows.select(*keys, F.transform("words", lambda w: F.xxhash64(w)).alias("h"), "raw", values.alias("values"))
+    rows = texts.select(*keys, _plain(F.col("text")).alias("raw"), _plain(template).alias("words"))
+    rows = rows.select(*keys, "raw", "words", F.transform("raw", lambda w: _clear(F.xxhash64(w))).alias("plain"))
+
+    def word(w: Column, i: Column) -> Column:
+        loose = F.when(F.contains(w, F.lit(START)), SLOT | LOOSE).otherwise(SLOT)
+        slot = _clear(F.xxhash64(F.translate(w, START, NAME))).bitwiseOR(loose.cast("long"))
+        return F.when(w == F.get("raw", i), F.get("plain", i)).otherwise(slot)
+
+    return rows.select(*keys, "raw", "plain", F.transform("words", word).alias("open"))
+
+
+def _clear(h: Column) -> Column:
+    return h.bitwiseAND(F.lit(~(SLOT | LOOSE)).cast("long"))
 
 
 def _windows(templates: DataFrame, keys: list[str], size: int) -> DataFrame:
-    """``keys``, ``size``, ``hash`` and ``at`` of every window of ``size`` words.
+    """``keys``, ``size``, ``hash`` and ``at`` of every window of ``size`` words, once for each way to read it.
 
-    A window with more slots than other words is hashed as it stands, since its
-    template would match nearly anything.
+    A template with more slots than other words is left out, since it would
+    match nearly anything.
     """
+    # the outer form keeps Spark from testing the array for emptiness first, which would build it once more
+    rows = templates.select(*keys, "plain", "open", F.posexplode_outer("plain").alias("at", "first"))
+    rows = rows.where(F.col("at") <= F.size("plain") - size)
+    plain, opened = ([F.get(c, F.col("at") + k) for k in range(size)] for c in ("plain", "open"))
+
+    def has(h: Column, bit: int) -> Column:
+        return h.bitwiseAND(F.lit(bit).cast("long")) == bit
 
-    def words(column: str, start: Column) -> list[Column]:
-        return [F.get(column, start + k) for k in range(size)]
+    def template(slots: list[Column], words: list[Column]) -> Column:
+        filled = sum((s.cast("int") for s in slots), F.lit(0))
+        return F.when((filled > 0) & (filled * 2 <= size), F.xxhash64(*words))
 
-    def open_window(h: Column, i: Column) -> Column:
-        filled = sum((v.isNotNull().cast("int") for v in words("values", i)), F.lit(0))
-        return F.when(filled * 2 > size, F.xxhash64(*words("raw", i))).otherwise(h)
+    strict = template([has(o, SLOT) & ~has(o, LOOSE) for o in opened], [F.when(has(o, LOOSE), p).otherwise(o) for p, o in zip(plain, opened, strict=True)])
+    loose = template([has(o, SLOT) for o in opened], [o.bitwiseOR(F.lit(LOOSE).cast("long")) for o in opened])
+    rows = rows.select(*keys, F.lit(size).alias("size"), "at", F.explode(F.array(F.xxhash64(*plain), strict, loose)).alias("hash"))
+    return rows.where("hash is not null")
 
-    starts = F.slice("h", F.lit(1), F.greatest(F.size("h") - (size - 1), F.lit(0)))
-    hashes = F.transform(starts, lambda _, i: F.xxhash64(*words("h", i)))
-    rows = templates.select(*keys, "raw", "values", hashes.alias("hashes"))
-    rows = rows.select(*keys, F.when(F.col("values").isNull(), F.col("hashes")).otherwise(F.transform("hashes", open_window)).alias("hashes"))
-    # the outer form keeps Spark from testing the array for emptiness first, which would build it once more for every word
-    return rows.select(*keys, F.lit(size).alias("size"), F.posexplode_outer("hashes").alias("at", "hash"))
+
+def _covered(starts: str) -> Column:
+    """How many words the windows at ``starts`` cover."""
+    lengths = F.transform(starts, lambda at, i: F.least("size", F.coalesce(F.get(starts, i + 1) - at, "size")))
+    return F.aggregate(lengths, F.lit(0), lambda a, b: a + b)
+
+
+def _pairs() -> Column:
+    """What fills each slot in the windows at ``starts``: the ``item``'s word, the ``doc``'s, where, and if it is ``loose``."""
+    inside = F.filter(
+        F.sequence(F.lit(0), F.col("item_words") - 1),
+        lambda p: (F.get("item_open", p).bitwiseAND(F.lit(SLOT).cast("long")) != 0) & F.exists("starts", lambda at: (at <= p) & (p < at + F.col("size"))),
+    )
+    loose = F.lit(LOOSE).cast("long")
+    return F.transform(
+        inside,
+        lambda p: F.struct(F.get("item_raw", p).alias("item"), F.get("raw", p + F.col("shift")).alias("doc"), p.alias("p"), (F.get("item_open", p).bitwiseAND(loose) != 0).alias("loose")),
+    )
 
 
 def contaminated(
@@ -95,8 +132,8 @@ def contaminated(
     included) count as one document. Other columns are ignored.
     """
     keys = list(keys)
-    filled = F.btrim("text", F.lit(SPACES)) != ""
-    items = benchmark.where(filled).groupBy(F.array_join(_words(F.lower("text")), " ").alias("same"))
+    has_text = F.btrim("text", F.lit(SPACES)) != ""
+    items = benchmark.where(has_text).groupBy(F.array_join(_words(F.lower("text")), " ").alias("same"))
     items = items.agg(F.min("item_id").alias("item_id"), F.min("text").alias("text")).withColumn("item_words", F.size(_words(F.col("text"))))
     size = F.least("item_words", F.lit(window_words))
     sizes = sorted(r.size for r in items.select(size.alias("size")).distinct().collect()) or [window_words]
@@ -104,27 +141,25 @@ def contaminated(
     wanted = reduce(DataFrame.union, (_windows(items.where(size == n), ["item_id", "item_words"], n) for n in sizes)).withColumnRenamed("at", "item_at")
     if wanted.count() <= broadcast_windows:
         wanted = F.broadcast(wanted)
-    docs = docs.where(filled).select(F.struct(*keys).alias("doc"), "text")
+    docs = docs.where(has_text).select(F.struct(*keys).alias("doc"), "text")
     found = reduce(DataFrame.union, (_windows(_templates(docs, ["doc"]), ["doc"], n) for n in sizes)).join(wanted, ["hash", "size"])
 
     # windows that match at the same distance from each other belong to one copy; the item's length bounds their number
     copies = found.groupBy("doc", "item_id", "item_words", "size", (F.col("at") - F.col("item_at")).alias("shift"))
     copies = copies.agg(F.sort_array(F.collect_set("item_at")).alias("starts"))
-    covered = F.transform("starts", lambda at, i: F.least("size", F.coalesce(F.get("starts", i + 1) - at, "size")))
-    copies = copies.withColumn("matched_words", F.aggregate(covered, F.lit(0), lambda a, b: a + b))
-    copies = saved(copies.where(F.col("matched_words") >= F.least("item_words", F.lit(match_words))), "decontamination")
+    copies = copies.withColumn("matched_words", _covered("starts"))
+    enough = F.col("matched_words") >= F.least("item_words", F.lit(match_words))
+    copies = saved(copies.where(enough), "decontamination")
 
     # only now look up what fills the slots, in the few documents that have a copy
-    item_values = items.where("values is not null").select("item_id", F.col("values").alias("item_values"))
-    copies = copies.join(item_values, "item_id", "left")
-    closed = copies.where("item_values is null")
-    copied = docs.join(copies.where("item_values is not null").select("doc").distinct(), "doc", "left_semi")
-    slotted = copies.join(_templates(copied, ["doc"]).select("doc", "values"), "doc")
-    inside = F.filter(
-        F.sequence(F.lit(0), F.col("item_words") - 1),
-        lambda p: F.get("item_values", p).isNotNull() & F.exists("starts", lambda at: (at <= p) & (p < at + F.col("size"))),
-    )
-    pairs = F.array_distinct(F.transform(inside, lambda p: F.struct(F.get("item_values", p).alias("item"), F.get("values", p + F.col("shift")).alias("doc"))))
-    slotted = slotted.withColumn("pairs", pairs).where(F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))) == F.size("pairs"))
-    proved = closed.select("doc", "item_id", "matched_words", "item_words").union(slotted.select("doc", "item_id", "matched_words", "item_words"))
+    copied = docs.join(copies.select("doc").distinct(), "doc", "left_semi")
+    filled = copies.join(items.select("item_id", F.col("raw").alias("item_raw"), F.col("open").alias("item_open")), "item_id")
+    filled = filled.join(_templates(copied, ["doc"]).select("doc", "raw"), "doc").withColumn("pairs", _pairs())
+    # the first word of a sentence may be no name: where it was changed in one place only, the windows there don't match
+    changed = F.filter("pairs", lambda x: x["loose"] & (x["item"] != x["doc"]) & F.exists("pairs", lambda y: (y["item"] == x["item"]) & (y["doc"] != x["doc"])))
+    filled = filled.withColumn("changed", F.transform(changed, lambda x: x["p"]))
+    filled = filled.withColumn("starts", F.filter("starts", lambda at: ~F.exists("changed", lambda p: (at <= p) & (p < at + F.col("size")))))
+    filled = filled.withColumn("matched_words", _covered("starts")).where(enough).withColumn("pairs", _pairs())
+    values = F.array_distinct(F.transform("pairs", lambda x: F.struct(x["item"], x["doc"])))
+    proved = filled.where(F.size(F.array_distinct(F.transform("pairs", lambda x: x["item"]))) == F.size(values))
     return proved.groupBy("doc", "item_id").agg(F.max("matched_words").alias("matched_words"), F.max("item_words").alias("item_words")).select("doc.*", "item_id", "matched_words", "item_words")

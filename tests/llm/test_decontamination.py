@@ -42,3 +42,9 @@ def test_equal_items_and_empty_tables(spark):
     assert found(spark, [OTHER], [OTHER.lower(), OTHER, None, " "]) == [(0, 0)]
     assert found(spark, [OTHER], [None]) == []
     assert found(spark, [None]) == []
+
+
+def test_short_items_are_found_in_any_case_and_place(spark):
+    items = ["What is the capital of France?", "Der Hund und die Katze jagen im Garten hinter dem Haus von Anna einen Ball", SHORT]
+    texts = ["He asked What is the capital of France?", 'Question\n"What is the capital of France?"', items[0].lower(), items[1].lower(), "He knew what the capital of France is"]
+    assert found(spark, texts, items) == [(0, 0), (1, 0), (2, 0), (3, 1)]
