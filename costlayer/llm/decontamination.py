@@ -33,6 +33,7 @@ SLOTS = (
     (r"(?<=[\p{Ll},;]\s)\p{Lu}[\p{L}\p{M}'’-]*+", NAME),
     (r"(?<![\p{L}\p{N}])[-+$€£]?\p{N}++(?:[.,:/]\p{N}++)*+%?(?!\p{L})", NUMBER),
     (rf"(?<={NUMBER}\s)(?i:{UNITS})(?![\p{{L}}\p{{N}}])", UNIT),
+    (r"(?<![\p{L}\p{M}\p{N}'’-])\p{Lu}[\p{L}\p{M}'’-]*+", START),
 )
 #: Marks before the first and after the last letter or digit of a word.
 ENDS = r"(?<=[\p{L}\p{N}\ue000-\ue003])[^\p{L}\p{N}\s\ue000-\ue003]++(?!\S)|(?<!\S)[^\p{L}\p{N}\s\ue000-\ue003]++(?=[\p{L}\p{N}\ue000-\ue003])"
@@ -79,22 +80,18 @@ def _windows(templates: DataFrame, keys: list[str], size: int) -> DataFrame:
     A template with more slots than other words is left out, since it would
     match nearly anything.
     """
+    flag = F.lit(SLOT).cast("long")
+    strict = F.transform("open", lambda o, i: F.when(o.bitwiseAND(F.lit(LOOSE).cast("long")) != 0, F.get("plain", i)).otherwise(o))
+    loose = F.transform("open", lambda o: o.bitwiseAND(F.lit(~LOOSE).cast("long")))
+    # one reading a row keeps the code for a window small enough to be compiled
+    rows = templates.select(*keys, F.posexplode_outer(F.array("plain", strict, loose)).alias("reading", "h"))
     # the outer form keeps Spark from testing the array for emptiness first, which would build it once more
-    rows = templates.select(*keys, "plain", "open", F.posexplode_outer("plain").alias("at", "first"))
-    rows = rows.where(F.col("at") <= F.size("plain") - size)
-    plain, opened = ([F.get(c, F.col("at") + k) for k in range(size)] for c in ("plain", "open"))
-
-    def has(h: Column, bit: int) -> Column:
-        return h.bitwiseAND(F.lit(bit).cast("long")) == bit
-
-    def template(slots: list[Column], words: list[Column]) -> Column:
-        filled = sum((s.cast("int") for s in slots), F.lit(0))
-        return F.when((filled > 0) & (filled * 2 <= size), F.xxhash64(*words))
-
-    strict = template([has(o, SLOT) & ~has(o, LOOSE) for o in opened], [F.when(has(o, LOOSE), p).otherwise(o) for p, o in zip(plain, opened, strict=True)])
-    loose = template([has(o, SLOT) for o in opened], [o.bitwiseOR(F.lit(LOOSE).cast("long")) for o in opened])
-    rows = rows.select(*keys, F.lit(size).alias("size"), "at", F.explode(F.array(F.xxhash64(*plain), strict, loose)).alias("hash"))
-    return rows.where("hash is not null")
+    rows = rows.select(*keys, "reading", "h", F.posexplode_outer("h").alias("at", "first")).where(F.col("at") <= F.size("h") - size)
+    words = [f"w{k}" for k in range(size)]
+    rows = rows.select(*keys, "reading", "at", *(F.get("h", F.col("at") + k).alias(w) for k, w in enumerate(words)))
+    filled = sum((F.col(w).bitwiseAND(flag) for w in words), F.lit(0))
+    rows = rows.where((F.col("reading") == 0) | ((filled > 0) & (filled * 2 <= size)))
+    return rows.select(*keys, F.lit(size).alias("size"), "at", F.xxhash64(*words).alias("hash"))
 
 
 def _covered(starts: str) -> Column:

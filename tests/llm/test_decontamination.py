@@ -48,3 +48,12 @@ def test_short_items_are_found_in_any_case_and_place(spark):
     items = ["What is the capital of France?", "Der Hund und die Katze jagen im Garten hinter dem Haus von Anna einen Ball", SHORT]
     texts = ["He asked What is the capital of France?", 'Question\n"What is the capital of France?"', items[0].lower(), items[1].lower(), "He knew what the capital of France is"]
     assert found(spark, texts, items) == [(0, 0), (1, 0), (2, 0), (3, 1)]
+
+
+def test_names_at_the_start_of_a_sentence_may_differ(spark):
+    apples = "Tom has 12 apples. Anna has 5 apples. How many apples do they have together?"
+    rivers = f"The {OTHER.lower()}. The end comes late in the year"
+    texts = [apples.replace("Tom", "Ben").replace("Anna", "Eve"), apples.replace("Tom", "Ben").replace("Anna", "Ben").replace("How", "So"), rivers.replace(". The", ". An")]
+    assert found(spark, texts, [apples, rivers]) == [(0, 0), (1, 0), (2, 1)]
+    twice = "Tom has 12 apples. Tom eats 5 apples. How many apples are then left?"
+    assert found(spark, [twice.replace("Tom", "Ben"), twice.replace("Tom", "Ben", 1)], [twice]) == [(0, 0)]
