@@ -141,7 +141,9 @@ def learned_texts(docs: DataFrame) -> tuple[tuple[str, str], ...]:
     """
     rows = docs.where(~held_out() & F.col("lang").isNotNull() & (F.length("text") > 0))
     learned = []
-    for lang, n in sorted((r.lang, r["count"]) for r in rows.groupBy("lang").count().collect()):
+    # copies are drawn together, so they count once
+    texts_of = rows.select("lang", F.xxhash64("text").alias("h")).distinct().groupBy("lang").count()
+    for lang, n in sorted((r.lang, r["count"]) for r in texts_of.collect()):
         some = sample(rows.where(F.col("lang") == lang), "text", LEARNED_DOCS, n).select("text").distinct()
         texts = sorted((r.text for r in some.orderBy(F.xxhash64("text")).limit(LEARNED_DOCS).collect()), key=len)
         taken = [t for t, total in zip(texts, np.cumsum([len(t) for t in texts]), strict=True) if total <= LEARNED_CHARS]
