@@ -33,10 +33,10 @@ SLOTS = (
     (r"(?<=[\p{Ll},;]\s)\p{Lu}[\p{L}\p{M}'’-]*+", NAME),
     (r"(?<![\p{L}\p{N}])[-+$€£]?\p{N}++(?:[.,:/]\p{N}++)*+%?(?!\p{L})", NUMBER),
     (rf"(?<={NUMBER}\s)(?i:{UNITS})(?![\p{{L}}\p{{N}}])", UNIT),
-    (r"(?<![\p{L}\p{M}\p{N}'’-])\p{Lu}[\p{L}\p{M}'’-]*+", START),
+    (r"(?=\p{Lu})(?<![\p{L}\p{M}\p{N}'’-])\p{Lu}[\p{L}\p{M}'’-]*+", START),
 )
 #: Marks before the first and after the last letter or digit of a word.
-ENDS = r"(?<=[\p{L}\p{N}\ue000-\ue003])[^\p{L}\p{N}\s\ue000-\ue003]++(?!\S)|(?<!\S)[^\p{L}\p{N}\s\ue000-\ue003]++(?=[\p{L}\p{N}\ue000-\ue003])"
+ENDS = r"(?=[^\p{L}\p{N}\s\ue000-\ue003])(?:(?<=[\p{L}\p{N}\ue000-\ue003])[^\p{L}\p{N}\s\ue000-\ue003]++(?!\S)|(?<!\S)[^\p{L}\p{N}\s\ue000-\ue003]++(?=[\p{L}\p{N}\ue000-\ue003]))"
 #: The last bits of a template word's hash: set for a slot, and for one that only any capitalised word fills.
 SLOT, LOOSE = 1, 2
 

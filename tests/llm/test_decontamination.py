@@ -56,4 +56,4 @@ def test_names_at_the_start_of_a_sentence_may_differ(spark):
     texts = [apples.replace("Tom", "Ben").replace("Anna", "Eve"), apples.replace("Tom", "Ben").replace("Anna", "Ben").replace("How", "So"), rivers.replace(". The", ". An")]
     assert found(spark, texts, [apples, rivers]) == [(0, 0), (1, 0), (2, 1)]
     twice = "Tom has 12 apples. Tom eats 5 apples. How many apples are then left?"
-    assert found(spark, [twice.replace("Tom", "Ben"), twice.replace("Tom", "Ben", 1)], [twice]) == [(0, 0)]
+    assert found(spark, [twice.replace("Tom", "Ben"), twice.replace("Tom", "Ben", 1).replace("Tom", "Jim")], [twice]) == [(0, 0)]
