@@ -2,12 +2,18 @@
 
 Every landed file is one row ``(dataset, file_name, body)``. The file text is
 normalised (a leading byte-order mark dropped, CR LF and lone CR turned into
-LF, also inside quotes). The first line that isn't blank gives the delimiter:
-whichever of comma, tab, semicolon, space, colon and pipe occurs most often
-outside quotes (ties in that order). With it the text is cut into records and
-fields. A quote opens a value only at the start of a field, where the value may
-span lines; elsewhere, as in ``19" wheel``, it is text like any other, and so is
-what follows a closing quote. Blank lines outside quotes fall away.
+LF, also inside quotes). The first line that isn't blank shows the dialect:
+
+- the delimiter, whichever of comma, tab, semicolon, colon and pipe occurs most
+  often outside quotes (ties in that order), or a space if none does;
+- the quote character, a single quote if one encloses the first name, else a
+  double quote;
+- whether spaces before a field are skipped, if every delimiter has one after it.
+
+With it the text is cut into records and fields. A quote opens a value only at
+the start of a field, where the value may span lines; elsewhere, as in
+``19" wheel``, it is text like any other, and so is what follows a closing quote.
+Blank lines outside quotes fall away.
 
 For a file up to one split this is JVM-side expression work on one row per
 file, with no Python parser and no shuffle. A larger file is read as lines
@@ -158,18 +164,25 @@ def normalized(body: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(body, f"^{BOM}", ""), "\r\n?", "\n")
 
 
-def _pattern(delimiter: Column, template: str) -> Column:
-    """``template`` with every ``~`` replaced by the delimiter, for use inside and outside a character class."""
-    return F.replace(F.lit(template), F.lit("~"), F.coalesce(delimiter_regex(delimiter), F.lit("\\x00")))
+def _pattern(dialect: Column, template: str) -> Column:
+    """``template`` for a dialect: ``~`` stands for the delimiter, ``"`` for the quote character, ``_`` for spaces to skip."""
+    quoted = F.replace(F.lit(template), F.lit('"'), dialect["quote"])
+    skipping = F.replace(quoted, F.lit("_"), F.when(dialect["skip"], " *+").otherwise(""))
+    return F.replace(skipping, F.lit("~"), F.coalesce(delimiter_regex(dialect["delimiter"]), F.lit("\\x00")))
 
 
 def first_line_with_text(text: Column) -> Column:
     return F.regexp_extract(text, "[^\n]+", 0)
 
 
-def records(text: Column, delimiter: Column) -> Column:
+# A field and a record in the templates of :func:`_pattern`.
+FIELD = f'_(?:{OPEN}"?+)?+[^~\n]*+'
+RECORD = f"(?=[^\n]){FIELD}(?:~{FIELD})*+"
+
+
+def records(text: Column, dialect: Column) -> Column:
     """The records of normalised text, header first; blank lines outside quotes are skipped."""
-    return F.regexp_extract_all(text, _pattern(delimiter, f'(?:(?<![^~\n]){OPEN}"?+|[^"\n]++|")++'), 0)
+    return F.regexp_extract_all(text, _pattern(dialect, RECORD), 0)
 
 
 def outside_quotes(text: Column) -> Column:
@@ -204,16 +217,45 @@ def delimiter_regex(delimiter: Column) -> Column:
     return out
 
 
-def unquote(value: Column) -> Column:
+def header_dialect(header: Column, delimiter: str | None = None) -> Column:
+    """The dialect that a header line shows: a struct of ``delimiter``, ``quote`` and ``skip``.
+
+    ``delimiter`` is null when none of the candidates occurs, and fixed if given.
+    """
+    single = F.regexp_like(header, F.lit("^'(?:[^']++|'')*+'(?:[,\\t;: |]|\\z)"))
+    bare = F.when(single, F.regexp_replace(header, QUOTED.replace('"', "'"), "")).otherwise(outside_quotes(header))
+    quote = F.when(single, "'").otherwise('"')
+    if delimiter is None:
+        # a space counts only where nothing else parts the names, so it comes last
+        apart = [F.struct(count_of(bare, d).alias("n"), F.lit(-i).alias("rank"), F.lit(d).alias("d")) for i, d in enumerate(DELIMITERS) if d != " "]
+        best = F.array_max(F.array(*apart))
+        chosen = F.when(best["n"] > 0, best["d"]).when(F.contains(bare, F.lit(" ")), " ")
+    else:
+        chosen = F.lit(delimiter)
+    followed = F.length(F.replace(bare, F.concat(chosen, F.lit(" ")), F.lit("")))
+    skip = (chosen != " ") & F.contains(bare, chosen) & (F.length(bare) - followed == 2 * (F.length(bare) - F.length(F.replace(bare, chosen, F.lit("")))))
+    return F.struct(chosen.alias("delimiter"), quote.alias("quote"), F.coalesce(skip, F.lit(False)).alias("skip"))
+
+
+def plain_dialect(delimiter: Column) -> Column:
+    """Double quotes and no skipped spaces."""
+    return F.struct(delimiter.alias("delimiter"), F.lit('"').alias("quote"), F.lit(False).alias("skip"))
+
+
+def unquote(value: Column, quote: Column) -> Column:
     """Drop the quotes around a value, read a doubled quote in it as one, and keep what follows it."""
-    inner = F.regexp_extract(value, OPEN, 0)
-    rest = F.substring(value, F.length(inner) + 2, F.length(value))
-    return F.when(value.startswith('"'), F.concat(F.replace(F.substring(inner, F.lit(2), F.length(inner)), F.lit('""'), F.lit('"')), rest)).otherwise(value)
+    end = F.length(value)
+    plain = F.position(quote, value, F.lit(2)) == end  # no quote but the two around it
+    inner = F.regexp_substr(value, F.replace(F.lit(OPEN), F.lit('"'), quote))
+    rest = F.substring(value, F.length(inner) + 2, end)
+    doubled = F.concat(F.replace(F.substring(inner, F.lit(2), F.length(inner)), F.concat(quote, quote), quote), rest)
+    return F.when(~F.startswith(value, quote), value).when(plain, F.substring(value, F.lit(2), end - 2)).otherwise(doubled)
 
 
-def fields(record: Column, delimiter: Column) -> Column:
+def fields(record: Column, dialect: Column) -> Column:
     """The unquoted fields of one record."""
-    return F.transform(F.regexp_extract_all(record, _pattern(delimiter, f'(?<![^~])({OPEN}"?+[^~]*+|[^~]*+)'), 1), unquote)
+    values = F.regexp_extract_all(record, _pattern(dialect, f'(?<![^~])_({OPEN}"?+[^~]*+|[^~]*+)'), 1)
+    return F.transform(values, lambda value: unquote(value, dialect["quote"]))
 
 
 # ---------------------------------------------------------------- parsed files
@@ -223,87 +265,64 @@ def parse_files(files: DataFrame, delimiter: str | None = None) -> DataFrame:
     """Per file: its header names, delimiter, data records and blank-line count.
 
     Input columns ``dataset``, ``file_name``, ``body``; output adds
-    ``delimiter``, ``header`` (array), ``rows`` (array of records after the
-    header) and ``blank_lines``. The delimiter is detected from each file's
-    header unless ``delimiter`` names one of the candidates for all files.
+    ``dialect``, ``header`` (array), ``rows`` (array of records after the
+    header) and ``blank_lines``. The dialect comes from each file's header,
+    but ``delimiter`` may name one of the candidates for all files.
     """
     if delimiter is not None and delimiter not in DELIMITERS:
         raise ValueError(f"delimiter must be one of {DELIMITERS!r}, not {delimiter!r}")
-    chosen = F.lit(delimiter) if delimiter is not None else header_delimiter(first_line_with_text(F.col("__text")))
-    text = normalized(F.col("body"))
-    recs = records(F.col("__text"), F.col("delimiter"))
-    quoted = _pattern(F.col("delimiter"), f'(?<![^~\n]){OPEN}"?+')
-    lines = F.split(F.regexp_replace(F.col("__text"), quoted, F.lit("Q")), "\n", -1)
-    blank = (
-        F.size(F.filter(lines, lambda x: x == ""))
-        - F.when(F.col("__text").endswith("\n"), 1).otherwise(0)
-        - F.when(F.col("__text") == "", 1).otherwise(0)
-    )
+    text, dialect = F.col("__text"), F.col("dialect")
     return (
-        files.withColumn("__text", text)
-        .withColumn("delimiter", chosen)
-        .withColumn("__records", recs)
+        files.withColumn("__text", normalized(F.col("body")))
+        .withColumn("dialect", header_dialect(first_line_with_text(text), delimiter))
+        .withColumn("__records", records(text, dialect))
         .withColumn("__head", F.try_element_at(F.col("__records"), F.lit(1)))
-        .withColumn("header", F.when(F.col("__head").isNotNull(), fields(F.col("__head"), F.col("delimiter"))))
+        .withColumn("header", F.when(F.col("__head").isNotNull(), fields(F.col("__head"), dialect)))
         .withColumn("rows", F.slice(F.col("__records"), 2, F.greatest(F.size("__records") - 1, F.lit(0))))
-        .withColumn("blank_lines", blank.cast(LongType()))
-        .drop("__text", "__records", "__head")
+        .withColumn("blank_lines", F.length(F.regexp_replace(text, _pattern(dialect, f"{RECORD}\n?+"), F.lit(""))).cast(LongType()))
+        .drop("__text", "__records", "__head", "body")
     )
 
 
-def envelope_of_fields(header: Column, values: Column) -> Column:
-    """A record's JSON envelope: one key per header name in header order.
+def with_envelopes(records: DataFrame) -> DataFrame:
+    """Add ``content``, the JSON envelope of each ``record``: one key per name of its ``header``, in header order.
 
     A repeated name keeps its last value; names beyond a short record's
     fields are JSON null; surplus fields go under the key ``"null"`` as an
     array of strings.
     """
-    names = F.array_distinct(header)
-    n = F.size(header)
-    k = F.size(values)
-
-    def last_value(name: Column) -> Column:
-        position = (n - F.array_position(F.reverse(header), name) + 1).cast("int")
-        return F.try_element_at(values, position)
-
-    picked = F.transform(names, last_value)
+    # a column of its own, so that a record is cut into fields once
+    records = records.withColumn("__values", fields(F.col("record"), F.col("dialect")))
+    names, values = F.array_distinct("header"), F.col("__values")
+    n, k = F.size("header"), F.size(values)
+    last = F.transform(names, lambda name: F.try_element_at(values, (n - F.array_position(F.reverse("header"), name) + 1).cast("int")))
+    picked = F.when((k == n) & (F.size(names) == n), values).otherwise(last)
     body = F.to_json(F.map_from_arrays(names, picked))
     surplus = F.to_json(F.slice(values, n + 1, F.greatest(k - n, F.lit(1))))
-    with_surplus = F.concat(
-        F.substring(body, F.lit(1), F.length(body) - 1),
-        F.when(F.size(names) > 0, F.lit(",")).otherwise(F.lit("")),
-        F.lit('"null":'),
-        surplus,
-        F.lit("}"),
-    )
-    return F.when(k > n, with_surplus).otherwise(body)
+    comma = F.when(n > 0, F.lit(",")).otherwise(F.lit(""))
+    records = records.withColumn("__body", body)
+    with_surplus = F.concat(F.substring("__body", F.lit(1), F.length("__body") - 1), comma, F.lit('"null":'), surplus, F.lit("}"))
+    return records.withColumn("content", F.when(k > n, with_surplus).otherwise(F.col("__body"))).drop("__values", "__body")
 
 
-def landed_records(files: DataFrame, delimiter: str | None = None) -> DataFrame:
-    """One envelope per record of each file: ``dataset, file_name, record_no, content``.
+def landed_records(files: DataFrame, delimiter: str | None = None, keep: Sequence[str] = ("dataset", "file_name")) -> DataFrame:
+    """One envelope per record of each file: the columns ``keep`` of its file, ``record_no``, ``content``.
 
     ``record_no`` counts a file's records from 1 (the header is not a record).
     Works on batch and streaming frames alike. ``delimiter`` fixes the
     delimiter instead of detecting it per file.
     """
     parsed = parse_files(files, delimiter)
-    exploded = parsed.select(
-        "dataset", "file_name", "delimiter", "header", F.posexplode("rows").alias("__pos", "__record")
-    )
-    values = fields(F.col("__record"), F.col("delimiter"))
-    return exploded.select(
-        "dataset",
-        "file_name",
-        (F.col("__pos") + 1).cast(LongType()).alias("record_no"),
-        envelope_of_fields(F.col("header"), values).alias("content"),
-    )
+    # the outer form keeps Spark from testing the array first, which would parse every file once more
+    rows = parsed.select(*keep, "dialect", "header", F.posexplode_outer("rows").alias("__pos", "record")).where("__pos is not null")
+    return with_envelopes(rows).select(*keep, (F.col("__pos") + 1).cast(LongType()).alias("record_no"), "content")
 
 
 def file_quality(files: DataFrame) -> DataFrame:
     """Per file: records, short records, records with surplus fields, skipped blank lines."""
     parsed = parse_files(files)
     n = F.size("header")
-    widths = F.transform("rows", lambda r: F.size(fields(r, F.col("delimiter"))))
+    widths = F.transform("rows", lambda r: F.size(fields(r, F.col("dialect"))))
     return parsed.select(
         "dataset",
         "file_name",
@@ -374,7 +393,7 @@ def file_profile(files: DataFrame) -> DataFrame:
         body.startswith(BOM).alias("has_bom"),
         line_end.alias("line_end"),
         delimiter.alias("delimiter"),
-        fields(clean_line, delimiter).alias("header"),
+        fields(clean_line, plain_dialect(delimiter)).alias("header"),
     )
 
 
@@ -494,13 +513,13 @@ def records_of_lines(lines: DataFrame, delimiter: str | None = None) -> tuple[Da
         (F.col("block") == 0) & (F.row_number().over(in_split) == 1), F.regexp_replace("value", f"^{BOM}", "")
     ).otherwise(F.col("value"))
     lines = lines.withColumn("value", value)
-    chosen = F.lit(delimiter) if delimiter is not None else header_delimiter(F.min_by("value", F.struct("block", "pos")))
-    heads = lines.where("value <> ''").groupBy("dataset", "file_name").agg(chosen.alias("__delimiter"))
-    whole = f'(?:(?:{QUOTED}[^~]*+|(?!")[^~]*+)~)*+{OPEN}'  # complete fields, then one that stays open
-    from_outside = F.regexp_like("value", _pattern(F.col("__delimiter"), f"^{whole}\\z"))
-    from_inside = F.regexp_like("value", _pattern(F.col("__delimiter"), f'^(?:[^"]++|"")*+(?:"[^~]*+~{whole})?+\\z'))
-    lines = lines.join(heads, ["dataset", "file_name"], "left").withColumn("__out0", F.coalesce(from_outside, F.lit(False)))
-    lines = lines.withColumn("__out1", F.coalesce(from_inside, F.lit(True))).withColumn("__blank", F.col("value") == "")
+    heads = lines.where("value <> ''").groupBy("dataset", "file_name").agg(F.min_by("value", F.struct("block", "pos")).alias("__head"))
+    heads = heads.withColumn("__dialect", header_dialect(F.col("__head"), delimiter))
+    whole = f'(?:_(?:{QUOTED}[^~]*+|(?!")[^~]*+)~)*+_{OPEN}'  # complete fields, then one that stays open
+    patterns = (f"^{whole}\\z", f'^(?:[^"]++|"")*+(?:"[^~]*+~{whole})?+\\z')
+    heads = heads.select("dataset", "file_name", *(_pattern(F.col("__dialect"), p).alias(f"__open{i}") for i, p in enumerate(patterns)))
+    lines = lines.join(heads, ["dataset", "file_name"], "left").withColumn("__out0", F.coalesce(F.regexp_like("value", F.col("__open0")), F.lit(False)))
+    lines = lines.withColumn("__out1", F.coalesce(F.regexp_like("value", F.col("__open1")), F.lit(True))).withColumn("__blank", F.col("value") == "").drop("__open0", "__open1")
     settled, turns = _chained(in_split, F.col("__out0"), F.col("__out1"))
     lines = lines.withColumn("__settled", settled).withColumn("__turns", turns)
     lines = lines.withColumn("__last", F.last("__settled", ignorenulls=True).over(before))
@@ -566,13 +585,10 @@ def records_of_lines(lines: DataFrame, delimiter: str | None = None) -> tuple[Da
 
 
 def headers_of(records: DataFrame, delimiter: str | None = None) -> DataFrame:
-    """Per file, from its record 0: ``dataset, file_name, delimiter, header``."""
+    """Per file, from its record 0: ``dataset, file_name, dialect, header``."""
     head = records.where(F.col("record_no") == 0)
-    chosen = F.lit(delimiter) if delimiter is not None else header_delimiter(first_line_with_text(F.col("record")))
-    with_delimiter = head.withColumn("delimiter", chosen)
-    return with_delimiter.select(
-        "dataset", "file_name", "delimiter", fields(F.col("record"), F.col("delimiter")).alias("header")
-    )
+    head = head.withColumn("dialect", header_dialect(first_line_with_text(F.col("record")), delimiter))
+    return head.select("dataset", "file_name", "dialect", fields(F.col("record"), F.col("dialect")).alias("header"))
 
 
 def envelopes_of_lines(lines: DataFrame, delimiter: str | None = None) -> DataFrame:
@@ -580,10 +596,7 @@ def envelopes_of_lines(lines: DataFrame, delimiter: str | None = None) -> DataFr
     records, _ = records_of_lines(lines, delimiter)
     headers = headers_of(records, delimiter)
     data = records.where(F.col("record_no") >= 1).join(headers, ["dataset", "file_name"])
-    values = fields(F.col("record"), F.col("delimiter"))
-    return data.select(
-        "dataset", "file_name", "record_no", envelope_of_fields(F.col("header"), values).alias("content")
-    )
+    return with_envelopes(data).select("dataset", "file_name", "record_no", "content")
 
 
 def drift_of_lines(lines: DataFrame) -> DataFrame:
@@ -620,7 +633,7 @@ def quality_of_lines(lines: DataFrame) -> DataFrame:
     records, skipped = records_of_lines(lines)
     headers = headers_of(records)
     data = records.where(F.col("record_no") >= 1).join(headers, ["dataset", "file_name"])
-    width = F.size(fields(F.col("record"), F.col("delimiter")))
+    width = F.size(fields(F.col("record"), F.col("dialect")))
     n = F.size("header")
     counts = data.groupBy("dataset", "file_name").agg(
         F.count(F.lit(1)).alias("records"),
