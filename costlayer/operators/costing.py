@@ -145,6 +145,14 @@ def cost_tiers(sales: DataFrame, catalog: DataFrame, fallback_ratio: Decimal = F
     reports can explain an unpriced line.
     """
     paired, empty, null_code = with_catalog_facts(attach_average(match_exact(sales, catalog), catalog), catalog)
+    return with_costs(paired, empty, null_code, fallback_ratio).drop(FACTS)
+
+
+def with_costs(paired: DataFrame, empty: Column, null_code: Column, fallback_ratio: Decimal = FALLBACK_RATIO) -> DataFrame:
+    """Apply the cost rules to sales lines that have ``matched``, ``material_cost``, ``known`` and ``avg_cost``.
+
+    ``empty`` and ``null_code`` say whether the catalog is empty and whether it holds a NULL code.
+    """
     price = F.col("sales_price")
     tier = (
         F.when(price <= 0, F.lit(1))
@@ -162,7 +170,6 @@ def cost_tiers(sales: DataFrame, catalog: DataFrame, fallback_ratio: Decimal = F
     )
     return (
         paired.withColumn("tier", tier)
-        .drop(FACTS)
         .withColumn("production_costs", cost)
         .withColumn("profit", (price - F.col("production_costs")).cast(MONEY))
     )

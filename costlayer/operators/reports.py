@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, IntegerType
 
 from costlayer.functions.numbers import MONEY, TOTAL
 from costlayer.operators.costing import FALLBACK_RATIO
+from costlayer.operators.periods import agreed
 
 # Percentile accuracy: relative rank error 1/10000, well inside 1% of a group.
 PERCENTILE_ACCURACY = 10000
@@ -168,10 +169,6 @@ def current_nameplates(nameplates: DataFrame) -> DataFrame:
 
     Each is NULL where those rows disagree on it.
     """
-
-    def agreed(name):
-        return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
-
     per_delivery = nameplates.groupBy("nameplate_code", "landed_at").agg(agreed("brand"), agreed("platform"))
     newest = F.max_by(F.struct("brand", "platform"), "landed_at").alias("newest")
     return per_delivery.groupBy("nameplate_code").agg(newest).select("nameplate_code", "newest.*")

@@ -402,3 +402,94 @@ SELECT model, option_code, timezone('UTC', landed_at), source_file, material_cos
   AND EXISTS (SELECT 1 FROM history e WHERE e.model = h.model AND e.option_code = h.option_code
     AND e.material_cost <> h.material_cost AND e.landed_at <= h.landed_at)
 FROM history h"""
+
+RESTATE_PROFIT_SQL = f"""WITH {SALES_CTE.replace("SELECT", "SELECT source_file, landed_at,", 1)},
+{_updated(CATALOG_CTE, "options_data", "catalog_updates", "landed_at")},
+lines AS (
+  SELECT *, landed_at AS t, 0 AS restated FROM sales
+  UNION ALL SELECT *, TIMESTAMPTZ '2999-01-01 00:00:00+00', 1 FROM sales
+),
+times AS (SELECT DISTINCT t FROM lines),
+in_force AS (
+  SELECT t, c.* FROM times JOIN catalog c ON c.landed_at <= t
+  WHERE NOT EXISTS (SELECT 1 FROM catalog n WHERE n.model IS NOT DISTINCT FROM c.model
+    AND n.option_code IS NOT DISTINCT FROM c.option_code AND n.landed_at > c.landed_at AND n.landed_at <= t)
+),
+means AS (
+  SELECT t, option_code, {_exact_mean('material_cost')} AS avg_cost
+  FROM (SELECT DISTINCT t, model, option_code, option_desc, material_cost FROM in_force) GROUP BY t, option_code
+),
+facts AS (SELECT t, count(f.t) AS catalog_rows, count(f.t) FILTER (WHERE f.option_code IS NULL) AS without_code FROM times LEFT JOIN in_force f USING (t) GROUP BY t),
+priced AS (
+  SELECT l.*, CAST(CASE
+      WHEN sales_price <= 0 THEN 0
+      WHEN c.option_code IS NOT NULL THEN c.material_cost
+      WHEN m.option_code IS NOT NULL THEN avg_cost
+      WHEN catalog_rows = 0 OR (options_code IS NOT NULL AND without_code = 0) THEN sales_price * 0.45
+    END AS DECIMAL(28,9)) AS cost
+  FROM lines l JOIN facts USING (t)
+  LEFT JOIN in_force c ON c.t = l.t AND c.option_code = l.options_code AND c.model = l.model_text
+  LEFT JOIN means m ON m.t = l.t AND m.option_code = l.options_code
+),
+totals AS (
+  SELECT source_file, landed_at, restated, count(*) FILTER (WHERE cost IS NULL) AS unpriced, sum(cost) AS cost, sum(sales_price - cost) AS profit
+  FROM priced GROUP BY ALL
+)
+SELECT a.source_file, timezone('UTC', a.landed_at), (SELECT count(*) FROM sales s WHERE s.source_file = a.source_file AND s.landed_at = a.landed_at),
+  a.unpriced, a.cost, a.profit, b.unpriced, b.cost, b.profit, b.profit - a.profit
+FROM totals a JOIN totals b USING (source_file, landed_at) WHERE a.restated = 0 AND b.restated = 1"""
+
+OPTIONS_SOLD_TOGETHER_SQL = f"""WITH {SALES_CTE},
+codes AS (SELECT DISTINCT vin, options_code FROM sales WHERE vin <> '' AND options_code <> ''),
+pairs AS (
+  SELECT a.options_code, b.options_code AS companion_code, count(*) AS shared_vehicles
+  FROM codes a JOIN codes b ON a.vin = b.vin AND a.options_code <> b.options_code GROUP BY ALL
+),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY options_code ORDER BY shared_vehicles DESC, companion_code) AS INTEGER) AS rank FROM pairs)
+SELECT options_code, rank, companion_code, shared_vehicles, (SELECT count(*) FROM codes c WHERE c.options_code = r.options_code)
+FROM ranked r WHERE rank <= 5"""
+
+NAMEPLATE_HISTORY_SQL = f"""WITH {_updated(MAPPING_CTE, "vehicle_line_mapping", "nameplate_updates", "landed_at")},
+told AS (
+  SELECT nameplate_code, landed_at, CASE WHEN count(DISTINCT brand) = 1 THEN min(brand) END AS brand,
+    CASE WHEN count(DISTINCT platform) = 1 THEN min(platform) END AS platform
+  FROM mapping GROUP BY ALL
+),
+starts AS (
+  SELECT * FROM told t WHERE NOT EXISTS (
+    SELECT 1 FROM told b WHERE b.nameplate_code = t.nameplate_code
+      AND b.landed_at = (SELECT max(landed_at) FROM told p WHERE p.nameplate_code = t.nameplate_code AND p.landed_at < t.landed_at)
+      AND b.brand IS NOT DISTINCT FROM t.brand AND b.platform IS NOT DISTINCT FROM t.platform)
+),
+periods AS (SELECT *, (SELECT min(landed_at) FROM starts n WHERE n.nameplate_code = s.nameplate_code AND n.landed_at > s.landed_at) AS valid_to FROM starts s)
+SELECT nameplate_code, timezone('UTC', landed_at), timezone('UTC', valid_to), brand, platform,
+  (SELECT count(*) FROM told t WHERE t.nameplate_code = p.nameplate_code AND t.landed_at >= p.landed_at AND (p.valid_to IS NULL OR t.landed_at < p.valid_to))
+FROM periods p"""
+
+DELIVERY_GAPS_SQL = """WITH landed AS (
+  SELECT 'base_data' AS dataset, landed_at FROM base_data
+  UNION ALL SELECT 'options_data', landed_at FROM options_data UNION ALL SELECT 'options_data', landed_at FROM catalog_updates
+  UNION ALL SELECT 'vehicle_line_mapping', landed_at FROM vehicle_line_mapping UNION ALL SELECT 'vehicle_line_mapping', landed_at FROM nameplate_updates
+),
+days AS (SELECT DISTINCT dataset, CAST(timezone('UTC', landed_at) AS DATE) AS day FROM landed),
+missing AS (
+  SELECT dataset, CAST(unnest(generate_series(min(day), (SELECT max(day) FROM days), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM days GROUP BY dataset EXCEPT SELECT * FROM days
+),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY dataset ORDER BY day) AS INTEGER) AS run FROM missing)
+SELECT dataset, min(day), max(day), CAST(count(*) AS INTEGER), max(day) = (SELECT max(day) FROM days) FROM runs GROUP BY dataset, run"""
+
+# DuckDB compares bytes, which are characters here as long as the codes are ASCII.
+NEAREST_CATALOG_CODES_SQL = f"""WITH {SALES_CTE},{CATALOG_CTE},
+known AS (SELECT DISTINCT option_code AS catalog_code FROM catalog WHERE option_code <> ''),
+unknown AS (SELECT options_code, count(*) AS lines, CAST(sum(sales_price) AS DECIMAL(38,9)) AS total_sales FROM sales
+  WHERE options_code <> '' AND options_code NOT IN (SELECT catalog_code FROM known) GROUP BY ALL),
+near AS (
+  SELECT options_code, catalog_code, CAST(levenshtein(upper(options_code), upper(catalog_code)) AS INTEGER) AS distance
+  FROM unknown, known WHERE levenshtein(upper(options_code), upper(catalog_code)) <= 1
+),
+nearest AS (SELECT * FROM near n WHERE distance = (SELECT min(distance) FROM near m WHERE m.options_code = n.options_code))
+SELECT options_code, catalog_code, distance, lines, total_sales, CASE WHEN catalog_code IS NOT NULL THEN (
+    SELECT count(*) FROM sales s WHERE s.options_code = u.options_code
+      AND s.model_text IN (SELECT model FROM catalog c WHERE c.option_code = catalog_code AND model IS NOT NULL)) END
+FROM unknown u LEFT JOIN nearest USING (options_code)"""

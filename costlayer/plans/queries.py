@@ -9,16 +9,19 @@ what was stored; report jobs are lazy plans over the same rules.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlayer.operators import costing, quality, reports
+from costlayer.operators import companions, costing, history, periods, quality, reports, spelling
+from costlayer.operators.periods import utc_date
 from costlayer.operators.structure import classify_rows, structure_rows
 from costlayer.operators.validation import route_rows, split_error_records
 from costlayer.plans import ingest, landed
 from costlayer.sources.envelope import load_envelopes, require_content, to_envelope
 from costlayer.sources.layers import LayerStore
-from costlayer.sources import delimited, landing
+from costlayer.sources import deliveries, delimited, landing
 from costlayer.sources.tables import read_table
 from costlayer.specs import BASE_DATA, DATASETS, OPTIONS_DATA, VEHICLE_LINE_MAPPING, DatasetSpec
 from costlayer.functions.text import clean_text, flatten_newlines
@@ -227,11 +230,6 @@ def landing_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def utc_date(ts):
-    """The UTC calendar date of an instant, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def _errors(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [
         route_rows(delivered(spark, data_dir, spec), spec).select(
@@ -393,6 +391,17 @@ def profit_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.profit_by_brand(profit_rows(spark, data_dir), nameplates)
 
 
+def options_sold_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per option code, the five other codes most often sold on the same vehicles."""
+    return companions.sold_together(sales_rows(spark, data_dir))
+
+
+def restate_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sales delivery, cost and profit by the catalog of its day and by the newest one."""
+    sales = structure_rows(delivered(spark, data_dir, BASE_DATA), BASE_DATA, ("source_file", "landed_at"))
+    return history.restated(sales, _with_updates(spark, data_dir, OPTIONS_DATA, "catalog_updates", ("landed_at",)))
+
+
 # ---------------------------------------------------------------- delivery quality
 
 
@@ -407,6 +416,23 @@ def catalog_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cost_history(_with_updates(spark, data_dir, OPTIONS_DATA, "catalog_updates", ("source_file", "landed_at")))
 
 
+def nameplate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand and platform of each nameplate as periods of validity."""
+    return periods.nameplate_history(_with_updates(spark, data_dir, VEHICLE_LINE_MAPPING, "nameplate_updates", ("landed_at",)))
+
+
+def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of days on which a dataset received no delivery."""
+    tables = {"base_data": BASE_DATA, "options_data": OPTIONS_DATA, "catalog_updates": OPTIONS_DATA, "vehicle_line_mapping": VEHICLE_LINE_MAPPING, "nameplate_updates": VEHICLE_LINE_MAPPING}
+    rows = [read_table(spark, data_dir, table).select(F.lit(spec.name).alias("dataset"), "landed_at") for table, spec in tables.items()]
+    return periods.delivery_gaps(reduce(DataFrame.union, rows))
+
+
+def nearest_catalog_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold codes that the catalog lacks, with the catalog codes they may be typing errors for."""
+    return spelling.nearest_catalog_codes(sales_rows(spark, data_dir), catalog_rows(spark, data_dir))
+
+
 def sales_line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines delivered more than once, identical in all eight fields."""
     return quality.delivered_duplicates(delivered(spark, data_dir, BASE_DATA))
@@ -447,6 +473,12 @@ def detect_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.dialects(landed_files(spark, data_dir))
 
 
+def ingest_market_files(spark: SparkSession, data_dir: str, pattern: str = "base_data*.csv") -> DataFrame:
+    """Write the newest delivery of each market file that ``pattern`` selects to the raw market table; return its rows."""
+    rows = deliveries.selected_envelopes(read_table(spark, data_dir, "market_files"), pattern)
+    return spark.read.parquet(_store(spark).write(require_content(rows), "market_files_raw"))
+
+
 # ---------------------------------------------------------------- landing folders
 
 
