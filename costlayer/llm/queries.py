@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlayer.llm import decontamination, html_text, language, mixing, quality_model, quality_rules, sharding, simhash, token_files
+from costlayer.llm import decontamination, divergence, html_text, language, mixing, quality_model, quality_rules, sharding, simhash, token_files, warc, whitening
 from costlayer.llm.splits import held_out
 from costlayer.llm.tables import read, saved
 from costlayer.session import new_run_dir
@@ -74,3 +74,20 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extracted(read(spark, data_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the web pages to WARC archives; per page its payload and the page it repeats, read from them."""
+    path = new_run_dir(spark, "warc")
+    warc.write_archives(read(spark, data_dir, "pages"), path)
+    return warc.page_records(warc.captures(warc.read_records(spark, path)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whitening.whitened(read(spark, data_dir, "embeddings"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of each source lies from that of the others in its language, and by which words."""
+    return divergence.audited(read(spark, data_dir, "documents"))
