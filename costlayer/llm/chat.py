@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 HEAD, HEADED, END = "<|", "|>\n", "<|end|>\n"
 LEARNED_ROLE = "assistant"
+COPIED_AT_ONCE = 4 << 20
 TURN = re.compile(r"<\|(.*?)\|>\n(.*?)<\|end\|>\n", re.DOTALL)
 SCHEMA = "conv_id bigint, formatted string, learned array<struct<start:bigint,end:bigint>>"
 
@@ -40,9 +41,18 @@ def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _scatter(out: np.ndarray, to: np.ndarray, data: np.ndarray, start: np.ndarray, length: np.ndarray) -> None:
-    """Copy the pieces of ``data`` to their places in ``out``, all at once."""
-    within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    out[np.repeat(to, length) + within] = data[np.repeat(start, length) + within]
+    """Copy the pieces of ``data`` to their places in ``out``, many at once; the index arrays take some 24 bytes for each copied."""
+    ends, at = np.cumsum(length), 0
+    while at < len(length):
+        end = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + COPIED_AT_ONCE, "right"))
+        if end <= at:  # one long piece needs no index
+            out[to[at] : to[at] + length[at]] = data[start[at] : start[at] + length[at]]
+            at += 1
+            continue
+        size = length[at:end]
+        within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        out[np.repeat(to[at:end], size) + within] = data[np.repeat(start[at:end], size) + within]
+        at = end
 
 
 def format_rows(rows: pa.RecordBatch | pa.Table) -> pa.RecordBatch:

@@ -29,10 +29,10 @@ BOXES = set("html body main article section div center td".split())
 ARTICLES = ("article", "main")
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
-#: A comment, an element whose content is no text, another declaration, or a tag.
+#: A comment, an element whose content is no text, another declaration, or a tag; the page's end may cut off any of them.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|textarea|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+>"
-    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*?)>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|textarea|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 NAMED = re.compile(r"""\b(class|id|role)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++)""", re.IGNORECASE)

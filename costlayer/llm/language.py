@@ -9,27 +9,28 @@ the fewest phrases, each weighed by what it costs to point into its text, wins.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlayer.llm.splits import held_out, sample
+from costlayer.llm.splits import held_out
 
 #: Labelled text per language: whole documents, taken in the order of a hash, up to this many characters.
 LEARNED_CHARS = 25_000
 #: Documents of a language that the text is chosen from.
 LEARNED_DOCS = 60
-#: Letters told apart; rarer ones count as unknown to every language.
-LETTERS = 120
-#: Texts are parsed side by side in pieces of this many characters. A phrase ends at the end of a piece.
+#: Texts are parsed side by side in pieces of this many bytes. A phrase ends at the end of a piece.
 PIECE, PIECES_AT_ONCE = 512, 8192
-FILLER, GAP, UNKNOWN = 0, 1, 2
-NEW_PHRASE = 1 << 30
+#: A gap between words. Letters are read as their UTF-8 bytes, so no script has letters too rare to tell apart.
+GAP = 32
 UNDETERMINED = "und"
+#: What isn't a letter, in runs.
+BETWEEN = re.compile(r"[\W\d_]+")
 
 
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
@@ -60,64 +61,72 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return steps
 
 
+def packed(steps: list[dict[int, int]]) -> tuple[np.ndarray, np.ndarray, int]:
+    """The transitions in one sparse table: byte ``c`` leads on from the place ``at`` if ``owner[at + c] == at``, to ``to[at + c]``.
+
+    Also returns the place of state 0. The transitions of all states interleave, so
+    the table grows with their number, not with states times letters.
+    """
+    places, taken, place = [0] * len(steps), set(), 0
+    for state in sorted(range(len(steps)), key=lambda s: (-len(steps[s]), s)):
+        while any(place + c in taken for c in steps[state]):
+            place += 1
+        taken.update(place + c for c in steps[state])
+        places[state], place = place, place + 1
+    owner, to = np.full(place + 256, -1, np.int32), np.zeros(place + 256, np.int32)
+    for state, out in enumerate(steps):
+        for c, after in out.items():
+            owner[places[state] + c], to[places[state] + c] = places[state], places[after]
+    return owner, to, places[0]
+
+
+def letters_of(text: str) -> np.ndarray:
+    """The UTF-8 bytes of a text's letters in lower case, with one ``GAP`` for whatever stands between words."""
+    return np.frombuffer(BETWEEN.sub(" ", text.lower()).encode("utf-8", "replace"), np.uint8)
+
+
 class Parser:
     """Counts the phrases of texts in every learned language."""
 
     def __init__(self, learned: tuple[tuple[str, str], ...]):
         self.languages = [language for language, _ in learned]
-        letters: dict[str, int] = {}
-        for _, text in learned:
-            for c in filter(str.isalpha, text.lower()):
-                letters[c] = letters.get(c, 0) + 1
-        common = sorted(letters, key=lambda c: (-letters[c], c))[:LETTERS]
-        self.symbols = np.array([UNKNOWN if chr(c).isalpha() else GAP for c in range(0x110000)], np.uint8)
-        self.symbols[[ord(c) for c in common]] = np.arange(len(common)) + UNKNOWN + 1
-        width, tables, self.starts = len(common) + UNKNOWN + 1, [], []
-        for _, text in learned:
-            steps, first = suffix_automaton(self.read(text).tolist()), sum(map(len, tables))
-            # where no phrase goes on, a new one starts with the same character
-            table = np.tile(np.full(width, first | NEW_PHRASE, np.int64), (len(steps), 1))
-            for c, to in steps[0].items():
-                table[:, c] = (first + to * width) | NEW_PHRASE
-            for state, out in enumerate(steps):
-                for c, to in out.items():
-                    table[state, c] = first + to * width
-            table[:, FILLER] = first + np.arange(len(steps)) * width
-            tables.append(table.ravel().astype(np.int32))
-            self.starts.append(first)
-        self.table = np.concatenate(tables) if tables else np.zeros(0, np.int32)
+        self.tables = [packed(suffix_automaton(letters_of(text).tolist())) for _, text in learned]
         self.weights = np.array([math.log2(len(text) + 2) for _, text in learned])
 
-    def read(self, text: str) -> np.ndarray:
-        """A symbol per letter and one for each gap between words."""
-        codes = self.symbols[np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")]
-        return codes[np.r_[True, (codes[1:] != GAP) | (codes[:-1] != GAP)]] if len(codes) else codes
-
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """Phrases of every text (rows) in every language (columns)."""
         counts = np.zeros((len(texts), len(self.languages)), np.int64)
         pieces = [(i, text[at : at + PIECE]) for i, text in enumerate(texts) for at in range(0, len(text), PIECE)]
+        pieces.sort(key=lambda piece: -len(piece[1]))  # so that those still to be read come first
         for start in range(0, len(pieces), PIECES_AT_ONCE):
             some = pieces[start : start + PIECES_AT_ONCE]
-            block = np.zeros((len(some), PIECE), np.uint8)
+            lengths = np.array([len(piece) for _, piece in some])
+            block = np.zeros((len(some), lengths[0]), np.uint8)
             for row, (_, piece) in zip(block, some, strict=True):
                 row[: len(piece)] = piece
-            state = np.repeat(np.array(self.starts, np.int32)[:, None], len(some), axis=1)
-            found = np.ones_like(state)
-            for column in np.ascontiguousarray(block.T):
-                state = self.table.take(state + column)
-                found += state >> 30
-                state &= NEW_PHRASE - 1
-            np.add.at(counts, [i for i, _ in some], found.T)
+            columns, left = np.ascontiguousarray(block.T, np.int32), len(some) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), "right")
+            for language, (owner, to, root) in enumerate(self.tables):
+                state, found = np.full(len(some), root, np.int32), np.zeros(len(some), np.int64)
+                for column, n in zip(columns, left, strict=True):
+                    now = state[:n]
+                    at = now + column[:n]
+                    stuck = owner.take(at) != now
+                    found[:n] += stuck | (now == root)
+                    now[:] = to.take(at)
+                    # where a phrase can't go on, the next one starts with this letter; one that was never learned is a phrase
+                    again = np.flatnonzero(stuck)
+                    at = root + column[again]
+                    now[again] = np.where(owner[at] == root, to[at], root)
+                np.add.at(counts[:, language], [i for i, _ in some], found)
         return counts
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The language of each text and how clearly it won, from a half (a tie) to 1."""
-        read = [self.read(t or "") for t in texts]
+        read = [letters_of(t or "") for t in texts]
         costs = self.phrases(read) * self.weights
         languages, scores = [], []
-        for symbols, cost in zip(read, costs, strict=True):
-            if not len(cost) or not (symbols > GAP).any():
+        for text, cost in zip(texts, costs, strict=True):
+            if not len(cost) or not any(map(str.isalpha, text or "")):
                 languages.append(UNDETERMINED)
                 scores.append(0.0)
                 continue
@@ -140,16 +149,17 @@ def learned_texts(docs: DataFrame) -> tuple[tuple[str, str], ...]:
     document is longer than that gives the start of one.
     """
     rows = docs.where(~held_out() & F.col("lang").isNotNull() & (F.length("text") > 0))
-    learned = []
-    # copies are drawn together, so they count once
-    texts_of = rows.select("lang", F.xxhash64("text").alias("h")).distinct().groupBy("lang").count()
-    for lang, n in sorted((r.lang, r["count"]) for r in texts_of.collect()):
-        some = sample(rows.where(F.col("lang") == lang), "text", LEARNED_DOCS, n).select("text").distinct()
-        texts = sorted((r.text for r in some.orderBy(F.xxhash64("text")).limit(LEARNED_DOCS).collect()), key=len)
-        taken = [t for t, total in zip(texts, np.cumsum([len(t) for t in texts]), strict=True) if total <= LEARNED_CHARS]
-        if texts:
-            learned.append((lang, "\n".join(taken) or texts[0][:LEARNED_CHARS]))
-    return tuple(learned)
+    # copies are drawn together, so they count once; hashes are enough to draw by
+    hashed, drawn = rows.withColumn("h", F.xxhash64("text")), Window.partitionBy("lang").orderBy("h")
+    chosen = hashed.select("lang", "h").distinct().withColumn("rank", F.row_number().over(drawn)).where(F.col("rank") <= LEARNED_DOCS)
+    texts = hashed.join(F.broadcast(chosen), ["lang", "h"]).groupBy("lang", "h").agg(F.min(F.substring("text", 1, LEARNED_CHARS)).alias("text"))
+    # the shortest first, as many as fit
+    place = Window.partitionBy("lang").orderBy(F.length("text"), "text")
+    texts = texts.withColumn("total", F.sum(F.length("text")).over(place)).withColumn("place", F.row_number().over(place))
+    learned: dict[str, list[str]] = {}
+    for r in texts.where((F.col("total") <= LEARNED_CHARS) | (F.col("place") == 1)).orderBy("lang", "place").collect():
+        learned.setdefault(r.lang, []).append(r.text)
+    return tuple((lang, "\n".join(taken)) for lang, taken in learned.items())
 
 
 def identified(docs: DataFrame, learned: tuple[tuple[str, str], ...]) -> DataFrame:

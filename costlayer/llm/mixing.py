@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costlayer.llm.tables import saved
+
 #: 1 keeps the sources' own shares, 0 makes all sources equal.
 BALANCE = 0.5
 SEED = 17
+#: Up to this many sources (some 200 bytes each) are sent to every executor; the documents of more are joined by a shuffle.
+BROADCAST_SOURCES = 100_000
 
 
 def _uniform(seed: int, *columns: str) -> Column:
@@ -54,6 +58,11 @@ def source_rates(docs: DataFrame, weights: dict[str | None, float] | None = None
     return sizes.select("source", (share * F.lit(float(totals.n or 0)) / F.col("n")).alias("rate"))
 
 
+def place(seed: int = SEED, *copy: str) -> Column:
+    """Where a document stands in the random order, by a hash of its ``doc_id``, ``text`` and the columns ``copy``."""
+    return F.xxhash64(F.lit(seed + 1), "doc_id", "text", *copy)
+
+
 def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, balance: float = BALANCE, seed: int = SEED) -> DataFrame:
     """Repeat documents to the target weights and put all copies in random order.
 
@@ -64,8 +73,11 @@ def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, balan
     """
     rates = source_rates(docs, weights, balance).select(F.col("source").alias("of"), F.when(F.col("rate") > 0, _poisson_steps(F.col("rate"))).alias("steps"))
     rows = docs.select(F.struct(*(c for c in docs.columns if c.lower() != "copy")).alias("row"), "source", _uniform(seed, "doc_id", "text").alias("u"))
+    rates = saved(rates, "mixing")
+    # so that the documents of a large source stay spread over the tasks
+    rates = F.broadcast(rates) if rates.count() <= BROADCAST_SOURCES else rates
     drawn = rows.join(rates, F.col("source").eqNullSafe(F.col("of")))
     times = F.coalesce(F.size(F.filter("steps", lambda p: p <= F.col("u"))), F.lit(0))
     copies = drawn.withColumn("times", times).where("times > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
-    place = copies.withColumn("place", F.xxhash64(F.lit(seed + 1), "row.doc_id", "row.text", "copy"))
-    return place.repartition("place").sortWithinPartitions("place").select("row.*", "copy")
+    placed = copies.select("row.*", "copy").withColumn("__place", place(seed, "copy"))
+    return placed.repartition("__place").sortWithinPartitions("__place").drop("__place")

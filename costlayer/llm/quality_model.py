@@ -1,7 +1,7 @@
 """A quality score from a factorisation machine.
 
-The features of a document are its hashed words and some statistics of its
-structure. Besides a weight per feature the model has a short vector per
+The features of a document are its hashed words, some statistics of its structure
+and, if wanted, numbers that are known about it. Besides a weight per feature the model has a short vector per
 feature, and the product of two vectors weighs the pair. The sum over all pairs
 is half of (the square of the summed vectors less the sum of their squares), so
 scoring takes time linear in the number of features.
@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlayer.llm.splits import held_out, sample
@@ -46,12 +46,19 @@ def features(text: bytes | None) -> tuple[np.ndarray, list[float]]:
     return counts / max(1.0, float(np.linalg.norm(counts))), statistics
 
 
-def matrix(texts: list[bytes | None]) -> np.ndarray:
-    """A row of features per text."""
+def matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """A row of features per document, of its ``text`` and the metadata columns that start with ``meta``."""
+    texts = batch.column("text").cast(pa.large_binary()).to_pylist()
     rows = np.zeros((len(texts), WORD_FEATURES + STATISTICS), np.float32)
     for row, text in zip(rows, texts, strict=True):
         row[:WORD_FEATURES], row[WORD_FEATURES:] = features(text)
-    return rows
+    known = [np.nan_to_num(batch.column(name).to_numpy(zero_copy_only=False)) for name in batch.schema.names if name.startswith("meta")]
+    return np.column_stack([rows, *(np.sign(k) * np.log1p(np.abs(k)) for k in known)]).astype(np.float32)
+
+
+def _inputs(metadata: Sequence[str]) -> list[Column]:
+    """The columns that :func:`matrix` reads. A null is a text without words, or the number 0."""
+    return [F.col("text"), *(F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"meta{i}") for i, c in enumerate(metadata))]
 
 
 @dataclass(frozen=True)
@@ -76,7 +83,7 @@ class Machine:
 
 def fit(rows: np.ndarray, labels: np.ndarray) -> Machine:
     """Fit to labels 0 and 1 by Adam over all rows. Without both labels every score is their share, or a half without any."""
-    width, share = WORD_FEATURES + STATISTICS, (labels.sum() + 0.5) / (len(labels) + 1)
+    width, share = rows.shape[1], (labels.sum() + 0.5) / (len(labels) + 1)
     mean, scale = np.zeros(width, np.float32), np.ones(width, np.float32)
     params = [np.array([math.log(share / (1 - share))], np.float32), np.zeros(width, np.float32), np.random.default_rng(0).normal(0, 0.01, (width, FACTORS)).astype(np.float32)]
     if len(set(labels.tolist())) < 2:
@@ -96,8 +103,11 @@ def fit(rows: np.ndarray, labels: np.ndarray) -> Machine:
     return Machine(mean, scale, float(params[0][0]), params[1], params[2])
 
 
-def fitted(docs: DataFrame, labels: DataFrame, size: int = FITTED_DOCS) -> Machine:
-    """Fit to a sample of about ``size`` labelled documents that are not held out."""
+def fitted(docs: DataFrame, labels: DataFrame, size: int = FITTED_DOCS, metadata: Sequence[str] = ()) -> Machine:
+    """Fit to a sample of about ``size`` labelled documents that are not held out.
+
+    ``metadata`` names columns of numbers in ``docs`` that count as features too.
+    """
     usable = labels.where(~held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     chosen = sample(usable, "doc_id", size, usable.count())
 
@@ -105,18 +115,19 @@ def fitted(docs: DataFrame, labels: DataFrame, size: int = FITTED_DOCS) -> Machi
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
-                rows = matrix(some.column(2).cast(pa.large_binary()).to_pylist())
+                rows = matrix(some)
                 packed = [zlib.compress(row.tobytes(), 1) for row in rows]
                 yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), pa.array(packed, pa.binary())], ["doc_id", "quality", "features"])
 
-    joined = docs.select("doc_id", "text").join(chosen, "doc_id").select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), "text")
+    inputs = docs.select("doc_id", *_inputs(metadata))
+    joined = inputs.join(chosen, "doc_id").select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), *inputs.columns[1:])
     found = sorted(joined.mapInArrow(run, "doc_id bigint, quality int, features binary").collect(), key=lambda r: (r.doc_id, bytes(r.features)))
-    rows = np.frombuffer(b"".join(zlib.decompress(r.features) for r in found), np.float32).reshape(-1, WORD_FEATURES + STATISTICS)
+    rows = np.frombuffer(b"".join(zlib.decompress(r.features) for r in found), np.float32).reshape(-1, WORD_FEATURES + STATISTICS + len(metadata))
     return fit(rows, np.array([r.quality for r in found], np.float32))
 
 
-def scored(docs: DataFrame, machine: Machine, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` of every document, from its whole text alone.
+def scored(docs: DataFrame, machine: Machine, threshold: float = THRESHOLD, metadata: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``score`` and ``predicted`` of every document, from its whole text and the ``metadata`` that the machine was fitted to.
 
     Null and empty texts are scored alike, as texts without words. Other columns
     are ignored.
@@ -126,7 +137,7 @@ def scored(docs: DataFrame, machine: Machine, threshold: float = THRESHOLD) -> D
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
-                score = machine.score(matrix(some.column(1).cast(pa.large_binary()).to_pylist())).astype(np.float64)
+                score = machine.score(matrix(some)).astype(np.float64)
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array(score), pa.array((score >= threshold).astype(np.int32))], ["doc_id", "score", "predicted"])
 
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(run, "doc_id bigint, score double, predicted int")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *_inputs(metadata)).mapInArrow(run, "doc_id bigint, score double, predicted int")

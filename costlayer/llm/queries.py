@@ -52,8 +52,9 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, fitted to labels of three quarters of them."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    found = quality_model.scored(docs, quality_model.fitted(docs, read(spark, data_dir, "labels")))
+    docs, known = read(spark, data_dir, "documents"), ("n_chars",)
+    machine = quality_model.fitted(docs, read(spark, data_dir, "labels"), metadata=known)
+    found = quality_model.scored(docs, machine, metadata=known)
     return found.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

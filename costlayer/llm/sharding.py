@@ -17,6 +17,10 @@ SHARD_BYTES = 64 << 20
 HASH_BITS = 60
 #: Bits that one pass over the hashes settles. Its table of sizes has at most 2 ** BITS_AT_ONCE rows per open shard.
 BITS_AT_ONCE = 12
+#: Up to this many shards (some 80 bytes each) are sent to every executor; the documents of more are joined by a shuffle.
+BROADCAST_SHARDS = 1_000_000
+#: Shards that one task writes, on average.
+SHARDS_PER_TASK = 2
 
 
 def _first_bits(column: str, bits: int, of: int = HASH_BITS) -> Column:
@@ -63,21 +67,28 @@ def shards_of(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
 def sharded(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``docs`` with ``shard``, the bits that the hashes of its documents start with, after a ``b``.
 
-    The directory has an entry for every prefix as long as the deepest shard's,
-    and several entries point to a shard that split less often. A column named
-    ``shard`` is replaced.
+    The directory has one entry per shard, under the bits of that shard alone. A
+    document is looked up under as many of its first bits as any shard has. A column
+    named ``shard`` is replaced.
     """
-    shards = shards_of(docs, shard_bytes)
-    depth = shards.agg(F.max("depth")).first()[0]
-    entries = F.expr(f"explode(sequence(prefix * shiftleft(1L, {depth} - depth), (prefix + 1) * shiftleft(1L, {depth} - depth) - 1))")
+    return _in_shards(docs, shards_of(docs, shard_bytes))
+
+
+def _in_shards(docs: DataFrame, shards: DataFrame) -> DataFrame:
+    found = shards.groupBy("depth").count().orderBy("depth").collect()  # at most one row per bit of a hash
     name = F.when(F.col("depth") == 0, "b").otherwise(F.expr("concat('b', lpad(bin(prefix), depth, '0'))"))
-    directory = shards.select(name.alias("shard"), entries.alias("entry"))
+    directory = shards.select("depth", "prefix", name.alias("shard"))
+    directory = F.broadcast(directory) if sum(r["count"] for r in found) <= BROADCAST_SHARDS else directory
+    looked_up = _placed(docs).select("row", "hash", F.explode(F.array(*(F.lit(r.depth) for r in found))).alias("depth"))
+    looked_up = looked_up.withColumn("prefix", F.expr(f"shiftrightunsigned(hash, {HASH_BITS} - depth)"))
     own = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != "shard"]
-    return _placed(docs).join(directory, _first_bits("hash", depth) == F.col("entry")).select(*own, "shard")
+    return looked_up.join(directory, ["depth", "prefix"]).select(*own, "shard")
 
 
 def write_shards(docs: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write one folder ``shard=...`` per shard under the new folder ``path``, and read them back."""
-    placed = sharded(docs, shard_bytes)
-    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+    shards = shards_of(docs, shard_bytes)
+    placed = _in_shards(docs, shards)
+    tasks = -(-shards.count() // SHARDS_PER_TASK)
+    placed.repartition(max(tasks, docs.sparkSession.sparkContext.defaultParallelism), "shard").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)

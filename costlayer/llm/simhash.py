@@ -82,25 +82,41 @@ def _ball_keys(prints: np.ndarray, shift: int, width: int) -> tuple[np.ndarray,
     return np.concatenate([value, value[row] | ones[bit]]), np.concatenate([np.arange(len(prints)), row])
 
 
+#: The last bits of a key name the segment it was made from.
+SEGMENT_BITS = np.uint64(63)
+
+
 def _mixed(bucket: np.ndarray | int, segment: int, value: np.ndarray) -> np.ndarray:
-    """One long for a bucket, segment and value. Should two ever get the same, their members are compared too, no more."""
+    """One key for a bucket, segment and value. Should two ever get the same, their members are compared too, no more."""
     x = (value + np.uint64((segment + 1) * 0x9E3779B97F4A7C15 % 2**64)) ^ (np.atleast_1d(np.asarray(bucket, np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F))
     x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(32))
+    return (x ^ (x >> np.uint64(32))) & ~SEGMENT_BITS | np.uint64(segment)
 
 
 def _keyed(max_bits: int) -> Callable:
-    """Enter each fingerprint under its keys. Rows of an oversized bucket (``bucket`` not null) get keys within it."""
-    parts = max_bits // 2 + 1
+    """Enter each fingerprint under its keys. Rows of an oversized bucket (``bucket`` not null) get keys within it.
+
+    The members of such a bucket hardly differ in the segment that it was made from, so
+    only the other bits are cut anew, each of their segments in two.
+    """
+    whole = _segments(64, max_bits // 2 + 1)
+
+    def keys(prints: np.ndarray, bucket: np.ndarray | None, cuts: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+        for segment, (shift, width) in enumerate(cuts):
+            value, row = _ball_keys(prints, shift, width)
+            key = _mixed(0 if bucket is None else bucket[row], segment, value)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(prints[row].view(np.int64))], ["key", "fp"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            bucket = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64) if batch.num_columns > 1 else None
-            for segment, (shift, width) in enumerate(_segments(64, parts if bucket is None else 2 * parts)):
-                value, row = _ball_keys(prints, shift, width)
-                key = _mixed(0 if bucket is None else bucket[row], segment, value)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(prints[row].view(np.int64))], ["key", "fp"])
+            if batch.num_columns == 1:
+                yield from keys(prints, None, whole)
+                continue
+            bucket = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)
+            for shared in range(len(whole)):
+                mine = bucket & SEGMENT_BITS == shared
+                yield from keys(prints[mine], bucket[mine], [cut for i, (shift, width) in enumerate(whole) if i != shared or len(whole) == 1 for cut in _segments(width, 2, shift)])
 
     return run
 
@@ -172,7 +188,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, group_limit: int = G
     Two linked fingerprints are truly that close. Of a group of close ones only
     the links that hold it together are returned, not all pairs. A key with more
     than ``group_limit`` fingerprints is not compared as it stands: its members
-    are entered again under half as long segments within that key.
+    are entered again under half as long segments of their other bits, within that key.
     """
 
     def meet(rows: DataFrame, limit: int | None) -> DataFrame:

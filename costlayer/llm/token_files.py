@@ -1,4 +1,4 @@
-"""Token ids of a corpus as ORC files, in doc_id order.
+"""Token ids of a corpus as ORC files, in doc_id order or in the order of another column.
 
 Ids are stored as integer lists, which ORC run-length encodes. Every file has a
 row index and a Bloom filter on ``doc_id``, so a reader that wants some
@@ -11,12 +11,12 @@ from __future__ import annotations
 import functools
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 END_ID = 2
@@ -39,7 +39,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -65,11 +64,11 @@ def encoder_of(tokenizer_file: str) -> Encoder:
     return Encoder(tokenizer_file)
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, order: Sequence[str | Column] = ("doc_id", "text")) -> None:
     """Encode the whole ``text`` (null: empty) of every document and write the ids to ORC files in the new folder ``path``.
 
     Each document ends with ``end_id``. Files and the rows in them ascend by
-    doc_id, null first; ``part`` numbers the files and ``before`` counts the ids
+    ``order``, null first; ``part`` numbers the files and ``before`` counts the ids
     in a file before a document. Other columns are ignored.
     """
 
@@ -89,7 +88,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                 yield pa.RecordBatch.from_arrays([pa.array([part] * len(ids), pa.int32()), some.column(0), pa.array(offsets[:-1] + before), lists], ["part", "doc_id", "before", "ids"])
                 before += int(offsets[-1])
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    keys = [f"key{i}" for i in range(len(order))]
+    ordered = docs.select(F.col("doc_id").cast("long"), "text", *(docs[c].alias(k) if isinstance(c, str) else c.alias(k) for c, k in zip(order, keys, strict=True)))
+    ordered = ordered.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
     options = {"orc.bloom.filter.columns": "doc_id", "orc.stripe.size": STRIPE_BYTES, "orc.row.index.stride": INDEX_ROWS}
     ordered.mapInArrow(run, SCHEMA).write.options(**options).orc(path)
 

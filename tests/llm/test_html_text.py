@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from costlayer.llm import html_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body class="has-sidebar">
@@ -22,6 +24,13 @@ def test_pages_without_markup_or_text():
     assert html_text.main_text("<div>a" * 20_000, "/div").count("a") == 20_000
 
 
+def test_tags_that_the_end_of_the_page_cuts_off():
+    start = time.perf_counter()
+    for end in ("<a href='x", '<div class="a" ' + "b='c' \"" * 5000, "<br", "</di", "<!-- no", "<!doc", "<a " + "x=\"y'z " * 3000):
+        assert html_text.main_text(f"<p>4 < 5 and more{end}", None) == "4 < 5 and more"
+    assert time.perf_counter() - start < 5
+
+
 def test_hosts_agree_on_a_path(spark):
     long, short = "<p>" + "text " * 50, "<p>Brief."
     box = "<div class='box'><p>" + "A long offer that one page alone has. " * 5 + "</div>"

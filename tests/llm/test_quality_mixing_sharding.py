@@ -94,6 +94,15 @@ def test_only_oversized_shards_split(spark, tmp_path, monkeypatch, bits):
     assert all(size <= 2000 or len(members[s]) == 1 for s, size in sizes.items())
 
 
+def test_one_large_document_adds_few_entries(spark):
+    docs = spark.range(100_000).selectExpr("id doc_id", "if(id = 5, repeat('x', 3000000), repeat('y', 20)) text", "'a' source")
+    shards = sharding.shards_of(docs, 200_000)
+    assert shards.count() < 60
+    placed = sharding.sharded(docs, 200_000)
+    assert placed.count() == 100_000
+    assert placed.where("doc_id = 5").join(placed.where("doc_id <> 5").select("shard").distinct(), "shard").count() == 0
+
+
 def test_small_and_empty_tables_are_one_shard(spark, tmp_path):
     assert {r.shard for r in sharding.sharded(frame(spark, ["a", None])).collect()} == {"b"}
     assert sharding.write_shards(frame(spark, ["a"]).limit(0), f"{tmp_path}/none").count() == 0

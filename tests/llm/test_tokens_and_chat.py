@@ -23,7 +23,6 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
     token_files.write_tokens(docs, f"{tmp_path}/ids", file)
     tokens = token_files.read_tokens(spark, f"{tmp_path}/ids")
     plain, expected, start = tokenizers.Tokenizer.from_file(file), [], 0
-    plain.encode_special_tokens = True
     for doc_id, text, *_ in sorted(rows, key=lambda r: (r[0] is not None, r[0], r[1] or "")):
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, token_files.END_ID]
         expected.append((doc_id, start, len(ids), zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))))
