@@ -51,9 +51,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the token ids of every document and return where each lies, read from the files."""
+    """Write the token ids of every document in random order and return where each lies, read from the files.
+
+    Every row is placed on its own, so the copies of a document lie far apart.
+    """
     path = new_run_dir(spark, "token-ids")
-    token_files.write_tokens(docs, path, tokenizer_file())
+    token_files.write_tokens(docs, path, tokenizer_file(), order=[F.xxhash64(F.monotonically_increasing_id())])
     return token_files.with_checksums(token_files.read_tokens(spark, path))
 
 
