@@ -23,6 +23,8 @@ from costlayer.sources.envelope import load_envelopes, require_content, to_envel
 from costlayer.sources.layers import LayerStore
 from costlayer.sources import deliveries, delimited, landing
 from costlayer.sources.tables import read_table
+from costlayer.session import new_run_dir
+from costlayer.streaming import profit_parts
 from costlayer.specs import BASE_DATA, DATASETS, OPTIONS_DATA, VEHICLE_LINE_MAPPING, DatasetSpec
 from costlayer.functions.text import clean_text, flatten_newlines
 
@@ -402,6 +404,13 @@ def restate_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.restated(sales, _with_updates(spark, data_dir, OPTIONS_DATA, "catalog_updates", ("landed_at",)))
 
 
+def catalog_delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a profit table up to date after each catalog delivery; report what each did to profit."""
+    catalog = _with_updates(spark, data_dir, OPTIONS_DATA, "catalog_updates", ("landed_at",))
+    table = profit_parts.ProfitParts(spark, new_run_dir(spark, "delivery-impact"))
+    return profit_parts.delivery_impact(table, sales_rows(spark, data_dir), catalog)
+
+
 # ---------------------------------------------------------------- delivery quality
 
 
