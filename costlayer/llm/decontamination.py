@@ -74,6 +74,22 @@ def _clear(h: Column) -> Column:
     return h.bitwiseAND(F.lit(~(SLOT | LOOSE)).cast("long"))
 
 
+def _merged(items: DataFrame) -> DataFrame:
+    """``items`` with ``of``, the smallest item_id among those that differ only in what fills their slots.
+
+    They have the same template, the same slots filled alike, and equal words where a
+    slot may be no name. A document that holds one of them matches them all.
+    """
+    placed = F.transform("open", lambda o, i: F.struct(o.alias("o"), F.get("raw", i).alias("w")))
+    slots = F.filter(placed, lambda x: x["o"].bitwiseAND(F.lit(SLOT).cast("long")) != 0)
+    keyed = items.withColumn("slots", slots).withColumn("fills", F.transform("slots", lambda x: x["w"]))
+    alike = F.transform("fills", lambda w: F.array_position("fills", w))
+    maybe = F.transform("slots", lambda x: F.when(x["o"].bitwiseAND(F.lit(LOOSE).cast("long")) != 0, x["w"]))
+    kind = F.sha2(F.to_json(F.struct("open", alike.alias("alike"), maybe.alias("maybe"))), 256)
+    keyed = saved(keyed.select(*items.columns, kind.alias("kind")), "decontamination")
+    return keyed.join(keyed.groupBy("kind").agg(F.min("item_id").alias("of")), "kind").drop("kind")
+
+
 def _windows(templates: DataFrame, keys: list[str], size: int) -> DataFrame:
     """``keys``, ``size``, ``hash`` and ``at`` of every window of ``size`` words, once for each way to read it.
 
@@ -123,8 +139,8 @@ def contaminated(
 ) -> DataFrame:
     """One row per document and benchmark item in it: ``keys``, ``item_id``, ``matched_words``, ``item_words``.
 
-    Items that differ in case only count once, under their smallest item_id.
-    An item shorter than a window is searched for as a whole. Null and empty
+    Items that differ only in case, or only in their numbers, names or units, count
+    as one, under their smallest item_id. An item shorter than a window is searched for as a whole. Null and empty
     texts contain nothing and are found nowhere. Rows with equal ``keys`` (null
     included) count as one document. Other columns are ignored.
     """
@@ -134,8 +150,11 @@ def contaminated(
     items = items.agg(F.min("item_id").alias("item_id"), F.min("text").alias("text")).withColumn("item_words", F.size(_words(F.col("text"))))
     size = F.least("item_words", F.lit(window_words))
     sizes = sorted(r.size for r in items.select(size.alias("size")).distinct().collect()) or [window_words]
-    items = _templates(items, ["item_id", "item_words"])
-    wanted = reduce(DataFrame.union, (_windows(items.where(size == n), ["item_id", "item_words"], n) for n in sizes)).withColumnRenamed("at", "item_at")
+    items = saved(_merged(_templates(items, ["item_id", "item_words"])), "decontamination")
+    # the windows of all merged items, as those of one: each has its own plain words
+    named = items.select(F.col("of").alias("item_id"), "item_words", "raw", "plain", "open")
+    wanted = reduce(DataFrame.union, (_windows(named.where(size == n), ["item_id", "item_words"], n) for n in sizes)).withColumnRenamed("at", "item_at").distinct()
+    items = items.where("item_id = of").dropDuplicates(["item_id"])
     if wanted.count() <= broadcast_windows:
         wanted = F.broadcast(wanted)
     docs = docs.where(has_text).select(F.struct(*keys).alias("doc"), "text")
@@ -154,7 +173,8 @@ def contaminated(
     filled = filled.join(_templates(copied, ["doc"]).select("doc", "raw"), "doc").withColumn("pairs", _pairs())
     # the first word of a sentence may be no name: where it was changed in one place only, the windows there don't match
     changed = F.filter("pairs", lambda x: x["loose"] & (x["item"] != x["doc"]) & F.exists("pairs", lambda y: (y["item"] == x["item"]) & (y["doc"] != x["doc"])))
-    filled = filled.withColumn("changed", F.transform(changed, lambda x: x["p"]))
+    # stored, so that the pairs aren't worked out anew for each use in the filters below
+    filled = saved(filled.withColumn("changed", F.transform(changed, lambda x: x["p"])), "decontamination")
     filled = filled.withColumn("starts", F.filter("starts", lambda at: ~F.exists("changed", lambda p: (at <= p) & (p < at + F.col("size")))))
     filled = filled.withColumn("matched_words", _covered("starts")).where(enough).withColumn("pairs", _pairs())
     values = F.array_distinct(F.transform("pairs", lambda x: F.struct(x["item"], x["doc"])))

@@ -57,3 +57,10 @@ def test_names_at_the_start_of_a_sentence_may_differ(spark):
     assert found(spark, texts, [apples, rivers]) == [(0, 0), (1, 0), (2, 1)]
     twice = "Tom has 12 apples. Tom eats 5 apples. How many apples are then left?"
     assert found(spark, [twice.replace("Tom", "Ben"), twice.replace("Tom", "Ben", 1).replace("Tom", "Jim")], [twice]) == [(0, 0)]
+
+
+def test_items_that_differ_in_numbers_only_are_one(spark):
+    question = "What is {} plus {} when both numbers are added up by hand on paper and then checked again?"
+    items = [question.format(a, a + 1) for a in range(1000)] + [question.format(7, 7), "Add 1 2 3 4 5 6 7 8 9", "Add 1 2 3 4 5 6 7 8 7"]
+    texts = [f"Here: {question.format(5000, 12)}", question.format(3, 4), question.format(8, 8), "Add 1 2 3 4 5 6 7 8 7", "Nothing of the kind"]
+    assert found(spark, texts, items) == [(0, 0), (1, 0), (2, 0), (2, 1000), (3, 1002)]
