@@ -9,7 +9,6 @@ import pytest
 
 import corpus_pipeline
 
-WORDS = "river stone paper window garden letter music travel forest market simple yellow cloud bridge winter summer".split()
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, copy int, hash string"
 
 
