@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlayer.functions.numbers import is_valid_decimal, is_valid_integer
-from costlayer.functions.text import first_line
+from costlayer.functions.text import first_line, has_newline
 from costlayer.specs import DatasetSpec
 
 
@@ -144,3 +144,25 @@ def unknown_option_codes(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     variants = codes.groupBy(F.lower("option_code").alias("__folded")).agg(F.min("option_code").alias("case_variant"))
     out = per_code.join(variants, F.lower(per_code["options_code"]) == variants["__folded"], "left")
     return out.select("options_code", "lines", "vehicles", "total_sales", "case_variant")
+
+
+def field_profile(raw: DataFrame) -> DataFrame:
+    """Every field found in raw records, declared or not: where it occurs and what its values look like.
+
+    ``raw`` has ``dataset``, ``file_name`` and the envelope ``content``. A value counts by its first
+    line, as the structured layer reads it: ``missing`` without one, ``integers`` and
+    ``decimals`` by valid number text. ``longest`` is the length of whole values. Surplus
+    fields, which have no name of their own, are left out.
+    """
+    fields = raw.select("dataset", "file_name", F.explode(F.from_json("content", "map<string,string>")).alias("field", "whole"))
+    fields = fields.where("field <> 'null'").withColumn("value", first_line(F.col("whole")))
+    return fields.groupBy("dataset", "field").agg(
+        F.countDistinct("file_name").alias("files"),
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("value").isNull()).alias("missing"),
+        F.countDistinct("value").alias("distinct_values"),
+        F.count_if(is_valid_integer(F.col("value"))).alias("integers"),
+        F.count_if(is_valid_decimal(F.col("value"))).alias("decimals"),
+        F.count_if(has_newline(F.col("whole"))).alias("multi_line"),
+        F.max(F.length("whole")).cast("bigint").alias("longest"),
+    )

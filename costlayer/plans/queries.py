@@ -14,11 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlayer.operators import companions, costing, history, periods, quality, reports, spelling
+from costlayer.operators import companions, costing, estimates, history, periods, quality, reports, spelling
 from costlayer.operators.periods import utc_date
 from costlayer.operators.structure import classify_rows, structure_rows
 from costlayer.operators.validation import route_rows, split_error_records
-from costlayer.plans import ingest, landed
+from costlayer.plans import ingest, landed, market
 from costlayer.sources.envelope import load_envelopes, require_content, to_envelope
 from costlayer.sources.layers import LayerStore
 from costlayer.sources import deliveries, delimited, landing
@@ -387,6 +387,12 @@ def fallback_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fallback_rate_check(tier_rows(spark, data_dir))
 
 
+def learned_option_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What options cost to make, learned from lines of other codes, where the catalog has no cost and, to compare, where it has one."""
+    lines = _store(spark).write(estimates.lines_to_estimate(tier_rows(spark, data_dir)), "lines_to_estimate")
+    return estimates.learned_costs(spark.read.parquet(lines))
+
+
 def profit_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, cost and profit totals per brand and platform, by each model's newest nameplates."""
     nameplates = _with_updates(spark, data_dir, VEHICLE_LINE_MAPPING, "nameplate_updates", ("landed_at",))
@@ -488,6 +494,14 @@ def ingest_market_files(spark: SparkSession, data_dir: str, pattern: str = "base
     return spark.read.parquet(_store(spark).write(require_content(rows), "market_files_raw"))
 
 
+def daily_market_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all tables from the newest market files; report what each day's deliveries added, replaced and did to profit."""
+    store, files = _store(spark), read_table(spark, data_dir, "market_files")
+    records = market.write_records(store, files)
+    market.write_day(store, records)
+    return market.daily_report(files, records)
+
+
 # ---------------------------------------------------------------- landing folders
 
 
@@ -539,6 +553,11 @@ def landed_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     return delimited.landing_drift(delimited.read_landing(spark, folder))
 
 
+def raw_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field found in the raw records of the landed files, declared or not, with what its values look like."""
+    return quality.field_profile(landed_to_raw(spark, folder))
+
+
 # ---------------------------------------------------------------- delivery monitoring
 
 
