@@ -64,12 +64,13 @@ def encoder_of(tokenizer_file: str) -> Encoder:
     return Encoder(tokenizer_file)
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, order: Sequence[str | Column] = ("doc_id", "text")) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, order: Sequence[str | Column] | None = None) -> None:
     """Encode the whole ``text`` (null: empty) of every document and write the ids to ORC files in the new folder ``path``.
 
     Each document ends with ``end_id``. Files and the rows in them ascend by
-    ``order``, null first; ``part`` numbers the files and ``before`` counts the ids
-    in a file before a document. Other columns are ignored.
+    ``order``, null first; by default by ``doc_id``, and a hash of the text for rows that share
+    one. Give short columns, since a sample of them goes to the driver. ``part`` numbers the files and
+    ``before`` counts the ids in a file before a document. Other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,6 +89,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                 yield pa.RecordBatch.from_arrays([pa.array([part] * len(ids), pa.int32()), some.column(0), pa.array(offsets[:-1] + before), lists], ["part", "doc_id", "before", "ids"])
                 before += int(offsets[-1])
 
+    order = order or ["doc_id", F.xxhash64("text")]
     keys = [f"key{i}" for i in range(len(order))]
     ordered = docs.select(F.col("doc_id").cast("long"), "text", *(docs[c].alias(k) if isinstance(c, str) else c.alias(k) for c, k in zip(order, keys, strict=True)))
     ordered = ordered.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
