@@ -12,7 +12,9 @@ of a new code clearly better than one share for all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlayer.functions.numbers import MONEY
@@ -20,6 +22,7 @@ from costlayer.operators.costing import FALLBACK_RATIO
 
 #: Shares are told apart in steps of one percent of themselves, between a billionth and a billion.
 STEPS, SMALLEST, LARGEST = 100, 1e-9, 1e9
+SHARE = "decimal(19,9)"
 
 
 def lines_to_estimate(tiers: DataFrame) -> DataFrame:
@@ -31,36 +34,45 @@ def lines_to_estimate(tiers: DataFrame) -> DataFrame:
     )
 
 
-def _median_share(steps: Column) -> Column:
-    """The weighted median of ``array<struct<step, weight>>`` in ascending order, as a share; null without any weight."""
-    total = F.aggregate(steps, F.lit(0.0), lambda sum_, s: sum_ + s["weight"])
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(None).cast("bigint").alias("step"))
+def _shares_of_others(steps: np.ndarray, weights: np.ndarray):
+    """A function of a code's own ``steps`` and ``weights`` that gives the weighted median share of all other lines.
 
-    def add(found: Column, s: Column) -> Column:
-        sum_ = found["sum"] + s["weight"]
-        here = (s["weight"] > 0) & (2 * sum_ >= total)
-        return F.struct(sum_.alias("sum"), F.coalesce(found["step"], F.when(here, s["step"])).alias("step"))
+    The arguments hold all known lines, by ascending step. The median is null if no other line has a weight.
+    """
+
+    @F.pandas_udf("double")
+    def median_share(own_steps: pd.Series, own_weights: pd.Series) -> pd.Series:
+        found = np.full(len(own_steps), np.nan)
+        for i, (own, weight) in enumerate(zip(own_steps, own_weights)):
+            others = weights.copy()
+            others[np.searchsorted(steps, own)] -= weight
+            sums = np.cumsum(others)
+            if sums[-1] > 0:
+                found[i] = np.exp(steps[np.searchsorted(sums, sums[-1] / 2)] / STEPS)
+        return pd.Series(found)
 
-    return F.exp(F.aggregate(steps, start, add)["step"] / STEPS).cast("decimal(19,9)")
+    return median_share
 
 
 def learned_costs(lines: DataFrame) -> DataFrame:
     """``lines`` with ``estimated_cost``, learned from the known lines of other option codes.
 
     Without such lines it is 45% of the price. ``lines`` come from
-    :func:`lines_to_estimate` and are read twice, so store them first. Known lines are summed up by code and
-    share, of which there are at most some 4,000.
+    :func:`lines_to_estimate` and are read three times, so store them first. Known lines are summed up by
+    share, of which there are at most some 4,000; every task gets these sums and takes out a code's own.
     """
     share = F.least(F.greatest(F.col("known_cost").cast("double") / F.col("sales_price").cast("double"), F.lit(SMALLEST)), F.lit(LARGEST))
     # whole weights add up exactly, so a code's own lines leave no trace when they are taken out
     known = lines.where("known_cost is not null").select("options_code", F.round(F.log(share) * STEPS).cast("bigint").alias("step"), F.ceil("sales_price").cast("double").alias("weight"))
+    every = known.groupBy("step").agg(F.sum("weight").alias("weight")).orderBy("step").collect()
+    if not every:
+        return lines.withColumn("estimated_cost", (F.col("sales_price") * F.lit(FALLBACK_RATIO).cast(SHARE)).cast(MONEY))
+    steps, weights = np.array([r.step for r in every]), np.array([r.weight for r in every])
     by_code = known.groupBy("options_code", "step").agg(F.sum("weight").alias("weight"))
-    entries = F.sort_array(F.collect_list(F.struct("step", "weight")))
-    every = by_code.groupBy("step").agg(F.sum("weight").alias("weight")).agg(entries.alias("every"))
-    own = by_code.groupBy("options_code").agg(F.map_from_entries(F.collect_list(F.struct("step", "weight"))).alias("own")).withColumn("every", every.scalar())
-    others = F.transform("every", lambda s: F.struct(s["step"].alias("step"), (s["weight"] - F.coalesce(F.try_element_at("own", s["step"]), F.lit(0.0))).alias("weight")))
-    of_code = own.select("options_code", F.struct(_median_share(others).alias("share")).alias("learned"))
-    overall = every.select(_median_share(F.col("every"))).scalar()
+    own = by_code.groupBy("options_code").agg(F.collect_list(F.struct("step", "weight")).alias("own"))
+    of_others = F.nanvl(_shares_of_others(steps, weights)("own.step", "own.weight"), F.lit(None).cast("double"))
+    of_code = own.select("options_code", F.struct(of_others.cast(SHARE).alias("share")).alias("learned"))
+    overall = F.lit(float(np.exp(steps[np.searchsorted(np.cumsum(weights), weights.sum() / 2)] / STEPS))).cast(SHARE)
     share = F.when(F.col("learned").isNotNull(), F.col("learned.share")).otherwise(overall)
-    cost = F.col("sales_price") * F.coalesce(share, F.lit(FALLBACK_RATIO).cast("decimal(19,9)"))
+    cost = F.col("sales_price") * F.coalesce(share, F.lit(FALLBACK_RATIO).cast(SHARE))
     return lines.join(of_code, "options_code", "left").select(*lines.columns, cost.cast(MONEY).alias("estimated_cost"))

@@ -130,3 +130,12 @@ def test_field_profile_matches_a_plain_count(spark):
             want.add((dataset, field, len({f for f, _ in values}), len(values), first.count(None), len(set(first) - {None}), ints, decimals, sum("\n" in (v or "") for _, v in values), max(lengths, default=None)))
     raw = spark.createDataFrame([(d, f, json.dumps(r)) for d, f, r in records], "dataset string, file_name string, content string")
     assert {tuple(r) for r in field_profile(raw).collect()} == want
+
+
+def test_learned_costs_dont_carry_all_shares_with_every_code(spark):
+    lines = [("v", code, "d", "m", Decimal(100), 2, Decimal(cost)) for code, cost in (("A", 20), ("B", 40), ("C", 60))]
+    learned = learned_costs(spark.createDataFrame(lines, LINES))
+    plan = learned._jdf.queryExecution().optimizedPlan().toString()
+    assert "scalar-subquery" not in plan
+    # the median of two equal weights is the smaller one
+    assert [round(r.estimated_cost) for r in learned.orderBy("options_code").collect()] == [40, 20, 20]
