@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,17 +10,25 @@ from costlayer.functions.numbers import is_valid_decimal, is_valid_integer
 from costlayer.functions.text import first_line, has_newline
 from costlayer.specs import DatasetSpec
 
+#: So many hashes of eight bytes are sent to every task; with more, all rows are compared in full.
+FEW_HASHES = 4_000_000
+
 
 def delivered_duplicates(delivered: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Combinations of the delivered values that occur twice or more, with ``copies``.
 
-    Strings compare exactly and NULL equals NULL. Hashes are counted first, so
-    that only rows whose hash repeats are compared in full.
+    Strings compare exactly and NULL equals NULL. Hashes are counted first. Unless
+    very many repeat, every task then gets those that do, so that only rows whose hash
+    repeats are shuffled and compared in full.
     """
     cols = columns or delivered.columns
     hashed = delivered.select(*cols, F.xxhash64(*cols).alias("__hash"))
-    repeated = hashed.groupBy("__hash").count().where("count > 1")
-    return hashed.join(repeated, "__hash", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    repeated = hashed.groupBy("__hash").count().where("count > 1").select("__hash").persist(StorageLevel.DISK_ONLY)
+    if repeated.count() <= FEW_HASHES:
+        delivered = hashed.join(F.broadcast(repeated), "__hash", "left_semi")
+    else:
+        repeated.unpersist()
+    return delivered.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def _keyed_catalog(catalog: DataFrame) -> DataFrame:

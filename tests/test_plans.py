@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
-from costlayer.operators import costing
+import pytest
+
+from costlayer.operators import costing, quality
 from costlayer.operators.structure import structure
 from costlayer.operators.validation import route_errors
 from costlayer.plans import ingest
@@ -78,3 +80,17 @@ def test_reconciliation_notices_a_lost_row(spark, small_dir):
     sales["structured"] = store.write(stored.limit(stored.count() - 1), BASE_DATA.structured_table)
     balanced = {r.dataset: r.balanced for r in ingest.reconcile(ingest.layer_counts(spark, run)).collect()}
     assert balanced == {"base_data": False, "options_data": True, "vehicle_line_mapping": True}
+
+
+@pytest.mark.parametrize("few", [quality.FEW_HASHES, 0])
+def test_only_lines_whose_hash_repeats_are_shuffled(spark, monkeypatch, few):
+    monkeypatch.setattr(quality, "FEW_HASHES", few)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = quality.delivered_duplicates(spark.createDataFrame([("a", None), ("a", None), ("a", "b"), ("c", "d")], "x string, y string"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and ("BroadcastHashJoin" in plan) == bool(few)
+        assert [tuple(r) for r in found.collect()] == [("a", None, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
