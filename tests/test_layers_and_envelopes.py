@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from costlayer.plans import ingest
+from costlayer.plans import ingest, queries
 from costlayer.sources.envelope import load_envelopes, require_content, to_envelope, write_envelopes
 from costlayer.sources.layers import LayerStore, read_layer, write_layer
 from costlayer.specs import BASE_DATA, DATASETS
@@ -95,3 +95,9 @@ def test_read_and_write_layer_by_name(spark):
     write_layer(spark.createDataFrame([("a",)], "content STRING"), root, "base_data", "raw")
     write_layer(spark.createDataFrame([("b",), ("c",)], "content STRING"), root, "base_data", "raw")
     assert sorted(r.content for r in read_layer(spark, root, "base_data", "raw").collect()) == ["b", "c"]
+
+
+def test_exported_envelopes_are_compressed(spark, small_dir):
+    assert queries.envelope_round_trip(spark, small_dir).count() == queries.delivered(spark, small_dir, BASE_DATA).count()
+    exports = LayerStore(spark).latest("base_data_envelopes").removeprefix("file:")
+    assert all(name.endswith(".json.gz") for name in os.listdir(exports) if name.startswith("part-"))
