@@ -72,31 +72,69 @@ def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
     return rows.withColumn("run_date", F.explode(F.filter("__days", holds))).drop("__days", *VALID)
 
 
+def _by_change(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The days on which the catalog rows of each code change, as ``changes``, and the rows as they are from each such day (``as_of``)."""
+    rows = catalog.select(F.col("option_code").alias("options_code"), F.col("model").alias("model_text"), "option_desc", "material_cost", *VALID)
+    dates = rows.select("options_code", F.explode(F.array(*VALID)).alias("day")).where("options_code is not null and day is not null")
+    changes = dates.groupBy("options_code").agg(F.collect_set("day").alias("changes"))
+    rows = rows.join(changes, "options_code")
+    return changes, rows.withColumn("as_of", F.explode(F.filter("changes", holds))).drop("changes", *VALID)
+
+
+def _cut(groups: DataFrame, changes: DataFrame) -> DataFrame:
+    """``groups`` with their days cut where the catalog rows of their code change; ``as_of`` is the latest change, null before the first."""
+    later = F.filter("changes", lambda day: holds(day) & (day > F.col("valid_from")))
+    starts = F.array_sort(F.concat(F.array("valid_from"), F.coalesce(later, F.array().cast("array<date>"))))
+    cut = groups.join(changes, "options_code", "left").withColumn("__starts", starts)
+    cut = cut.select("*", F.posexplode("__starts").alias("__at", "__from"))
+    return cut.withColumns({
+        "as_of": F.array_max(F.filter("changes", lambda day: day <= F.col("__from"))),
+        "valid_to": F.coalesce(F.get("__starts", F.col("__at") + 1), "valid_to"),
+        "valid_from": F.col("__from"),
+    }).drop("changes", "__starts", "__at", "__from")
+
+
+def _sums_on_days(sums: DataFrame, days: DataFrame, keys: tuple[str, ...], values: tuple[str, ...]) -> DataFrame:
+    """The sum of each of the ``values`` per day and ``keys``, from what begins and what ends on a day."""
+    begun = F.struct("valid_from", *values)
+    ended = F.struct(F.col("valid_to").alias("valid_from"), *((-F.col(v)).alias(v) for v in values))
+    steps = sums.select(*keys, F.inline(F.array(begun, ended))).where("valid_from is not null")
+    steps = steps.groupBy(*keys, "valid_from").agg(*(F.sum(v).alias(v) for v in values)).withColumn("valid_to", F.lit(None).cast("date"))
+    return _on_days(steps, days).groupBy("run_date", *keys).agg(*(F.sum(v).alias(v) for v in values))
+
+
 def profit_by_day(sales: DataFrame, catalog: DataFrame, days: DataFrame) -> DataFrame:
     """Profit rows, those without a cost and total profit at the end of each day.
 
     Lines of the same code, model and days, with prices on the same side of zero, meet the
-    same cost rule. They are summed up before they are set against the catalog of each day.
+    same cost rule. They are summed up before they are set against the catalog, once for each time
+    that the rows of their code change; only the sums of all codes are set out by day.
     """
     price = F.col("sales_price")
     groups = sales.groupBy("options_code", "model_text", (price > 0).alias("above_zero"), *VALID).agg(
         F.count(F.lit(1)).alias("lines"), F.sum(price).cast(MONEY).alias("sales_price"), F.sum((price * F.lit(FALLBACK_RATIO)).cast(MONEY)).alias("fallback")
     )
-    rows = _on_days(catalog, days)
-    pairs = rows.select("run_date", F.col("option_code").alias("options_code"), F.col("model").alias("model_text"), "material_cost", F.lit(True).alias("matched"))
-    means = rows.distinct().groupBy("run_date", F.col("option_code").alias("options_code")).agg(mean_money(F.col("material_cost")).alias("avg_cost"), F.lit(True).alias("known"))
-    facts = rows.groupBy("run_date").agg((F.count(F.lit(1)) > F.count("option_code")).alias("null_code"))
-    paired = _on_days(groups, days).join(pairs, ["run_date", "options_code", "model_text"], "left").join(means, ["run_date", "options_code"], "left").join(facts, "run_date", "left")
+    changes, rows = _by_change(catalog)
+    pairs = rows.select("as_of", "options_code", "model_text", "material_cost", F.lit(True).alias("matched"))
+    means = rows.distinct().groupBy("as_of", "options_code").agg(mean_money(F.col("material_cost")).alias("avg_cost"), F.lit(True).alias("known"))
+    paired = _cut(groups, changes).join(pairs, ["as_of", "options_code", "model_text"], "left").join(means, ["as_of", "options_code"], "left")
     paired = paired.withColumns({c: F.coalesce(c, F.lit(False)) for c in ("matched", "known")})
-    priced = with_costs(paired, F.col("null_code").isNull(), F.coalesce("null_code", F.lit(False)))
+    # as if the catalog always had rows, all with a code; the days on which it hasn't are told apart below
+    tiers = with_costs(paired, F.lit(False), F.lit(False)).withColumn("tier", F.coalesce("tier", F.lit(0)))
     # 27 and 10 digits leave room for all nine decimals of the product
-    cost = F.when(F.col("tier") == 4, F.col("fallback")).otherwise(F.col("production_costs").cast("decimal(27,9)") * F.col("lines").cast("decimal(10,0)"))
-    cost = F.when(F.col("production_costs").isNotNull(), cost)
-    totals = priced.withColumn("cost", cost.cast(TOTAL)).groupBy("run_date").agg(
+    cost = F.when(F.col("tier").isin(0, 4), F.col("fallback")).otherwise(F.col("production_costs").cast("decimal(27,9)") * F.col("lines").cast("decimal(10,0)"))
+    tiers = tiers.withColumn("cost", cost.cast(TOTAL)).withColumn("priced", F.col("cost").isNotNull())
+    sums = tiers.groupBy("tier", "priced", *VALID).agg(F.sum("lines").alias("lines"), F.sum(price).cast(TOTAL).alias("sales"), F.sum("cost").cast(TOTAL).alias("costs"))
+    totals = _sums_on_days(sums, days, ("tier", "priced"), ("lines", "sales", "costs")).where("lines > 0")
+
+    facts = _on_days(catalog.select(F.col("option_code").isNull().alias("null_code"), *VALID).distinct(), days).groupBy("run_date").agg(F.bool_or("null_code").alias("null_code"))
+    # lines without a code (0) have a cost only while the catalog is empty, those with an unknown one (4) unless it has a row without a code
+    priced = F.when(F.col("tier") == 0, F.col("null_code").isNull()).when(F.col("tier") == 4, ~F.coalesce("null_code", F.lit(False))).otherwise(F.col("priced"))
+    totals = totals.join(facts, "run_date", "left").withColumn("priced", priced).groupBy("run_date").agg(
         F.sum("lines").alias("profit_lines"),
-        F.sum(F.when(F.col("cost").isNull(), F.col("lines")).otherwise(0)).alias("unpriced_lines"),
-        F.sum(F.when(F.col("cost").isNotNull(), price)).cast(TOTAL).alias("sales"),
-        F.sum("cost").cast(TOTAL).alias("costs"),
+        F.sum(F.when(F.col("priced"), 0).otherwise(F.col("lines"))).alias("unpriced_lines"),
+        F.sum(F.when(F.col("priced"), F.col("sales"))).cast(TOTAL).alias("sales"),
+        F.sum(F.when(F.col("priced"), F.col("costs"))).cast(TOTAL).alias("costs"),
     )
     return totals.select("run_date", "profit_lines", "unpriced_lines", change("sales", "costs").alias("total_profit"))
 

@@ -67,6 +67,29 @@ def test_last_day_of_market_files_equals_its_tables(spark, small_dir):
     assert (last.profit_lines, last.total_profit) == tuple(profit.agg(F.count(F.lit(1)), F.sum("profit").cast("decimal(38,9)")).first())
 
 
+def generated_rows(node):
+    """The most rows that an explode of an executed plan made."""
+    children = node.children()
+    here = node.metrics().apply("numOutputRows").value() if node.nodeName() == "Generate" else 0
+    return max([here, *(generated_rows(children.apply(i)) for i in range(children.size()))])
+
+
+def test_sales_are_not_repeated_for_each_day(spark):
+    first, third, open_end = "date'2026-11-01' as valid_from", "date'2026-11-03' as valid_from", "cast(null as date) as valid_to"
+    sales = spark.range(200).selectExpr("concat('c', id) as options_code", "'m' as model_text", "cast(10 as decimal(28,9)) as sales_price", first, open_end)
+    catalog = spark.range(1).selectExpr("'m' as model", "'c7' as option_code", "'d' as option_desc", "cast(4 as decimal(28,9)) as material_cost", third, open_end)
+    days = spark.range(30).selectExpr("date_add(date'2026-11-01', cast(id as int)) as run_date")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        report = market.profit_by_day(sales, catalog, days)
+        profit = {r.run_date.day: r.total_profit for r in report.collect()}
+        assert generated_rows(report._jdf.queryExecution().executedPlan()) < 1000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert profit == {day: Decimal("1100") if day < 3 else Decimal("1100.5") for day in range(1, 31)}
+
+
 LINES = "vin string, options_code string, option_desc string, model_text string, sales_price decimal(28,9), tier int, known_cost decimal(28,9)"
 
 
