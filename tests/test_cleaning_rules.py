@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costlayer.functions.numbers import to_int, to_money
-from costlayer.functions.text import clean_text, first_line, flatten_newlines
+from costlayer.functions.text import clean_text, first_line, flatten_newlines, lacks_text, trim_text
 from costlayer.operators.structure import structure, structure_rows
 from costlayer.operators.validation import route_errors, split_error_records
 from costlayer.sources.envelope import to_envelope
@@ -53,6 +53,16 @@ def test_text_functions(spark):
     ]
 
 
+def test_shortcuts_for_plain_text_change_nothing(spark):
+    ends = ["", "a", "!", "~", " ", "\n", "\t", "\u0085", "\u00a0", "\u3000", "\x7f", "\x00", "\u00e9", "\U0001f600"]
+    texts = [None, *(a + middle + b for a in ends for middle in ("", "b c", "b\nc", "\n\n") for b in ends)]
+    s = F.col("s")
+    row = spark.createDataFrame([(t,) for t in texts], "s string").select(
+        F.count(F.when(~clean_text(s).eqNullSafe(trim_text(first_line(s))), 1)), F.count(F.when(lacks_text(s) != first_line(s).isNull(), 1)), F.count(lacks_text(s))
+    ).first()
+    assert tuple(row) == (0, 0, len(texts))
+
+
 @pytest.mark.parametrize(
     "text, value",
     [("12", 12), ("+3", 3), ("-7", -7), (None, None)],
